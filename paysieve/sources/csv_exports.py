@@ -69,7 +69,7 @@ def type_lines(lines: DataFrame) -> DataFrame:
     bare = F.replace(F.replace(text, F.lit('"')), F.lit(" "))
     cells = F.when(~skipped & text.rlike(_WELL_FORMED), F.split(bare, ","))
     label = F.element_at("_cells", -1)
-    valid = label.isin(*MISSING_MARKERS) | F.abs(label.try_cast("double")).isin(0.0, 1.0)
+    valid = label.isin(*MISSING_MARKERS) | (label.try_cast("double") == 0) | (label.try_cast("double") == 1)
     judged = lines.withColumn("_cells", computed_once(cells)).withColumn(
         "status", F.when(skipped, "skipped").when(valid, "ok").otherwise("bad")
     )
