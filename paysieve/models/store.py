@@ -14,6 +14,7 @@ from paysieve.models.networks import ACTIVATIONS, DenseNetwork
 from paysieve.models.trees import TreeEnsemble
 from paysieve.runtime import TooLargeError, collect_small, run_together
 from paysieve.schema import INPUTS
+from paysieve.sources import files
 
 MAX_TREE_NODES = 1_000_000
 MAX_NETWORK_UNITS = 10_000
@@ -159,3 +160,11 @@ def save_network(spark: SparkSession, model: DenseNetwork, location: str) -> Non
             lambda: _write(spark, scaling, SCALING_DDL, f"{location}/inputs"),
         ],
     )
+
+
+def load_model(spark: SparkSession, location: str) -> TreeEnsemble | DenseNetwork:
+    """A saved model of either kind. ``location#name`` picks one ensemble from a table that holds several."""
+    location, _, name = location.partition("#")
+    if files.exists(spark, f"{location}/units"):
+        return load_network(spark, location)
+    return load_ensemble(spark, location, name or None)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.values import hour_of_day, is_night, missing_as_null, missing_last
 from paysieve.operators.ordering import over_trailing_rows
-from paysieve.schema import COMPONENTS, DERIVED, INPUTS
+from paysieve.schema import COMPONENTS, DERIVED, FIELDS, INPUTS
 
 # Window lengths in rows, and the term that keeps the z-score of a constant amount finite.
 COUNT_WINDOWS = {"tx_count_30s": 30, "tx_count_1min": 60, "tx_count_5min": 300}
@@ -76,51 +76,62 @@ def with_history_features(
     return derived.selectExpr(*transactions.columns, *DERIVED, *flags)
 
 
-def _once_full(n_rows: int, value: str) -> str:
-    """``value``, or 0 while its frame is not full or holds a missing value."""
-    return f"if(_seen >= {n_rows}, nanvl({value}, 0D), 0D)"
-
-
 def _with_short_windows(frame: DataFrame, ordering: str) -> DataFrame:
-    """Aggregates over a few rows. A missing value enters as NaN, which spoils exactly the frames holding it."""
+    """The five-row statistics, which are null wherever one of their values is missing or does not exist yet.
+
+    They are computed from the differences between a row and its lagged predecessors. That is several times
+    faster than 29 sliding aggregates, and exactly 0 within a run of equal amounts, where the z-score would
+    magnify any rounding error a million times.
+    """
+    lags = range(1, SHORT_WINDOW)
 
-    def last(n_rows: int) -> str:
-        return f"OVER ({ordering} ROWS {n_rows - 1} PRECEDING)"
+    def difference_sum(name: str) -> str:
+        return " + ".join(f"({name} - _back{lag}.{name})" for lag in lags)
 
     def spread(name: str) -> str:
-        return f"stddev_samp(coalesce({name}, double('nan'))) {last(SHORT_WINDOW)}"
+        squares = " + ".join(f"pow({name} - _back{lag}.{name}, 2D)" for lag in lags)
+        return f"sqrt(({squares} - pow({difference_sum(name)}, 2D) * {1 / SHORT_WINDOW}D) * {1 / len(lags)}D)"
 
-    # Averaging differences makes the deviation within a run of equal amounts exactly 0. The z-score would
-    # magnify any rounding error there a million times.
-    differences = " + ".join(f"(amount - lag(amount, {back}) OVER ({ordering}))" for back in range(1, SHORT_WINDOW))
-    mean_spread = "aggregate(_spreads, 0D, (total, spread) -> total + spread) / greatest(size(_spreads), 1)"
-    return frame.selectExpr(
+    stride = f"OVER ({ordering} ROWS {_STRIDE - 1} PRECEDING)"
+    lagged = frame.selectExpr("*", f"struct({', '.join(FIELDS)}) AS _fields").selectExpr(
         "*",
+        *(f"lag(_fields, {lag}) OVER ({ordering}) AS _back{lag}" for lag in lags),
         f"row_number() OVER ({ordering}) AS _seen",
-        f"coalesce(tx_time - lag(tx_time) OVER ({ordering}), 0D) AS delta_t",
-        f"coalesce(({differences}) / {SHORT_WINDOW}, amount - amount) AS amt_dev",
-        f"count(amount) {last(_STRIDE)} AS _stride_count",
-        f"sum(coalesce(amount, double('nan'))) {last(_STRIDE)} AS _stride_sum",
-        f"{spread('amount')} AS _amount_spread",
-        f"filter(array({', '.join(map(spread, COMPONENTS))}), spread -> NOT isnan(spread)) AS _spreads",
-    ).selectExpr(
-        "*",
-        f"{_once_full(SHORT_WINDOW, '_amount_spread')} AS amt_std_5",
-        f"{_once_full(SHORT_WINDOW, mean_spread)} AS v_std_5",
+        f"count(amount) {stride} AS _stride_count",
+        f"sum(amount) {stride} AS _stride_sum",
+    )
+    spreads = lagged.selectExpr(
+        f"* EXCEPT (_fields, {', '.join(f'_back{lag}' for lag in lags)})",
+        "coalesce(tx_time - _back1.tx_time, 0D) AS delta_t",
+        f"coalesce(({difference_sum('amount')}) / {SHORT_WINDOW}, amount - amount) AS amt_dev",
+        f"coalesce({spread('amount')}, 0D) AS amt_std_5",
+        *(f"{spread(name)} AS _spread_{name}" for name in COMPONENTS),
     )
+    names = [f"_spread_{name}" for name in COMPONENTS]
+    total = " + ".join(f"coalesce({name}, 0D)" for name in names)
+    count = " + ".join(f"double({name} IS NOT NULL)" for name in names)
+    return spreads.selectExpr(f"* EXCEPT ({', '.join(names)})", f"({total}) / greatest({count}, 1D) AS v_std_5")
 
 
 def _with_long_windows(frame: DataFrame, ordering: str) -> DataFrame:
-    """Spark aggregates a sliding frame afresh for every row, so long frames are added up from strides."""
+    """Spark aggregates a sliding frame afresh for every row, so long frames are added up from strides.
+
+    A count is 0 until its frame is full of rows, and a sum is 0 unless its frame is full of present amounts.
+    """
 
     def from_strides(stride: str, n_rows: int) -> str:
         earlier = (f"lag({stride}, {back}) OVER ({ordering})" for back in range(_STRIDE, n_rows, _STRIDE))
-        return _once_full(n_rows, " + ".join([stride, *earlier]))
+        return " + ".join([stride, *earlier])
 
+    lengths = sorted({*COUNT_WINDOWS.values(), *SUM_WINDOWS.values()})
     return frame.selectExpr(
         "*",
-        *(f"{from_strides('_stride_count', n_rows)} AS {name}" for name, n_rows in COUNT_WINDOWS.items()),
-        *(f"{from_strides('_stride_sum', n_rows)} AS {name}" for name, n_rows in SUM_WINDOWS.items()),
+        *(f"{from_strides('_stride_count', n_rows)} AS _count{n_rows}" for n_rows in lengths),
+        *(f"{from_strides('_stride_sum', n_rows)} AS _sum{n_rows}" for n_rows in SUM_WINDOWS.values()),
+    ).selectExpr(
+        "*",
+        *(f"if(_seen >= {n_rows}, _count{n_rows}, 0D) AS {name}" for name, n_rows in COUNT_WINDOWS.items()),
+        *(f"if(_count{n_rows} = {n_rows}, _sum{n_rows}, 0D) AS {name}" for name, n_rows in SUM_WINDOWS.items()),
         f"_seen > {LOOKBACK} AS warmed_up",
     )
 

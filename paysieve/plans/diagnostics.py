@@ -8,6 +8,21 @@ from paysieve.models.scoring import RiskScorer
 from paysieve.plans.ingest import message_validation
 from paysieve.plans.inputs import history_features, read_table, saved_ensemble, saved_ensembles, saved_network
 
+__all__ = [
+    "anomaly_separation",
+    "approx_anomaly_cutoffs",
+    "boosting_round_curve",
+    "hourly_fraud_profile",
+    "input_profile",
+    "live_traffic_drift",
+    "permutation_importance",
+    "reconstruction_error_by_feature",
+    "saved_model_evaluation",
+    "serving_feature_skew",
+    "serving_label_skew",
+    "top_anomalies",
+]
+
 
 def saved_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven metrics of the three saved classifiers on the same labelled history."""

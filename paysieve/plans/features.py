@@ -14,6 +14,20 @@ from paysieve.runtime import checkpoint, scratch_folder
 from paysieve.schema import INPUTS
 from paysieve.training.networks import CLASSIFIER
 
+__all__ = [
+    "approx_feature_quantiles",
+    "build_features",
+    "clock_window_features",
+    "csv_to_feature_table",
+    "feature_table_late_merge",
+    "minibatch_assign",
+    "standardize_all",
+    "standardize_on_normal",
+    "stateless_features",
+    "stratified_split",
+    "time_order",
+]
+
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 42 model inputs of every historical transaction, with windows over one global time order."""

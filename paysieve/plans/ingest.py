@@ -15,6 +15,15 @@ from paysieve.sources.database import OnlineDatabase
 from paysieve.sources.json_bodies import decode_messages, decode_requests
 from paysieve.sources.tables import overwrite
 
+__all__ = [
+    "csv_typed_scan",
+    "insert_if_absent",
+    "message_validation",
+    "online_duplicate_audit",
+    "online_table_database_load",
+    "request_validation",
+]
+
 DATABASE_SETTING = "spark.paysieve.database.url"
 
 

@@ -8,6 +8,22 @@ from paysieve.runtime import scratch_folder
 from paysieve.sources.tables import replace_partitions
 from paysieve.training.calibration import calibrate
 
+__all__ = [
+    "approx_ranking_metrics",
+    "auc_bootstrap_interval",
+    "best_f2_threshold",
+    "binary_cross_entropy",
+    "calibrate_run_scores",
+    "epoch_loss",
+    "metrics_report",
+    "precision_recall_curve",
+    "ranking_metrics",
+    "run_errors_by_hour",
+    "run_leaderboard",
+    "score_reliability",
+    "threshold_rule_metrics",
+]
+
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "run_scores")

@@ -22,6 +22,23 @@ from paysieve.streaming.publisher import start_publisher
 from paysieve.streaming.replay import deliver, in_waves, replay
 from paysieve.streaming.transport import StreamRun, read_parquet_stream
 
+__all__ = [
+    "csv_to_served_model",
+    "stream_anomaly_scores",
+    "stream_history_scores",
+    "stream_hourly_alerts",
+    "stream_insert_if_absent",
+    "stream_latest_score",
+    "stream_model_switch",
+    "stream_network_updates",
+    "stream_publish",
+    "stream_reject_monitor",
+    "stream_resend_filter",
+    "stream_score_and_store",
+    "stream_sliding_volume",
+    "stream_store_restart",
+]
+
 _MIN_PARTITION_ROWS = 2_000
 _MAX_PARTITION_ROWS = 10_000_000
 

@@ -20,6 +20,13 @@ _TOKEN = "NaN|-?Infinity"
 # Parsed into a map of strings, a bare token comes back in quotes and a string comes back without.
 _VALID_VALUE = f'\\A(?: *+(?:{DECIMAL_NUMBER}|{_TOKEN}) *+|"(?:{_TOKEN})")\\z'
 
+# Nearly all traffic is *plain*: 30 members with simple keys and finite numbers. Such a body can be parsed
+# straight into doubles, several times faster than the general inspection.
+_SPACE = r"[ \t\r\n]*+"
+_PLAIN_MEMBER = f'{_SPACE}"[A-Za-z0-9]++"{_SPACE}:{_SPACE}[-0-9.]{{1,30}}+(?:[eE][+-]?+[0-9]{{1,2}}+)?+{_SPACE}'
+_PLAIN_BODY = rf"\A{_SPACE}\{{(?:{_PLAIN_MEMBER},){{{len(WIRE_NAMES) - 1}}}+{_PLAIN_MEMBER}\}}{_SPACE}\z"
+_PLAIN_DDL = ", ".join(f"{name} DOUBLE" for name in WIRE_NAMES)
+
 
 def encode_transaction() -> Column:
     """The 30 fields as a message payload. Missing values become ``"NaN"``, as null would be rejected."""
@@ -47,28 +54,36 @@ def _parse_object(body: Column) -> Column:
 
 
 def _inspect(bodies: DataFrame, column: str) -> DataFrame:
-    """Add ``_keys`` and ``_numbers``: for each required field its value, or null if absent or invalid."""
+    """Add ``_plain``, the 30 values of a plain and valid body. For any other JSON object add its ``_keys``,
+    and as ``_numbers`` the value of each required field, null if it is absent or invalid.
+    """
+    body = F.col(column)
+    members = [f"_typed.{name}" for name in WIRE_NAMES]
+    plain = f"if({' + '.join(members)} IS NULL, NULL, array({', '.join(members)})) AS _plain"
     number = f"if(text RLIKE r'{_VALID_VALUE}', coalesce(try_cast(text AS DOUBLE), double('nan')), NULL)"
     texts = f"transform({_NAMES}, name -> get(_values, int(array_position(_keys, name)) - 1))"
     return (
-        bodies.withColumn("_members", computed_once(_parse_object(F.col(column))))
+        bodies.withColumn("_typed", computed_once(F.when(body.rlike(_PLAIN_BODY), F.from_json(body, _PLAIN_DDL))))
+        .selectExpr("*", plain)
+        .withColumn("_members", computed_once(F.when(F.col("_plain").isNull(), _parse_object(body))))
         .selectExpr("*", "reverse(map_keys(_members)) AS _keys", "reverse(map_values(_members)) AS _values")
-        .withColumn("_numbers", computed_once(F.expr(f"transform({texts}, text -> {number})")))
+        .withColumn("_numbers", computed_once(F.expr(f"if(_keys IS NULL, NULL, transform({texts}, text -> {number}))")))
     )
 
 
 def _with_fields(judged: DataFrame, kept: list[str]) -> DataFrame:
     """The ``kept`` columns and the 30 fields, which are null if missing or if the status is not ``ok``."""
     finite = "transform(if(status = 'ok', _numbers, NULL), number -> if(abs(number) < double('inf'), number, NULL))"
-    return judged.selectExpr(*kept, f"{finite} AS _finite").selectExpr(
-        *kept, *(f"_finite[{at}] AS {name}" for at, name in enumerate(FIELDS))
+    return judged.selectExpr(*kept, f"coalesce(_plain, {finite}) AS _finite").selectExpr(
+        *kept, *(f"get(_finite, {at}) AS {name}" for at, name in enumerate(FIELDS))
     )
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add ``status``, one of :data:`MESSAGE_STATUSES`, and the 30 fields decoded from ``payload``."""
     status = f"""
-        CASE WHEN _keys IS NULL THEN 'bad_json'
+        CASE WHEN _plain IS NOT NULL THEN 'ok'
+             WHEN _keys IS NULL THEN 'bad_json'
              WHEN sort_array(array_distinct(_keys)) != sort_array({_NAMES}) THEN 'bad_keys'
              WHEN exists(_numbers, number -> number IS NULL) THEN 'bad_value'
              ELSE 'ok' END AS status"""
@@ -87,11 +102,13 @@ def decode_requests(requests: DataFrame) -> DataFrame:
     """
 
     def names_where(condition: str) -> str:
-        return f"if(_keys IS NULL, NULL, array_join(filter({_NAMES}, (name, at) -> {condition}), ','))"
+        names = f"array_join(filter({_NAMES}, (name, at) -> {condition}), ',')"
+        return f"CASE WHEN _plain IS NOT NULL THEN '' WHEN _keys IS NOT NULL THEN {names} END"
 
     judged = _inspect(requests, "request_body").selectExpr(
         "*",
-        """CASE WHEN _keys IS NULL THEN 'bad_json'
+        """CASE WHEN _plain IS NOT NULL THEN 'ok'
+                WHEN _keys IS NULL THEN 'bad_json'
                 WHEN exists(_numbers, number -> number IS NULL) THEN 'bad_fields'
                 ELSE 'ok' END AS status""",
         f"{names_where('_numbers[at] IS NULL AND NOT array_contains(_keys, name)')} AS absent_fields",

@@ -110,7 +110,7 @@ def start_online_learning(
             state = TrainingState.starting_from(network, ONLINE_LEARNING)
         with history.features(batch.withColumn("time_key", missing_last("tx_time")), batch_id) as features:
             with cached(features):
-                learned = learned or fit_network(trainable(features), state, state_dir, max_epochs=1)
+                learned = learned or fit_network(trainable(features), replace(state, n_shards=0), state_dir, 1)
                 scored = with_scores(features, state.network).withColumn("predicted", FROM_HALF.label())
                 scores = scored.select("tx_id", "tx_class", "probability", "predicted")
                 run_together(

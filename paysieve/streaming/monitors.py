@@ -46,7 +46,7 @@ def first_deliveries(messages: DataFrame, horizon: str | None = None) -> DataFra
     time. If the broker bounds the disorder of ``received_at``, give that bound as ``horizon``, such as
     ``"7 days"``; older positions are then forgotten and older deliveries dropped.
     """
-    if horizon is None:
+    if not horizon:
         return messages.dropDuplicates(list(POSITION))
     return messages.withWatermark("received_at", horizon).dropDuplicates([*POSITION, "received_at"])
 

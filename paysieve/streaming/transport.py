@@ -75,6 +75,11 @@ def kafka_address(location: str) -> tuple[str, str] | None:
     return servers, topic or DEFAULT_TOPIC
 
 
+def topic_of(location: str) -> str:
+    address = kafka_address(location)
+    return address[1] if address else DEFAULT_TOPIC
+
+
 def batch_bytes(spark: SparkSession) -> int:
     """The most that one batch takes from a folder, so that a backlog is worked off in recoverable steps."""
     return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism

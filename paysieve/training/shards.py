@@ -6,7 +6,7 @@ the tasks' results. The rows are shuffled and converted to matrices once, so a p
 
 import io
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import groupby
@@ -46,8 +46,9 @@ def _unpack(data: bytes, n_arrays: int) -> tuple[np.ndarray, ...]:
     return tuple(np.load(buffer) for _ in range(n_arrays))
 
 
-def _add_in_order(parts: Iterable[tuple[int, bytes]]) -> np.ndarray:
-    return sum(_unpack(data, 1)[0] for _, data in sorted(parts, key=itemgetter(0)))
+def _add_in_order(parts: pa.Table) -> np.ndarray:
+    in_order = parts["data"].take(np.argsort(parts["shard"].to_numpy()))
+    return sum(_unpack(data.as_py(), 1)[0].astype(np.float64) for data in in_order)
 
 
 @dataclass(frozen=True)
@@ -71,7 +72,7 @@ class Shards:
                 yield from _pack(shard, result).to_batches()
 
         def add(key: tuple, parts: pa.Table) -> pa.Table:
-            return _pack(key[0].as_py(), _add_in_order(zip(parts["shard"].to_pylist(), parts["data"].to_pylist())))
+            return _pack(key[0].as_py(), _add_in_order(parts))
 
         results, n_results = self.blocks.mapInArrow(run, _DDL), self.count
         while n_results > FAN_IN:
@@ -79,10 +80,10 @@ class Shards:
             grouped = results.withColumn("sum_no", F.expr(f"int(shard DIV {FAN_IN})"))
             results = grouped.repartitionById(n_results, "sum_no").groupBy("sum_no").applyInArrow(add, _DDL)
         try:
-            parts = results.collect()
+            parts = results.toArrow()
         finally:
             shipped.destroy()
-        return _add_in_order(parts) if parts else None
+        return _add_in_order(parts) if parts.num_rows else None
 
 
 @contextmanager
