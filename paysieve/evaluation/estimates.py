@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from paysieve.evaluation.metrics import score_levels, usable
 from paysieve.operators.sampling import SEED
+from paysieve.runtime import broadcast_if_small, checkpoint
 
 MIN_BOOTSTRAP_CLASS_ROWS = 10
 
+_DRAWN_BINS = 800_000
+
 
 def approximate_ranking_metrics(scored: DataFrame, by: Sequence[str], n_cuts: int = 1023) -> DataFrame:
     """Estimate ROC AUC and average precision without sorting or shuffling the scores.
@@ -23,7 +26,8 @@ def approximate_ranking_metrics(scored: DataFrame, by: Sequence[str], n_cuts: in
     rows = usable(scored).selectExpr(*by, "tx_class", "score + 0D AS score")
     shares = f"from_json('{np.linspace(0, 1, n_cuts).tolist()}', 'array<double>')"
     sketch = F.expr(f"array_distinct(percentile_approx(score, {shares}, {10 * n_cuts})) AS cuts")
-    cuts = rows.where("tx_class = 1").groupBy(*by).agg(sketch)
+    cuts = checkpoint(rows.where("tx_class = 1").groupBy(*by).agg(sketch))
+    cuts = broadcast_if_small(cuts, cuts.count() * n_cuts)
 
     steps, found = [], "0"
     for bit in reversed(range(n_cuts.bit_length())):
@@ -51,17 +55,14 @@ def approximate_ranking_metrics(scored: DataFrame, by: Sequence[str], n_cuts: in
     )
 
 
-def bootstrap_auc_interval(
-    scored: DataFrame, by: Sequence[str], n_draws: int = 2000, bins_per_class: int = 400, seed: int = SEED
-) -> DataFrame:
+def bootstrap_auc_interval(scored: DataFrame, by: Sequence[str], n_steps: int = 200, seed: int = SEED) -> DataFrame:
     """The exact ROC AUC of each group with both classes, and its 95% stratified bootstrap interval.
 
-    Redrawing rows only changes how many fall on each stretch of the ranking. So the ranking is cut into bins
-    that hold a small share of either class, and a redraw is two multinomial draws over those bins.
+    Redrawing rows only changes how many fall on each stretch of the ranking. So the ranking is cut wherever
+    recall passes a multiple of 1 / ``n_steps``, and a redraw is two multinomial draws over those bins. A group
+    with at most ``n_steps`` frauds loses nothing by this.
     """
-    position = f"(running_{{0}} * {bins_per_class} DIV total_{{0}})"
-    start = f"((running_{{0}} - {{0}}) * {bins_per_class} DIV total_{{0}})"
-    bin_no = " + ".join(term.format(name) for term in (position, start) for name in ("frauds", "normals"))
+    bin_no = f"running_frauds * {n_steps} DIV total_frauds + (running_frauds - frauds) * {n_steps} DIV total_frauds"
     bins = (
         score_levels(scored, by)
         .where("total_frauds > 0 AND total_normals > 0")
@@ -74,7 +75,7 @@ def bootstrap_auc_interval(
     )
 
     def intervals(groups: pa.Array) -> pa.Array:
-        return pa.array([_redraw(group.values, n_draws, seed) for group in groups], pa.list_(pa.float64()))
+        return pa.array([_redraw(group.values, seed) for group in groups], pa.list_(pa.float64()))
 
     summary = bins.groupBy(*by).agg(
         F.sum("frauds").alias("n_fraud"),
@@ -87,7 +88,7 @@ def bootstrap_auc_interval(
     )
 
 
-def _redraw(bins: pa.StructArray, n_draws: int, seed: int) -> list[float] | None:
+def _redraw(bins: pa.StructArray, seed: int) -> list[float] | None:
     """The interval of one group from its bins, which run from the highest scores down."""
     frauds, normals, wins = (bins.field(name).to_numpy() for name in ("frauds", "normals", "wins"))
     if min(frauds.sum(), normals.sum()) < MIN_BOOTSTRAP_CLASS_ROWS:
@@ -95,7 +96,8 @@ def _redraw(bins: pa.StructArray, n_draws: int, seed: int) -> list[float] | None
     frauds_above = np.cumsum(frauds) - frauds
     win_rate_inside = np.clip((wins / np.maximum(normals, 1) - frauds_above) / np.maximum(frauds, 1), 0, 1)
 
-    random = np.random.default_rng(seed)
+    # Few bins mean a lumpy distribution, whose percentiles need more draws; they also make draws cheap.
+    random, n_draws = np.random.default_rng(seed), _DRAWN_BINS // max(len(bins), 20)
     fraud_share, normal_share = (
         random.multinomial(counts.sum(), counts / counts.sum(), n_draws) / counts.sum() for counts in (frauds, normals)
     )

@@ -58,7 +58,7 @@ class TreeEnsemble:
         for start in range(0, len(rows), _CHUNK_ROWS):
             chunk = slice(start, start + _CHUNK_ROWS)
             for at, row, old, new in self.leaf_finder.moves(rows[chunk], donors[chunk]):
-                np.add.at(margins[at, chunk], row, self.value[new] - self.value[old])
+                margins[at, chunk] += np.bincount(row, self.value[new] - self.value[old], len(rows[chunk]))
         return margins
 
     def contributions(self, rows: np.ndarray) -> np.ndarray:
@@ -139,7 +139,10 @@ class LeafFinder:
         return leaves
 
     def moves(self, rows: np.ndarray, donors: np.ndarray) -> Iterator[tuple]:
-        """(input, rows, old leaves, new leaves) wherever taking one input from ``donors`` changes a leaf."""
+        """(input, rows, old leaves, new leaves) wherever taking one input from ``donors`` changes a leaf.
+
+        A row can only move to a leaf that no other input rules out, so those leaves are found once for all inputs.
+        """
         own, other = self._intervals(rows), self._intervals(donors)
         for trees, tables in self._tables:
             masks = {at: table.take(table_row.take(own[at]), axis=0) for at, (table_row, table) in tables.items()}
@@ -148,11 +151,12 @@ class LeafFinder:
             for mask in masks.values():
                 barred_once = (barred_once & mask) | (alive & ~mask)
                 alive &= mask
+            reached = self._only_leaf(trees, alive).ravel()
             for at, (table_row, table) in tables.items():
                 freed = barred_once & ~masks[at] & table.take(table_row.take(other[at]), axis=0)
-                row, column = np.nonzero(freed.any(axis=2))
-                old, new = (self._only_leaf(trees[column], bits[row, column]) for bits in (alive, freed))
-                yield at, row, old, new
+                moved = np.flatnonzero(freed != 0) // self._n_words
+                row, column = np.divmod(moved, len(trees))
+                yield at, row, reached[moved], self._only_leaf(trees[column], freed.reshape(-1, self._n_words)[moved])
 
     def _intervals(self, rows: np.ndarray) -> dict[int, np.ndarray]:
         return {at: np.searchsorted(edges, rows[:, at]) for at, edges in self._edges.items()}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paysieve.functions.identity import content_key
 from paysieve.operators.skew import salt, spread_over_salts
 from paysieve.runtime import MAX_BROADCAST_ROWS
-from paysieve.sources import files
+from paysieve.sources.tables import read_or_empty
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
@@ -29,20 +29,14 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str], max_rows
     return rows.join(known, list(key), "left_anti").selectExpr(*rows.columns)
 
 
-def append_absent(
-    rows: DataFrame, location: str, key: Sequence[str], max_rows: int, near: Column | None = None
-) -> None:
+def append_absent(rows: DataFrame, location: str, key: Sequence[str], max_rows: int) -> None:
     """Append to a Parquet table those rows, unique by ``key``, that it does not hold yet.
 
-    A stored row never changes, and repeating the call after any failure adds only what is still missing.
-    ``near`` is a filter that every stored row with one of the keys passes; it lets the scan skip the rest of
-    the table. The table must have one writer at a time.
+    A stored row never changes, and repeating the call after any failure adds only what is still missing. The
+    table must have one writer at a time.
     """
-    spark = rows.sparkSession
-    if files.exists(spark, location):
-        stored = spark.read.schema(rows.schema).parquet(location)
-        rows = absent_from(rows, stored if near is None else stored.where(near), key, max_rows)
-    rows.write.mode("append").parquet(location)
+    stored = read_or_empty(rows.sparkSession, location, rows.select(*key).schema)
+    absent_from(rows, stored, key, max_rows).write.mode("append").parquet(location)
 
 
 def find_copies(transactions: DataFrame) -> DataFrame:

@@ -1,7 +1,5 @@
 """Getting transactions in: CSV lines, JSON bodies and the online table."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.functions.values import missing_as_null
@@ -11,7 +9,7 @@ from paysieve.plans.inputs import read_spread, read_table
 from paysieve.runtime import scratch_folder
 from paysieve.schema import ATTEMPT_DDL, FIELDS, POSITION
 from paysieve.sources.csv_exports import type_lines
-from paysieve.sources.database import OnlineDatabase
+from paysieve.sources.database import OnlineDatabase, embedded_url
 from paysieve.sources.json_bodies import decode_messages, decode_requests
 from paysieve.sources.tables import overwrite
 
@@ -59,12 +57,7 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loaded_database(spark: SparkSession, data_dir: str) -> OnlineDatabase:
     """The online table loaded afresh into the database named by the session, or else into an embedded one."""
-    url = spark.conf.get(DATABASE_SETTING, None)
-    if url is None:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"Executors cannot see an embedded database; set {DATABASE_SETTING}.")
-        url = f"jdbc:derby:memory:paysieve{uuid.uuid4().hex};create=true"
-    database = OnlineDatabase(spark, url)
+    database = OnlineDatabase(spark, spark.conf.get(DATABASE_SETTING, None) or embedded_url(spark))
     database.create(reset=True)
     database.insert_absent(read_table(spark, data_dir, "online_tx"))
     return database

@@ -4,6 +4,8 @@ Jobs that do not depend on the order of arrival read the recorded table in place
 ordered waves, with a restart from the checkpoint between waves.
 """
 
+from dataclasses import replace
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from paysieve.streaming import history, loaders, monitors
 from paysieve.streaming.consumer import Consumer, ConsumerTables
 from paysieve.streaming.publisher import start_publisher
 from paysieve.streaming.replay import deliver, in_waves, replay
-from paysieve.streaming.transport import StreamRun, read_parquet_stream
+from paysieve.streaming.transport import StreamRun, read_messages, read_parquet_stream
 
 __all__ = [
     "csv_to_served_model",
@@ -32,6 +34,7 @@ __all__ = [
     "stream_model_switch",
     "stream_network_updates",
     "stream_publish",
+    "stream_publish_and_score",
     "stream_reject_monitor",
     "stream_resend_filter",
     "stream_score_and_store",
@@ -87,6 +90,16 @@ def stream_score_and_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.selectExpr(*POSITION, "tx_uid", *FIELDS, "fraud_risk_score", "fraud_label")
 
 
+def stream_publish_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live path from end to end: every historical transaction published, consumed and scored."""
+    recording = _Recording(spark, data_dir, "card_transactions")
+    start_publisher(recording.spread_in_place(), recording.inbox, recording.run).awaitTermination()
+    tables, run = ConsumerTables.under(recording.output), replace(recording.run, checkpoint=f"{recording.folder}/consumer")
+    consumer = Consumer(spark, tables, saved_ensemble(spark, data_dir))
+    consumer.start(read_messages(spark, recording.inbox), run).awaitTermination()
+    return tables.read_scores(spark).selectExpr("msg_offset AS tx_id", "fraud_risk_score", "fraud_label")
+
+
 def csv_to_served_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted message scored by a model that was just trained on the CSV exports."""
     recording = _Recording(spark, data_dir, "tx_messages")

@@ -18,6 +18,11 @@ SELECT {_POSITION}, {_UID} AS tx_uid, {FIELD_LIST}, round(probability, 4) AS fra
 FROM ({_SCORES})
 """
 
+PUBLISHED_HISTORY_SCORES = f"""
+SELECT tx_id, round(probability, 4) AS fraud_risk_score, fraud_label
+FROM ({with_tree_scores(with_features("card_transactions", "PARTITION BY tx_id"), "tx_id")})
+"""
+
 STORED_OR_QUARANTINED = f"""
 SELECT {_POSITION}, status, CASE WHEN status = 'ok' THEN {_UID} END AS tx_uid, tx_time, amount FROM ({JUDGED_MESSAGES})
 """

@@ -25,7 +25,11 @@ class TooLargeError(ValueError):
 
 def create_session(app_name: str = "paysieve", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session in UTC without the web UI; master and memory come from spark-submit or ``settings``."""
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
+    defaults = {
+        "spark.ui.enabled": "false",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    }
     return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
 
 

@@ -1,5 +1,7 @@
 """Parquet tables."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -29,6 +31,13 @@ def read_or_empty(spark: SparkSession, location: str, schema: StructType | str)
     return small_frame(spark, [], schema if isinstance(schema, str) else schema.toNullable().toDDL())
 
 
+def read_partitions(spark: SparkSession, location: str, ddl: str, column: str, values: Iterable[int]) -> DataFrame:
+    """Some partitions of a table. Unlike a filter, this does not list the files of all the others."""
+    present = set(files.visible_names(spark, location))
+    folders = [f"{location}/{column}={value}" for value in values if f"{column}={value}" in present]
+    return spark.read.schema(ddl).parquet(*folders) if folders else small_frame(spark, [], ddl)
+
+
 def overwrite(frame: DataFrame, location: str) -> DataFrame:
     """Replace a table and return it as stored, which also cuts the lineage of ``frame``."""
     frame.write.mode("overwrite").parquet(location)

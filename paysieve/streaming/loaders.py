@@ -14,7 +14,7 @@ from paysieve.runtime import cached, run_together
 from paysieve.schema import FIELDS_DDL, POSITION, POSITION_DDL
 from paysieve.sources.csv_exports import EXPORT_SCHEMA, bad_lines, number_lines, type_lines, with_origin
 from paysieve.sources.json_bodies import accepted_messages
-from paysieve.sources.tables import read_or_empty, write_batch
+from paysieve.sources.tables import read_or_empty, read_partitions, write_batch
 from paysieve.streaming.transport import StreamRun, batch_bytes
 
 FIRST_SENDINGS_DDL = f"{POSITION_DDL}, received_at TIMESTAMP, {FIELDS_DDL}, day_slot INT"
@@ -43,8 +43,8 @@ def start_resend_filter(messages: DataFrame, location: str, run: StreamRun) -> S
         firsts = first_per_key(sent, ["content"], ["received_at", *POSITION]).withColumn("day_slot", slot)
         with cached(firsts):
             slot_rows = dict(firsts.groupBy("day_slot").count().collect())
-            stored = read_or_empty(batch.sparkSession, location, FIRST_SENDINGS_DDL)
-            nearby = stored.where(F.col("day_slot").isin(list(slot_rows))).select(content_key().alias("content"))
+            stored = read_partitions(batch.sparkSession, location, FIELDS_DDL, "day_slot", slot_rows)
+            nearby = stored.select(content_key().alias("content"))
             new = absent_from(firsts, nearby, ["content"], sum(slot_rows.values())).drop("content")
             new.write.mode("append").partitionBy("day_slot").parquet(location)
 

@@ -14,37 +14,46 @@ from paysieve.runtime import checkpoint, collect_small, small_frame
 MAX_RUNS = 100_000
 MAX_PASSES = 200
 PROBABILITY_FLOOR = 1e-6
-TOLERANCE = 1e-7
+
+# A search ends when its next step would move the margins by less than TOLERANCE; that step is still taken.
+TOLERANCE = 1e-6
+LOSS_NOISE = 1e-9
 
 
 @dataclass
 class _Search:
-    """Newton's method with step halving for one run, on scores mapped onto -1 to 1 to keep it well conditioned."""
+    """Newton's method with step halving for one run.
+
+    ``point`` is the slope and the margin at ``middle``. The middle follows the scores that carry the curvature,
+    which keeps the steps accurate when a few scores lie far from the rest.
+    """
 
     run: Row
+    middle: float
     point: np.ndarray
     step: np.ndarray = field(default_factory=lambda: np.zeros(2))
     loss: float = math.inf
     done: bool = False
 
     def candidate(self) -> tuple:
-        run = self.run
-        targets = (run.n_fraud + 1) / (run.n_fraud + 2), 1 / (run.n_normal + 2)
-        return run.run_id, run.middle, run.radius, *targets, *(self.point + self.step).tolist()
+        targets = (self.run.n_fraud + 1) / (self.run.n_fraud + 2), 1 / (self.run.n_normal + 2)
+        return self.run.run_id, self.middle, *targets, *(self.point + self.step).tolist()
 
     def advance(self, sums: Row) -> None:
-        if sums.loss > self.loss * (1 + 1e-11):
+        determinant = sums.w * sums.w_zz - sums.w_z**2
+        if not (sums.loss <= self.loss * (1 + LOSS_NOISE) and determinant > 0):
             self.step /= 2
             return
-        self.point, self.loss = self.point + self.step, sums.loss
-        curvature = np.array([[sums.w_zz, sums.w_z], [sums.w_z, sums.w]])
-        self.step = -np.linalg.lstsq(curvature, [sums.r_z, sums.r])[0]
-        self.done = bool(np.abs(self.step).max() < TOLERANCE * max(1, np.abs(self.point).max()))
+        (slope, offset), shift = self.point + self.step, sums.w_z / sums.w
+        self.middle, self.point, self.loss = self.middle + shift, np.array([slope, offset + slope * shift]), sums.loss
+        gradient, curvature = np.array([sums.r_z - shift * sums.r, sums.r]), np.array([determinant / sums.w, sums.w])
+        self.step = -gradient / curvature
+        self.done = bool(curvature @ self.step**2 < sums.w * TOLERANCE**2)
 
     def result(self) -> tuple:
-        run, (gain, offset) = self.run, (self.point + self.step).tolist()
-        slope, mean_loss = gain / run.radius, self.loss / (run.n_fraud + run.n_normal)
-        return run.run_id, run.n_fraud, run.n_normal, slope, offset - slope * run.middle, mean_loss
+        run, (slope, offset) = self.run, (self.point + self.step).tolist()
+        mean_loss = self.loss / (run.n_fraud + run.n_normal)
+        return run.run_id, run.n_fraud, run.n_normal, slope, offset - slope * self.middle, mean_loss
 
 
 def calibrate(scores: DataFrame, runs: DataFrame) -> DataFrame:
@@ -65,11 +74,11 @@ def calibrate(scores: DataFrame, runs: DataFrame) -> DataFrame:
         F.sum("frauds").alias("n_fraud"),
         F.sum("normals").alias("n_normal"),
         F.expr("sum(x * (frauds + normals)) / sum(frauds + normals) AS middle"),
-        F.expr("max(x) - min(x) AS radius"),
+        F.expr("max(x) > min(x) AS varies"),
     )
     searches = {
-        run.run_id: _Search(run, np.array([0.0, math.log((run.n_fraud + 1) / (run.n_normal + 1))]))
-        for run in collect_small(summary.where("n_fraud > 0 AND n_normal > 0 AND radius > 0"), MAX_RUNS, "runs")
+        run.run_id: _Search(run, run.middle, np.array([0.0, math.log((run.n_fraud + 1) / (run.n_normal + 1))]))
+        for run in collect_small(summary.where("n_fraud > 0 AND n_normal > 0 AND varies"), MAX_RUNS, "runs")
     }
 
     for _ in range(MAX_PASSES):
@@ -90,15 +99,14 @@ def _derivatives(levels: DataFrame, candidates: list[tuple]) -> DataFrame:
     curves = small_frame(
         levels.sparkSession,
         candidates,
-        "run_id BIGINT, middle DOUBLE, radius DOUBLE, fraud_target DOUBLE, normal_target DOUBLE, "
-        "gain DOUBLE, offset DOUBLE",
+        "run_id BIGINT, middle DOUBLE, fraud_target DOUBLE, normal_target DOUBLE, slope DOUBLE, offset DOUBLE",
     )
     terms = levels.join(F.broadcast(curves), "run_id").selectExpr(
         "run_id",
         "frauds + normals AS n",
         "frauds * fraud_target + normals * normal_target AS target",
-        "(x - middle) / radius AS z",
-        "gain * z + offset AS margin",
+        "x - middle AS z",
+        "slope * z + offset AS margin",
     )
     terms = terms.withColumns({"p": sigmoid(F.col("margin")), "softplus": softplus(F.col("margin"))})
     sums = {

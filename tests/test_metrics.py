@@ -78,8 +78,8 @@ def test_estimates_hold_for_common_rare_tied_and_crowded_scores(spark):
 def test_bootstrap_intervals_agree_with_redrawing_the_rows(spark):
     logged = {0: separated(300, 15), 1: separated(200, 120, gap=1), 2: separated(250, 30, decimals=0)}
     table = scores(spark, logged | {3: separated(50, 9), 4: separated(50, 0)})
-    rows = by_key(bootstrap_auc_interval(table, ["run_id"], bins_per_class=40), "run_id")
-    assert rows == by_key(bootstrap_auc_interval(table.repartition(3), ["run_id"], bins_per_class=40), "run_id")
+    rows = by_key(bootstrap_auc_interval(table, ["run_id"], n_steps=40), "run_id")
+    assert rows == by_key(bootstrap_auc_interval(table.repartition(3), ["run_id"], n_steps=40), "run_id")
     assert sorted(rows) == [0, 1, 2, 3] and (rows[3].auc_low, rows[3].auc_high) == (None, None)
 
     random = np.random.default_rng(1)
@@ -98,9 +98,12 @@ def test_calibration_reaches_the_minimum_of_the_smoothed_loss(spark):
         1: separated(40, 10, gap=50),
         2: [*separated(100, 30, gap=-1), (0, 1e5), (1, -800.0)],
         3: [*WORKED, (0, 0.0), (1, 1.0), (0, 1.5)],
+        6: [*separated(3000, 3000), (1, 1e6), (0, -3e5)],
+        7: [*separated(100, 30), (0, 1e15)],
     }
     table = scores(spark, logged | {4: [(0, 0.5), (1, 0.5)], 5: [(0, 0.1), (0, 0.2)], 9: WORKED})
-    fits = by_key(calibrate(table, kinds(spark, *["boosted_large"] * 3, *["network"] * 3)), "run_id")
+    model_kinds = ["network" if run in (3, 4, 5) else "boosted_large" for run in range(8)]
+    fits = by_key(calibrate(table, kinds(spark, *model_kinds)), "run_id")
     assert sorted(fits) == sorted(logged)
     for run, fit in fits.items():
         labels, x = np.array(logged[run]).T

@@ -64,6 +64,7 @@ SQL_OF = {
     diagnostics.hourly_fraud_profile: diagnostics_sql.HOURLY_FRAUD_PROFILE,
     diagnostics.live_traffic_drift: diagnostics_sql.FIELD_DRIFT,
     streams.stream_score_and_store: streams_sql.STORED_WITH_SCORES,
+    streams.stream_publish_and_score: streams_sql.PUBLISHED_HISTORY_SCORES,
     streams.stream_store_restart: streams_sql.STORED_OR_QUARANTINED,
     streams.stream_model_switch: streams_sql.SCORES_ACROSS_MODEL_SWITCH,
     streams.stream_resend_filter: streams_sql.FIRST_SENDINGS,

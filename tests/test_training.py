@@ -37,6 +37,13 @@ def feature_table(transactions, tmp_path_factory) -> str:
     return location
 
 
+@pytest.fixture(scope="module")
+def sample_feature_table(spark, medium_tables, tmp_path_factory) -> str:
+    location = str(tmp_path_factory.mktemp("training") / "features")
+    store_features(spark.read.parquet(f"{medium_tables}/card_transactions.parquet"), location)
+    return location
+
+
 @pytest.fixture
 def features(spark, feature_table):
     return spark.read.parquet(feature_table)
@@ -110,10 +117,8 @@ def test_the_boosting_job_learns_saves_and_reports(spark, feature_table, feature
     np.testing.assert_array_equal(reloaded.margins(scored[list(INPUTS)].to_numpy()), scored.margin)
 
 
-def test_the_classifier_job_learns_on_the_sample_tables(spark, medium_tables, tmp_path):
-    table = str(tmp_path / "features")
-    store_features(spark.read.parquet(f"{medium_tables}/card_transactions.parquet"), table)
-    scored = training.train_classifier(spark, table, *locations(tmp_path)).toArrow().to_pandas()
+def test_the_classifier_job_learns_on_the_sample_tables(spark, sample_feature_table, tmp_path):
+    scored = training.train_classifier(spark, sample_feature_table, *locations(tmp_path)).toArrow().to_pandas()
     holdout, losses = scored[scored.subset == "holdout"], report(spark, tmp_path, "losses", "step", "value")
     assert roc_auc(holdout.tx_class, holdout.probability) > 0.75
     assert sorted(losses) == list(range(10)) and losses[9] < losses[0]
@@ -136,15 +141,19 @@ def test_a_resumed_training_ends_where_an_unbroken_one_does(spark, features, tmp
         networks.load_state(spark, str(tmp_path), replace(settings, seed=1))
 
 
-def test_the_autoencoder_job_scores_every_row_and_finds_fraud(spark, feature_table, features, tmp_path):
-    settings = replace(networks.AUTOENCODER, epochs=8, batch_rows=64)
-    table = training.train_autoencoder(spark, feature_table, str(tmp_path / "anomalies"), *locations(tmp_path), settings)
+def test_the_autoencoder_job_scores_every_row_and_finds_fraud(spark, sample_feature_table, tmp_path):
+    features = spark.read.parquet(sample_feature_table)
+    table = training.train_autoencoder(spark, sample_feature_table, str(tmp_path / "anomalies"), *locations(tmp_path))
     rows = table.toArrow().to_pandas()
     assert table.columns == [*features.columns, "anomaly_score"] and len(rows) == features.count()
     assert (rows.anomaly_score.isna() == rows[list(INPUTS)].isna().any(axis=1)).all()
     losses = report(spark, tmp_path, "losses", "step", "value")
-    assert sorted(losses) == list(range(1, 9)) and losses[8] < losses[1]
-    assert roc_auc(rows.dropna().tx_class, rows.dropna().anomaly_score) > 0.65
+    assert sorted(losses) == list(range(1, 50)) and losses[49] < losses[1]
+    assert roc_auc(rows.dropna().tx_class, rows.dropna().anomaly_score) > 0.75
+
+    normal = rows.dropna().query("tx_class == 0")
+    scaled = load_network(spark, locations(tmp_path)[0]).scale(normal[list(INPUTS)].to_numpy())
+    assert normal.anomaly_score.mean() < scaled.var(axis=0).mean()
 
 
 def test_fine_tuning_equals_full_batch_adam_on_one_machine(features, classifier):
