@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysieve.evaluation.metrics import score_levels, usable
+from paysieve.evaluation.metrics import FRAUD_WINS, PRECISION, ROC_AUC, class_counts, score_levels, usable
 from paysieve.operators.sampling import SEED
 from paysieve.runtime import broadcast_if_small, checkpoint
 
@@ -37,20 +37,18 @@ def approximate_ranking_metrics(scored: DataFrame, by: Sequence[str], n_cuts: in
         rows.join(cuts, list(by), "left")
         .selectExpr("*", *steps)
         .groupBy(*by, F.expr(f"2 * {found} - if(get(cuts, {found} - 1) = score, 1, 0)").alias("bin"))
-        .agg(F.expr("count_if(tx_class = 1) AS frauds"), F.expr("count_if(tx_class = 0) AS normals"))
+        .agg(*class_counts())
     )
     from_top = Window.partitionBy(*by).orderBy(F.desc("bin"))
     running = bins.withColumns({f"running_{name}": F.sum(name).over(from_top) for name in ("frauds", "normals")})
 
     # Rows at a cut are tied. Between cuts, a fraud has on average half of the bin's other rows behind it.
-    precision = """if(bin % 2 = 1, running_frauds / (running_frauds + running_normals),
+    precision = f"""if(bin % 2 = 1, {PRECISION},
         (running_frauds - (frauds - 1) / 2) / (running_frauds + running_normals - (frauds + normals - 1) / 2))"""
     return running.groupBy(*by).agg(
         F.sum("frauds").alias("n_fraud"),
         F.sum("normals").alias("n_normal"),
-        F.expr(
-            "try_divide(sum(normals * (running_frauds - frauds / 2)), double(sum(frauds)) * sum(normals)) AS roc_auc"
-        ),
+        F.expr(f"{ROC_AUC} AS roc_auc"),
         F.expr(f"try_divide(sum(frauds * {precision}), sum(frauds)) AS pr_auc"),
     )
 
@@ -70,7 +68,7 @@ def bootstrap_auc_interval(scored: DataFrame, by: Sequence[str], n_steps: int =
         .agg(
             F.sum("frauds").alias("frauds"),
             F.sum("normals").alias("normals"),
-            F.expr("sum(normals * (running_frauds - frauds / 2)) AS wins"),
+            F.expr(f"sum({FRAUD_WINS}) AS wins"),
         )
     )
 

@@ -27,6 +27,11 @@ METRICS = (*CELLS, *RATES, "roc_auc", "pr_auc")
 BETA = 2
 EPSILON = 1e-9
 
+# SQL over levels: the precision at a level, the (fraud, normal) pairs that its normal rows lose, and ROC AUC.
+PRECISION = "(running_frauds / (running_frauds + running_normals))"
+FRAUD_WINS = "(normals * (running_frauds - frauds / 2))"
+ROC_AUC = f"try_divide(sum({FRAUD_WINS}), double(sum(frauds)) * sum(normals))"
+
 
 def usable(scored: DataFrame, score: str = "score") -> DataFrame:
     """The rows that can be evaluated: labelled, with a finite score."""
@@ -60,6 +65,11 @@ def with_rates(confusion: DataFrame) -> DataFrame:
     )
 
 
+def class_counts() -> list[Column]:
+    """Aggregates for the ``frauds`` and ``normals`` among labelled rows."""
+    return [F.expr("count_if(tx_class = 1) AS frauds"), F.expr("count_if(tx_class = 0) AS normals")]
+
+
 def score_levels(
     scored: DataFrame, by: Sequence[str], score: str = "score", *extra: Column, n_blocks: int | None = None
 ) -> DataFrame:
@@ -71,7 +81,7 @@ def score_levels(
     levels = (
         usable(scored, score)
         .groupBy(*by, (F.col(score) + 0.0).alias("threshold"))
-        .agg(F.expr("count_if(tx_class = 1) AS frauds"), F.expr("count_if(tx_class = 0) AS normals"), *extra)
+        .agg(*class_counts(), *extra)
     )
     from_top = checkpoint(levels).withColumn("_descent", -F.col("threshold"))
     return running_totals(from_top, by, ["_descent"], ["frauds", "normals"], n_blocks).drop("_descent")
@@ -82,10 +92,8 @@ def ranking_aggregates() -> list[Column]:
     return [
         F.expr("coalesce(sum(frauds), 0) AS n_fraud"),
         F.expr("coalesce(sum(normals), 0) AS n_normal"),
-        F.expr(
-            "try_divide(sum(normals * (running_frauds - frauds / 2)), double(sum(frauds)) * sum(normals)) AS roc_auc"
-        ),
-        F.expr("try_divide(sum(frauds * (running_frauds / (running_frauds + running_normals))), sum(frauds)) AS pr_auc"),
+        F.expr(f"{ROC_AUC} AS roc_auc"),
+        F.expr(f"try_divide(sum(frauds * {PRECISION}), sum(frauds)) AS pr_auc"),
     ]
 
 
@@ -121,7 +129,7 @@ def precision_recall_curve(scored: DataFrame, by: Sequence[str], score: str = "s
         "threshold",
         "running_frauds AS true_positives",
         "running_normals AS false_positives",
-        "running_frauds / (running_frauds + running_normals) AS precision",
+        f"{PRECISION} AS precision",
         "try_divide(running_frauds, total_frauds) AS recall",
         "try_divide(running_normals, total_normals) AS false_positive_rate",
     )

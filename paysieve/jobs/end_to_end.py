@@ -23,5 +23,6 @@ def train_and_serve(
     """
     spark, model_dir = lines.sparkSession, f"{folder}/model"
     features = store_export_features(lines, f"{folder}/features", f"{folder}/bad_lines")
-    fit_and_report_boosted(stratified_split(features, settings.seed), model_dir, f"{folder}/report", settings, MARGIN_HALF)
+    split = stratified_split(features, settings.seed)
+    fit_and_report_boosted(split, model_dir, f"{folder}/report", settings, MARGIN_HALF)
     return Consumer(spark, ConsumerTables.under(folder), load_ensemble(spark, model_dir)).start(messages, run)

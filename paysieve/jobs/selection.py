@@ -61,8 +61,8 @@ def search_parameters(
     split = stratified_split(spark.read.parquet(feature_table), settings.seed)
     vectors, holdout = training_set(training_rows(split)), holdout_rows(split)
     grid = sorted(product(learning_rates, row_shares))
-    fits = [partial(fit_boosted, vectors, replace(settings, learning_rate=rate, row_share=share)) for rate, share in grid]
-    models = run_together(spark, fits)
+    mixes = [replace(settings, learning_rate=rate, row_share=share) for rate, share in grid]
+    models = run_together(spark, [partial(fit_boosted, vectors, mix) for mix in mixes])
 
     margins = holdout.select("tx_class", F.array(*(margin(spark, model) for model in models)).alias("margins"))
     scored = margins.select("tx_class", F.posexplode("margins").alias("candidate", "score"))
@@ -103,7 +103,9 @@ def train_with_anomaly_score(
     return split.select("tx_id", "tx_class", "anomaly_score", "subset", *probabilities)
 
 
-def backtest_daily_retraining(transactions: DataFrame, report_dir: str, settings: BoostingSettings = QUICK) -> DataFrame:
+def backtest_daily_retraining(
+    transactions: DataFrame, report_dir: str, settings: BoostingSettings = QUICK
+) -> DataFrame:
     """Score each day with a model fitted on all earlier days, once those hold both classes, and report per day."""
     spark = transactions.sparkSession
     features = with_time_features(transactions).withColumn("day_no", day_number("tx_time"))

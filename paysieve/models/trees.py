@@ -53,12 +53,12 @@ class TreeEnsemble:
         return margins
 
     def margins_with_swaps(self, rows: np.ndarray, donors: np.ndarray) -> np.ndarray:
-        """For each input, the rows' margins when that input alone is taken from ``donors``."""
-        margins = np.tile(self.margins(rows), (len(self.inputs), 1))
+        """For each set of ``donors`` and each input, the rows' margins with that input alone taken from the set."""
+        margins = np.tile(self.margins(rows), (len(donors), len(self.inputs), 1))
         for start in range(0, len(rows), _CHUNK_ROWS):
             chunk = slice(start, start + _CHUNK_ROWS)
-            for at, row, old, new in self.leaf_finder.moves(rows[chunk], donors[chunk]):
-                margins[at, chunk] += np.bincount(row, self.value[new] - self.value[old], len(rows[chunk]))
+            for swap, row, old, new in self.leaf_finder.moves(rows[chunk], donors[:, chunk]):
+                margins[swap][chunk] += np.bincount(row, self.value.take(new) - self.value.take(old), len(rows[chunk]))
         return margins
 
     def contributions(self, rows: np.ndarray) -> np.ndarray:
@@ -84,86 +84,111 @@ class TreeEnsemble:
         return credits
 
 
+@dataclass(frozen=True)
+class _MaskTable:
+    """For one input and a group of trees, the leaves that stay possible in each interval between thresholds."""
+
+    row_of_interval: np.ndarray
+    masks: np.ndarray
+
+    def at(self, intervals: np.ndarray) -> np.ndarray:
+        return self.masks.take(self.row_of_interval.take(intervals), axis=0)
+
+
 class LeafFinder:
-    """Finds leaves without walking the trees (after Lucchese et al., "QuickScorer", 2015).
+    """Finds leaves without walking the trees, which is ten times slower in NumPy.
 
-    Each leaf is a bit in its tree's mask. The value of one input rules out the leaves on the far side of
-    every node that tests it, and the masks of what remains are tabulated per interval between thresholds.
-    Intersecting one table row per input leaves exactly one bit per tree.
+    Each leaf is a bit in its tree's mask, which is one or more 64-bit words. The value of an input rules out the
+    leaves on the far side of every node that tests it, and what remains is tabulated per interval between
+    thresholds. Intersecting one table row per input leaves exactly one bit per tree (after Lucchese et al.,
+    "QuickScorer", 2015). Trees are tabulated in small groups, so that a group's tables fit in the cache.
     """
 
     def __init__(self, trees: TreeEnsemble):
-        tree = np.cumsum(trees.depth == 0) - 1
-        leaves = np.flatnonzero(trees.feature < 0)
-        slot = np.arange(len(leaves)) - np.searchsorted(tree[leaves], tree[leaves])
-        self._n_trees, self._n_words = tree[-1] + 1, slot.max() // 64 + 1
-        self._leaf_at = np.zeros((self._n_trees, self._n_words * 64), dtype=np.intp)
-        self._leaf_at[tree[leaves], slot] = leaves
+        self._trees = trees
+        self._tree_of = np.cumsum(trees.depth == 0) - 1
+        self._number_leaves()
 
-        below = np.zeros((len(tree), self._n_words), dtype=np.uint64)
-        below[leaves, slot // 64] = np.uint64(1) << (slot % 64).astype(np.uint64)
-        for parents in reversed(trees.inner_levels()):
-            below[parents] = below[trees.left[parents]] | below[trees.right[parents]]
-        self._whole_tree = below[trees.roots]
+        used = np.unique(trees.feature[trees.feature >= 0])
+        by_threshold = np.argsort(trees.threshold)
+        tests = {at: by_threshold[trees.feature[by_threshold] == at] for at in used}
 
-        tests = {at: np.flatnonzero(trees.feature == at) for at in np.unique(trees.feature[trees.feature >= 0])}
-        tests = {at: nodes[np.argsort(trees.threshold[nodes])] for at, nodes in tests.items()}
+        # NaN sorts after infinity, so missing values get the last interval to themselves.
         self._edges = {at: np.append(trees.threshold[nodes], np.inf) for at, nodes in tests.items()}
-        self._tables = []
-        for first in range(0, self._n_trees, _TREES_PER_TABLE):
-            width = min(_TREES_PER_TABLE, self._n_trees - first)
-            tables = {at: self._tabulate(trees, nodes, tree[nodes] - first, width, below) for at, nodes in tests.items()}
-            self._tables.append((np.arange(first, first + width), tables))
-
-    def _tabulate(self, trees: TreeEnsemble, nodes: np.ndarray, column: np.ndarray, width: int, below: np.ndarray):
-        """For one input and ``width`` trees: the table row of each interval, missing last, and the table."""
-        included = (column >= 0) & (column < width)
-        nodes, column = nodes[included], column[included]
-        went_left, went_right = np.full((2, len(nodes) + 1, width, self._n_words), _ALL_LEAVES)
-        went_left[np.arange(len(nodes)), column] = ~below[trees.right[nodes]]
-        went_right[np.arange(len(nodes)) + 1, column] = ~below[trees.left[nodes]]
+        n_trees = len(self._whole_tree)
+        groups = np.split(np.arange(n_trees), range(_TREES_PER_TABLE, n_trees, _TREES_PER_TABLE))
+        self._groups = [(group, {at: self._tabulate(nodes, group) for at, nodes in tests.items()}) for group in groups]
+
+    def _number_leaves(self) -> None:
+        """Give each leaf its bit, and each node the bits of the leaves below it."""
+        trees = self._trees
+        leaves = np.flatnonzero(trees.feature < 0)
+        tree = self._tree_of[leaves]
+        bit = np.arange(len(leaves)) - np.searchsorted(tree, tree)
+        self._n_words = bit.max() // 64 + 1
+        self._leaf_at = np.zeros((tree[-1] + 1, self._n_words * 64), dtype=np.intp)
+        self._leaf_at[tree, bit] = leaves
+
+        self._below = np.zeros((len(trees.value), self._n_words), dtype=np.uint64)
+        self._below[leaves, bit // 64] = np.uint64(1) << (bit % 64).astype(np.uint64)
+        for parents in reversed(trees.inner_levels()):
+            self._below[parents] = self._below[trees.left[parents]] | self._below[trees.right[parents]]
+        self._whole_tree = self._below[trees.roots]
+
+    def _tabulate(self, tests: np.ndarray, group: np.ndarray) -> _MaskTable:
+        """``tests`` are the nodes of all trees that test one input, by rising threshold."""
+        trees = self._trees
+        in_group = (self._tree_of[tests] >= group[0]) & (self._tree_of[tests] <= group[-1])
+        nodes = tests[in_group]
+        row, column = np.arange(len(nodes)), self._tree_of[nodes] - group[0]
+        went_left, went_right = np.full((2, len(nodes) + 1, len(group), self._n_words), _ALL_LEAVES)
+        went_left[row, column] = ~self._below[trees.right[nodes]]
+        went_right[row + 1, column] = ~self._below[trees.left[nodes]]
         present = np.bitwise_and.accumulate(went_right) & np.bitwise_and.accumulate(went_left[::-1])[::-1]
         if_missing = np.where(trees.missing_left[nodes, None, None], went_left[:-1], went_right[1:])
         missing = np.bitwise_and.reduce(if_missing, axis=0, keepdims=True)
-        return np.r_[0, np.cumsum(included), len(nodes) + 1], np.concatenate([present, missing])
+        return _MaskTable(np.r_[0, np.cumsum(in_group), len(nodes) + 1], np.concatenate([present, missing]))
 
     def find(self, rows: np.ndarray) -> np.ndarray:
         """The node that each row ends at in each tree."""
-        interval = self._intervals(rows)
-        leaves = np.empty((len(rows), self._n_trees), dtype=np.intp)
-        for trees, tables in self._tables:
-            alive = np.tile(self._whole_tree[trees], (len(rows), 1, 1))
-            for at, (table_row, table) in tables.items():
-                alive &= table.take(table_row.take(interval[at]), axis=0)
-            leaves[:, trees[0] : trees[-1] + 1] = self._only_leaf(trees, alive)
+        intervals = self._intervals(rows)
+        leaves = np.empty((len(rows), len(self._whole_tree)), dtype=np.intp)
+        for group, tables in self._groups:
+            alive = np.tile(self._whole_tree[group], (len(rows), 1, 1))
+            for at, table in tables.items():
+                alive &= table.at(intervals[at])
+            leaves[:, group[0] : group[-1] + 1] = self._only_leaf(group, alive)
         return leaves
 
     def moves(self, rows: np.ndarray, donors: np.ndarray) -> Iterator[tuple]:
-        """(input, rows, old leaves, new leaves) wherever taking one input from ``donors`` changes a leaf.
+        """((donor set, input), rows, old leaves, new leaves) wherever swapping in one input changes a leaf.
 
-        A row can only move to a leaf that no other input rules out, so those leaves are found once for all inputs.
+        A row can only move to a leaf that no other input rules out, so those leaves are found once for all swaps.
         """
-        own, other = self._intervals(rows), self._intervals(donors)
-        for trees, tables in self._tables:
-            masks = {at: table.take(table_row.take(own[at]), axis=0) for at, (table_row, table) in tables.items()}
-            alive = np.tile(self._whole_tree[trees], (len(rows), 1, 1))
+        own, swapped = self._intervals(rows), [self._intervals(donor_set) for donor_set in donors]
+        for group, tables in self._groups:
+            masks = {at: table.at(own[at]) for at, table in tables.items()}
+            alive = np.tile(self._whole_tree[group], (len(rows), 1, 1))
             barred_once = np.zeros_like(alive)
             for mask in masks.values():
                 barred_once = (barred_once & mask) | (alive & ~mask)
                 alive &= mask
-            reached = self._only_leaf(trees, alive).ravel()
-            for at, (table_row, table) in tables.items():
-                freed = barred_once & ~masks[at] & table.take(table_row.take(other[at]), axis=0)
-                moved = np.flatnonzero(freed != 0) // self._n_words
-                row, column = np.divmod(moved, len(trees))
-                yield at, row, reached[moved], self._only_leaf(trees[column], freed.reshape(-1, self._n_words)[moved])
+            reached = self._only_leaf(group, alive)
+            for at, table in tables.items():
+                barred_by_input = barred_once & ~masks[at]
+                for set_no, intervals in enumerate(swapped):
+                    freed = (barred_by_input & table.at(intervals[at])).reshape(-1, self._n_words)
+                    moved = np.flatnonzero(freed != 0) // self._n_words
+                    row = moved // len(group)
+                    new = self._only_leaf(group[0] + moved - row * len(group), freed.take(moved, axis=0))
+                    yield (set_no, at), row, reached.take(moved), new
 
     def _intervals(self, rows: np.ndarray) -> dict[int, np.ndarray]:
         return {at: np.searchsorted(edges, rows[:, at]) for at, edges in self._edges.items()}
 
     def _only_leaf(self, trees: np.ndarray, masks: np.ndarray) -> np.ndarray:
         """The node of the single bit that each mask, a run of words on the last axis, has set."""
-        first_slot = trees * self._leaf_at.shape[1]
+        first_bit = trees * self._leaf_at.shape[1]
         if self._n_words > 1:
-            first_slot, masks = first_slot + 64 * masks.argmax(axis=-1), masks.max(axis=-1, keepdims=True)
-        return self._leaf_at.take(first_slot + np.bitwise_count(masks[..., 0] - np.uint64(1)))
+            first_bit, masks = first_bit + 64 * masks.argmax(axis=-1), masks.max(axis=-1, keepdims=True)
+        return self._leaf_at.take(first_bit + np.bitwise_count(masks[..., 0] - np.uint64(1)))

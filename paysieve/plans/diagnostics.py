@@ -79,7 +79,8 @@ def approx_anomaly_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def input_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps and moments of the 30 raw fields in the history and in the online table."""
-    return profiles.field_profile({name: read_table(spark, data_dir, name) for name in ("card_transactions", "online_tx")})
+    tables = {name: read_table(spark, data_dir, name) for name in ("card_transactions", "online_tx")}
+    return profiles.field_profile(tables)
 
 
 def hourly_fraud_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,8 @@ FROM (
 
 def _derived_values(features: str, name: str) -> str:
     return f"""(
-        SELECT tx_id, unnest({list(DERIVED)}) AS feature_name, unnest([{", ".join(DERIVED)}]) AS {name} FROM ({features})
+        SELECT tx_id, unnest({list(DERIVED)}) AS feature_name, unnest([{", ".join(DERIVED)}]) AS {name}
+        FROM ({features})
     )"""
 
 
@@ -63,7 +64,8 @@ SELECT model_name, tree_no, avg(ln(1 + exp(margin)) - tx_class * margin) AS log_
     count(*) FILTER (tx_class = 1 AND margin > 0.5) AS true_positives,
     count(*) FILTER (tx_class = 0 AND margin > 0.5) AS false_positives
 FROM (SELECT DISTINCT model_name, tree_no FROM nodes) LEFT JOIN (
-    SELECT model_name, tree_no, tx_class, sum(node_value) OVER (PARTITION BY item, model_name ORDER BY tree_no) AS margin
+    SELECT model_name, tree_no, tx_class,
+        sum(node_value) OVER (PARTITION BY item, model_name ORDER BY tree_no) AS margin
     FROM path JOIN nodes USING (node_id) JOIN numbered USING (item) WHERE is_leaf
 ) USING (model_name, tree_no) GROUP BY ALL
 """
@@ -129,6 +131,7 @@ WITH sides AS (
     FROM sides WINDOW field AS (PARTITION BY field_name), rising AS (PARTITION BY field_name ORDER BY value)
 )
 SELECT field_name, count(*) FILTER (live = 0) AS n_history, count(*) FILTER (live = 1) AS n_live,
-    avg(value) FILTER (live = 0) AS history_mean, avg(value) FILTER (live = 1) AS live_mean, max(abs(gap)) AS ks_distance
+    avg(value) FILTER (live = 0) AS history_mean, avg(value) FILTER (live = 1) AS live_mean,
+    max(abs(gap)) AS ks_distance
 FROM unnest({list(FIELDS[1:])}) AS fields(field_name) LEFT JOIN gaps USING (field_name) GROUP BY field_name
 """

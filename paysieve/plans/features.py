@@ -36,8 +36,8 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_to_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table of the CSV exports, as stored; bad lines go to a quarantine."""
-    folder = scratch_folder(spark, "export-features")
-    return store_export_features(read_spread(spark, data_dir, "export_lines"), f"{folder}/features", f"{folder}/bad_lines")
+    lines, folder = read_spread(spark, data_dir, "export_lines"), scratch_folder(spark, "export-features")
+    return store_export_features(lines, f"{folder}/features", f"{folder}/bad_lines")
 
 
 def stateless_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,9 @@ INPUT_LIST = ", ".join(INPUTS)
 
 def with_features(rows: str, ordering: str) -> str:
     """``rows`` with the 14 derived features and ``row_no`` under the window clause ``ordering``."""
-    spreads = ", ".join(f"CASE WHEN count({name}) OVER w5 = 5 THEN stddev_samp({name}) OVER w5 END" for name in COMPONENTS)
+    spreads = ", ".join(
+        f"CASE WHEN count({name}) OVER w5 = 5 THEN stddev_samp({name}) OVER w5 END" for name in COMPONENTS
+    )
     frames = ", ".join(f"w{size} AS ({ordering} ROWS {size - 1} PRECEDING)" for size in (5, 30, 60, 300))
 
     def count(size: int) -> str:
@@ -89,7 +91,8 @@ def _standardized(scaled: Sequence[str], learns: str) -> str:
         if name not in scaled:
             return name
         mean, deviation, least, greatest = (
-            f"{aggregate}({name}::DOUBLE) FILTER ({learns}) OVER ()" for aggregate in ("avg", "stddev_pop", "min", "max")
+            f"{aggregate}({name}::DOUBLE) FILTER ({learns}) OVER ()"
+            for aggregate in ("avg", "stddev_pop", "min", "max")
         )
         return f"({name} - {mean}) / CASE WHEN {least} = {greatest} THEN 1 ELSE {deviation} END AS {name}"
 

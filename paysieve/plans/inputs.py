@@ -25,7 +25,9 @@ TABLES = {
         "feature_name STRING, input_no INT, classifier_center DOUBLE, classifier_spread DOUBLE, "
         "autoencoder_center DOUBLE, autoencoder_spread DOUBLE"
     ),
-    "network_units": "model_name STRING, layer_no INT, unit_no INT, activation STRING, bias FLOAT, weights ARRAY<FLOAT>",
+    "network_units": (
+        "model_name STRING, layer_no INT, unit_no INT, activation STRING, bias FLOAT, weights ARRAY<FLOAT>"
+    ),
     "tree_nodes": NODES_DDL,
 }
 

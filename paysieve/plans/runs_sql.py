@@ -107,7 +107,8 @@ LEFT JOIN (FROM ({EPOCH_LOSSES}) QUALIFY epoch_no = max(epoch_no) OVER (PARTITIO
 """
 
 ERRORS_BY_HOUR = f"""
-SELECT run_id, CASE WHEN isfinite(tx_time) THEN (floor(tx_time / 3600) % 24 + 24) % 24 ELSE -1 END::INT AS hour, {CELLS},
+SELECT run_id, CASE WHEN isfinite(tx_time) THEN (floor(tx_time / 3600) % 24 + 24) % 24 ELSE -1 END::INT AS hour,
+    {CELLS},
     coalesce(sum(amount) FILTER (isfinite(amount) AND tx_class = 1 AND flagged), 0) AS caught_amount,
     coalesce(sum(amount) FILTER (isfinite(amount) AND tx_class = 1 AND NOT flagged), 0) AS missed_amount,
     coalesce(sum(amount) FILTER (isfinite(amount) AND tx_class = 0 AND flagged), 0) AS blocked_amount

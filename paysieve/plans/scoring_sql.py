@@ -51,7 +51,8 @@ def network_outputs(features: str, key: str, name: str, n_layers: int) -> str:
                 list_transform(sums, lambda z: CASE activation WHEN 'relu' THEN greatest(z, 0) WHEN 'tanh' THEN tanh(z)
                                                WHEN 'sigmoid' THEN 1 / (1 + exp(-z)) ELSE z END) AS signal
             FROM (
-                SELECT {key}, activation, list_sort(list((unit_no, bias + list_inner_product(weights, signal)))) AS units
+                SELECT {key}, activation,
+                    list_sort(list((unit_no, bias + list_inner_product(weights, signal)))) AS units
                 FROM layer{layer - 1}, (
                     SELECT unit_no, activation, bias::DOUBLE AS bias, weights::DOUBLE[] AS weights
                     FROM network_units WHERE model_name = '{name}' AND layer_no = {layer}

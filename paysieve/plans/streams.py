@@ -64,8 +64,7 @@ class _Recording:
         return spread_if_small(self.in_place(), self._path)
 
     def from_inbox(self) -> DataFrame:
-        """The files of one wave are in no particular order, so each wave is read as a single batch."""
-        return self._spark.readStream.schema(self._ddl).parquet(self.inbox)
+        return read_parquet_stream(self._spark, self.inbox, self._ddl, keep_order=True)
 
     def monitored(self, monitor: monitors.Monitor) -> DataFrame:
         monitor.start(self.output, self.run).awaitTermination()
@@ -94,7 +93,8 @@ def stream_publish_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live path from end to end: every historical transaction published, consumed and scored."""
     recording = _Recording(spark, data_dir, "card_transactions")
     start_publisher(recording.spread_in_place(), recording.inbox, recording.run).awaitTermination()
-    tables, run = ConsumerTables.under(recording.output), replace(recording.run, checkpoint=f"{recording.folder}/consumer")
+    tables = ConsumerTables.under(recording.output)
+    run = replace(recording.run, checkpoint=f"{recording.folder}/consumer")
     consumer = Consumer(spark, tables, saved_ensemble(spark, data_dir))
     consumer.start(read_messages(spark, recording.inbox), run).awaitTermination()
     return tables.read_scores(spark).selectExpr("msg_offset AS tx_id", "fraud_risk_score", "fraud_label")

@@ -11,7 +11,9 @@ _FEATURES_IN_ORDER = with_features(f"({ACCEPTED_MESSAGES})", "PARTITION BY msg_p
 _SCORES = with_tree_scores(_FEATURES_ALONE, _POSITION)
 
 _DIGEST = "md5('transactions/' || msg_partition || '/' || msg_offset)"
-_UID = f"concat_ws('-', {_DIGEST}[1:8], {_DIGEST}[9:12], '3' || {_DIGEST}[14:16], '8' || {_DIGEST}[18:20], {_DIGEST}[21:])"
+_UID = f"""concat_ws(
+    '-', {_DIGEST}[1:8], {_DIGEST}[9:12], '3' || {_DIGEST}[14:16], '8' || {_DIGEST}[18:20], {_DIGEST}[21:]
+)"""
 
 STORED_WITH_SCORES = f"""
 SELECT {_POSITION}, {_UID} AS tx_uid, {FIELD_LIST}, round(probability, 4) AS fraud_risk_score, fraud_label

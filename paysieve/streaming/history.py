@@ -86,7 +86,9 @@ def start_history_scores(messages: DataFrame, model: Model, location: str, run:
     return _start_with_history(messages, score, location, run)
 
 
-def start_anomaly_scores(messages: DataFrame, autoencoder: DenseNetwork, location: str, run: StreamRun) -> StreamingQuery:
+def start_anomaly_scores(
+    messages: DataFrame, autoencoder: DenseNetwork, location: str, run: StreamRun
+) -> StreamingQuery:
     """Append each accepted message's anomaly score, and whether its partition's windows were full."""
     error = anomaly_score(messages.sparkSession, autoencoder).cast("float").alias("anomaly_score")
     return _start_with_history(messages, lambda rows: rows.select(*POSITION, error, "warmed_up"), location, run)

@@ -85,13 +85,17 @@ def batch_bytes(spark: SparkSession) -> int:
     return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
-def read_parquet_stream(spark: SparkSession, location: str, ddl: str) -> DataFrame:
-    """The rows of a Parquet file, or of the files that arrive in a folder."""
+def read_parquet_stream(spark: SparkSession, location: str, ddl: str, keep_order: bool = False) -> DataFrame:
+    """The rows of a Parquet file, or of the files that arrive in a folder.
+
+    Files that arrived together are in no particular order, so with ``keep_order`` a backlog is never cut.
+    """
     if files.is_file(spark, location):
         # A file stream takes a folder or a pattern, so one file is named by a pattern that matches only it.
         folder, slash, name = location.rpartition("/")
         location = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.schema(ddl).option("maxBytesPerTrigger", batch_bytes(spark)).parquet(location)
+    options = {} if keep_order else {"maxBytesPerTrigger": batch_bytes(spark)}
+    return spark.readStream.schema(ddl).options(**options).parquet(location)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -100,10 +104,10 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def read_messages(spark: SparkSession, source: str) -> DataFrame:
+def read_messages(spark: SparkSession, source: str, keep_order: bool = False) -> DataFrame:
     """A stream of ``msg_partition``, ``msg_offset``, ``received_at`` and ``payload``."""
     if not (address := kafka_address(source)):
-        return read_parquet_stream(spark, source, MESSAGE_DDL)
+        return read_parquet_stream(spark, source, MESSAGE_DDL, keep_order)
     options = {
         "kafka.bootstrap.servers": address[0],
         "subscribe": address[1],

@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from paysieve.evaluation.metrics import class_counts
 from paysieve.evaluation.runs import known_scores, logs_margins
 from paysieve.functions.scores import sigmoid, softplus
 from paysieve.runtime import checkpoint, collect_small, small_frame
@@ -68,7 +69,7 @@ def calibrate(scores: DataFrame, runs: DataFrame) -> DataFrame:
     levels = checkpoint(
         known_scores(scores, runs)
         .groupBy("run_id", log_odds.alias("x"))
-        .agg(F.expr("count_if(tx_class = 1) AS frauds"), F.expr("count_if(tx_class = 0) AS normals"))
+        .agg(*class_counts())
     )
     summary = levels.groupBy("run_id").agg(
         F.sum("frauds").alias("n_fraud"),

@@ -77,7 +77,8 @@ def _bodies(random: Random, n_rows: int, seed: int) -> list[str | None]:
         body().replace('"V7"', '"v7"'),
         body()[:-1] + ', "Amount": 3}',
     ]
-    return [random.choice(faults) if random.random() < 0.2 else body_of(row) for row in _with_copies(random, n_rows, seed)]
+    rows = _with_copies(random, n_rows, seed)
+    return [random.choice(faults) if random.random() < 0.2 else body_of(row) for row in rows]
 
 
 def _messages(random: Random) -> list[dict]:
@@ -101,9 +102,14 @@ def _export_lines(random: Random) -> list[dict]:
         line = csv_line(row)
         quoted = ",".join(f'" {cell}"' for cell in line.split(","))
         faults = [None, " ", HEADER, line + ",0", line[:-2], line[:-1] + "-1", line.replace(",", ";"), quoted]
-        files[random.choice(["big.csv", *list(files)[:3]])].append(random.choice(faults) if random.random() < 0.2 else line)
-    lines = [(name, *line) for name, texts in files.items() for line in enumerate([HEADER, *texts], 1)]
-    return [dict(zip(("line_id", "file_name", "line_no", "line_text"), (at * 2, *line))) for at, line in enumerate(lines)]
+        text = random.choice(faults) if random.random() < 0.2 else line
+        files[random.choice(["big.csv", *list(files)[:3]])].append(text)
+    lines = [
+        {"file_name": name, "line_no": line_no, "line_text": text}
+        for name, texts in files.items()
+        for line_no, text in enumerate([HEADER, *texts], 1)
+    ]
+    return [line | {"line_id": 2 * at} for at, line in enumerate(lines)]
 
 
 def _attempts(random: Random) -> list[dict]:

@@ -100,9 +100,14 @@ def test_features_do_not_depend_on_the_blocks(spark, n_blocks):
     pd.testing.assert_frame_equal(actual, brute_force(rows), rtol=1e-10, atol=1e-9)
 
 
+def payments(spark, *times_and_amounts: tuple):
+    rows = enumerate(times_and_amounts)
+    return history(spark, [{"tx_id": at, "tx_time": time, "amount": amount} for at, (time, amount) in rows])
+
+
 def test_serving_features_are_those_of_a_table_of_one(spark):
-    cases = [(0.0, 0.0), (21599.9, 100.0), (21600.0, -5.0), (86400.0, 1.0), (-1e-20, 1.0), (None, NAN), (3600 * 2.0**70, 1.0)]
-    table = history(spark, [{"tx_id": at, "tx_time": time, "amount": amount} for at, (time, amount) in enumerate(cases)])
+    far = 3600 * 2.0**70
+    table = payments(spark, (0, 0), (21599.9, 100), (21600, -5), (86400, 1), (-1e-20, 1), (None, NAN), (far, 1))
     alone = with_serving_features(table).select("tx_id", *INPUTS)
     rows = alone.orderBy("tx_id").collect()
     assert [row.hour for row in rows] == [0, 5, 6, 0, 23, None, 2**70 % 24]
@@ -112,8 +117,7 @@ def test_serving_features_are_those_of_a_table_of_one(spark):
 
 
 def test_clock_spans_are_open_at_the_start_and_unharmed_by_huge_amounts(spark):
-    payments = [(-300.0, 1e20), (0.0, 0.1), (0.0, None), (0.5, 0.2), (30.0, 0.4), (60.25, -1.0), (NAN, 5.0)]
-    table = history(spark, [{"tx_id": at, "tx_time": time, "amount": amount} for at, (time, amount) in enumerate(payments)])
+    table = payments(spark, (-300, 1e20), (0, 0.1), (0, None), (0.5, 0.2), (30, 0.4), (60.25, -1), (NAN, 5))
     rows = {row.tx_id: row[1:] for row in clock_window_features(table, n_blocks=5).collect()}
     assert rows[1] == rows[2] == (1, 1, 1, 0.1, 0.1)
     assert rows[4] == approx((2, 3, 3, 0.7, 0.7))
@@ -135,7 +139,9 @@ def test_scaling_uses_the_population_deviation(spark):
 
 def test_percentiles_are_within_their_rank_error(spark):
     rows = spark.range(40_000, numPartitions=7).selectExpr(
-        "if(id % 50 = 0, double('nan'), pow(pmod(hash(id), 100000), 2)) AS wide", "double(id % 3) AS tied", "double(NULL) AS none"
+        "if(id % 50 = 0, double('nan'), pow(pmod(hash(id), 100000), 2)) AS wide",
+        "double(id % 3) AS tied",
+        "double(NULL) AS none",
     )
     table, estimates = rows.toArrow(), approximate_percentiles(rows, rows.columns).collect()
     assert len(estimates) == 2 * 99
@@ -148,7 +154,8 @@ def test_percentiles_are_within_their_rank_error(spark):
 
 def test_merges_equal_a_rebuild_and_write_only_what_changed(spark, tmp_path):
     ddl, location = f"tx_uid STRING, {FIELDS_DDL}", str(tmp_path / "features")
-    rows = [row | {"tx_uid": uid(at), "tx_time": 40.0 * at} for at, row in enumerate(random_transactions(2000, dirt=0.001))]
+    rows = random_transactions(2000, dirt=0.001)
+    rows = [row | {"tx_uid": uid(at), "tx_time": 40.0 * at} for at, row in enumerate(rows)]
     late = [rows[400], rows[1500]]
     merge_online_features(frame(spark, [row for row in rows if row not in late], ddl), location)
 

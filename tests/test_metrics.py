@@ -46,14 +46,16 @@ def test_the_eleven_metrics_of_a_worked_example(spark, rule, expected):
 
 
 def test_ranking_without_both_classes_or_with_one_score(spark):
-    logged = {0: [(0, 0.1), (0, 0.2)], 1: [(1, 0.1), (1, 0.2)], 2: [(1, 0.0), (0, -0.0), (0, 0.0), (0, -0.0)], 3: UNUSABLE}
-    rows = {row.run_id: (row.roc_auc, row.pr_auc) for row in ranking_metrics(scores(spark, logged), ["run_id"]).collect()}
+    constant = [(1, 0.0), (0, -0.0), (0, 0.0), (0, -0.0)]
+    logged = scores(spark, {0: [(0, 0.1), (0, 0.2)], 1: [(1, 0.1), (1, 0.2)], 2: constant, 3: UNUSABLE})
+    rows = {row.run_id: (row.roc_auc, row.pr_auc) for row in ranking_metrics(logged, ["run_id"]).collect()}
     assert rows == {0: (None, None), 1: (None, 1.0), 2: (0.5, 0.25)}
 
 
 def test_cross_entropy_is_exact_for_extreme_scores(spark):
     logged = {0: WORKED, 1: [(1, 0.0), (0, 1.0), (1, 1.0), (0, 0.0), (0, 1.5)], 2: [(0, 60.0), (1, -900.0)]}
-    rows = by_key(runs.cross_entropy(scores(spark, logged), kinds(spark, "network", "network", "boosted_large")), "run_id")
+    registered = kinds(spark, "network", "network", "boosted_large")
+    rows = by_key(runs.cross_entropy(scores(spark, logged), registered), "run_id")
     assert rows[0].log_loss == approx(0.581722)
     assert (rows[1][1:], rows[2][1:]) == ((4, 50.0, 2), (2, 80.0, 1))
 

@@ -53,7 +53,11 @@ def walk(trees: TreeEnsemble, row: np.ndarray) -> tuple[float, np.ndarray]:
 
 
 @settings(max_examples=40, deadline=None, database=None)
-@given(st.integers(0, 10**6), st.lists(st.sampled_from([1, 2, 7, 64, 65, 200]), min_size=1, max_size=4), st.sampled_from([1, 17]))
+@given(
+    seed=st.integers(0, 10**6),
+    leaves_per_tree=st.lists(st.sampled_from([1, 2, 7, 64, 65, 200]), min_size=1, max_size=4),
+    repeats=st.sampled_from([1, 17]),
+)
 def test_leaf_masks_agree_with_walking_the_trees(seed, leaves_per_tree, repeats):
     random = np.random.default_rng(seed)
     trees = random_ensemble(random, leaves_per_tree * repeats)
@@ -62,7 +66,8 @@ def test_leaf_masks_agree_with_walking_the_trees(seed, leaves_per_tree, repeats)
     np.testing.assert_allclose(trees.margins(rows), margins, atol=1e-10)
     np.testing.assert_allclose(trees.contributions(rows), credits, atol=1e-10)
     swapped = [trees.margins(np.where(np.arange(4) == at, donors, rows)) for at in range(4)]
-    np.testing.assert_allclose(trees.margins_with_swaps(rows, donors), swapped, atol=1e-10)
+    found = trees.margins_with_swaps(rows, np.stack([rows, donors]))
+    np.testing.assert_allclose(found, [[margins] * 4, swapped], atol=1e-10)
 
 
 @pytest.mark.parametrize(

@@ -14,7 +14,9 @@ def labelled(spark, n_normal: int, n_fraud: int):
     return spark.range(n_normal + n_fraud + 10).selectExpr("id AS tx_id", f"bigint({tx_class}) AS tx_class")
 
 
-@pytest.mark.parametrize("sizes, held_out", [((90, 10), (18, 2)), ((1003, 2), (201, 0)), ((0, 3), (0, 1)), ((0, 0), (0, 0))])
+@pytest.mark.parametrize(
+    "sizes, held_out", [((90, 10), (18, 2)), ((1003, 2), (201, 0)), ((0, 3), (0, 1)), ((0, 0), (0, 0))]
+)
 def test_each_class_gives_its_exact_share(spark, sizes, held_out):
     counts = Counter((row.tx_class, row.subset) for row in stratified_split(labelled(spark, *sizes)).collect())
     assert counts.total() == sum(sizes)

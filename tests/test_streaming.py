@@ -21,7 +21,13 @@ from paysieve.streaming import loaders, monitors
 from paysieve.streaming.consumer import Consumer, ConsumerTables
 from paysieve.streaming.publisher import start_publisher
 from paysieve.streaming.replay import deliver, in_waves, replay
-from paysieve.streaming.transport import StreamRun, from_kafka_records, kafka_address, read_messages, read_parquet_stream
+from paysieve.streaming.transport import (
+    StreamRun,
+    from_kafka_records,
+    kafka_address,
+    read_messages,
+    read_parquet_stream,
+)
 from tests.support import assert_matches_sql, assert_same_rows, body, history, messages, random_transactions
 
 
@@ -102,7 +108,8 @@ def test_history_is_carried_over_crashes_and_redeliveries(spark, stage, recorded
 def test_resends_are_dropped_however_they_are_spelled(spark, stage):
     original = body(V1=0.0, V2=float("nan"))
     respelled = json.dumps(dict(reversed(json.loads(body(V1=-0.0, V2="Infinity", Amount="1e1")).items())), indent=2)
-    waves = [[(1, 5, original), (0, 5, original), (0, 6, body(Time="NaN"))], [(2, 7, respelled), (2, 8, body(Time="NaN"))]]
+    undated = body(Time="NaN")
+    waves = [[(1, 5, original), (0, 5, original), (0, 6, undated)], [(2, 7, respelled), (2, 8, undated)]]
     stage.replay_with_crashes(
         [messages(spark, [*wave, (0, 9 + at, body(Amount=at))]) for at, wave in enumerate(waves)],
         lambda: loaders.start_resend_filter(stage.messages(), stage.output, stage.run),
@@ -135,7 +142,8 @@ def test_inserting_the_same_attempts_again_adds_nothing(spark, stage, awkward_ta
     working_copy_of_online_table(spark, awkward_tables, online)
     for _ in range(2):
         insert_attempts(attempts, online, refused)
-    assert_matches_sql(spark.read.schema(ATTEMPT_DDL).parquet(online), ingest_sql.ONLINE_TABLE_AFTER_INSERTS, awkward_tables)
+    stored = spark.read.schema(ATTEMPT_DDL).parquet(online)
+    assert_matches_sql(stored, ingest_sql.ONLINE_TABLE_AFTER_INSERTS, awkward_tables)
     malformed = attempts.where("tx_uid IS NULL OR length(tx_uid) != 36").select("insert_seq").distinct()
     assert_same_rows(spark.read.parquet(refused).select("insert_seq"), malformed)
 

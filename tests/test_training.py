@@ -63,9 +63,8 @@ def locations(folder) -> tuple[str, str]:
 
 
 def test_presets_hold_the_documented_settings():
-    large, subsampled = boosting.LARGE, boosting.SUBSAMPLED
-    assert (large.n_trees, large.learning_rate, 2**large.max_depth, large.row_share) == (500, 0.05, 64, 1.0)
-    assert (subsampled.n_trees, subsampled.learning_rate, subsampled.max_depth, subsampled.row_share) == (120, 0.1, 6, 0.8)
+    trees = [(s.n_trees, s.learning_rate, s.max_depth, s.row_share) for s in (boosting.LARGE, boosting.SUBSAMPLED)]
+    assert trees == [(500, 0.05, 6, 1.0), (120, 0.1, 6, 0.8)]
     presets = (networks.CLASSIFIER, networks.AUTOENCODER)
     assert [(s.optimizer, s.learning_rate, s.epochs, s.batch_rows, s.dropout) for s in presets] == [
         ("adam", 0.001, 10, 256, 0.2),
@@ -97,12 +96,14 @@ def test_exported_trees_score_exactly_as_spark_ml_does(spark, features):
 
 def test_boosting_copes_with_one_class_and_with_no_rows(features):
     rows, _ = matrix(features)
-    assert boosting.fit_boosted(boosting.training_set(features.where("tx_class = 0")), FEW_TREES).margins(rows).max() < 0
+    only_normal = boosting.training_set(features.where("tx_class = 0"))
+    assert boosting.fit_boosted(only_normal, FEW_TREES).margins(rows).max() < 0
     assert not boosting.fit_boosted(boosting.training_set(features.limit(0)), FEW_TREES).margins(rows).any()
 
 
 def test_the_boosting_job_learns_saves_and_reports(spark, feature_table, features, tmp_path):
-    scored = training.train_boosted(spark, feature_table, *locations(tmp_path), FEW_TREES, MARGIN_HALF).toArrow().to_pandas()
+    result = training.train_boosted(spark, feature_table, *locations(tmp_path), FEW_TREES, MARGIN_HALF)
+    scored = result.toArrow().to_pandas()
     holdout = scored[scored.subset == "holdout"]
     assert len(scored) == features.where("tx_class IN (0, 1)").count()
     assert (scored.predicted == (scored.margin > 0.5)).all()
@@ -215,7 +216,8 @@ def test_the_stacked_model_can_use_the_anomaly_score(spark, features, autoencode
     telling = F.expr("float(anomaly_score + 1e6 * tx_class)")
     overwrite(with_anomaly_score(features, autoencoder).withColumn("anomaly_score", telling), table)
     scored = selection.train_with_anomaly_score(spark, table, *locations(tmp_path), FEW_TREES).toArrow().to_pandas()
-    assert scored.anomaly_score.isna().any() and scored[["base_probability", "stacked_probability"]].notna().all(axis=None)
+    assert scored.anomaly_score.isna().any()
+    assert scored[["base_probability", "stacked_probability"]].notna().all(axis=None)
     assert load_ensemble(spark, locations(tmp_path)[0]).inputs == (*INPUTS, "anomaly_score")
     metrics = spark.read.parquet(str(tmp_path / "report" / "metrics"))
     assert dict(metrics.groupBy("run_name").count().collect()) == {"base": 11, "stacked": 11}
