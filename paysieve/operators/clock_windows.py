@@ -42,13 +42,16 @@ def _span_totals(moments: DataFrame, n_blocks: int | None) -> DataFrame:
     however dense the traffic, and nothing is subtracted, so a huge amount affects only the spans holding it.
     """
     spans = ", ".join(map(str, sorted({*COUNT_SPANS, *SUM_SPANS})))
-    entries = moments.selectExpr("time", "amounts", "money", f"explode(array({spans})) AS span").selectExpr(
+    tiled = moments.selectExpr("time", "amounts", "money", f"explode(array({spans})) AS span").selectExpr(
+        "*", "if(abs(time / span) < pow(2, 53), floor(time / span), time / span) AS own_tile"
+    )
+    entries = tiled.selectExpr(
         "time",
         "span",
         """stack(3,
-            'head', floor(time / span),     time,        true,  amounts, money,
-            'tail', floor(time / span),     -time,       false, amounts, money,
-            'tail', floor(time / span - 1), span - time, true,  0L,      0D
+            'head', own_tile,     time,        true,  amounts, money,
+            'tail', own_tile,     -time,       false, amounts, money,
+            'tail', own_tile - 1, span - time, true,  0L,      0D
         ) AS (side, tile, place, is_read, amounts, money)""",
     )
     # A span is open at its start, so a tail is read before the amounts at exactly that time are added.

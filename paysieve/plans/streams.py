@@ -45,6 +45,9 @@ __all__ = [
 _MIN_PARTITION_ROWS = 2_000
 _MAX_PARTITION_ROWS = 10_000_000
 
+# Each start would otherwise get a class loader and Python workers of its own, and compile all its code again.
+_QUICK_RESTARTS = {"spark.sql.artifact.isolation.enabled": "false"}
+
 
 class _Recording:
     """One recorded table, with a new scratch folder in which to run a stream over it."""
@@ -55,7 +58,8 @@ class _Recording:
         self.folder = scratch_folder(spark, "stream")
         self.inbox, self.output = f"{self.folder}/inbox", f"{self.folder}/output"
         partitions = task_count(spark, self.table.count(), _MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS)
-        self.run = StreamRun(f"{self.folder}/checkpoint", partitions=partitions)
+        settings = {"spark.sql.shuffle.partitions": str(partitions), **_QUICK_RESTARTS}
+        self.run = StreamRun(f"{self.folder}/checkpoint", settings=settings)
 
     def in_place(self) -> DataFrame:
         return read_parquet_stream(self._spark, self._path, self._ddl)

@@ -6,7 +6,7 @@ A message stream is either a folder of Parquet files or ``kafka://servers/topic`
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -34,20 +34,17 @@ class StreamRun:
     """How a stream runs.
 
     ``checkpoint`` is the shared folder that records its progress. With ``every``, such as ``"10 seconds"``,
-    it runs until stopped; without, it works off what has arrived and ends. ``partitions`` replaces the session's
-    number of shuffle partitions; for a stream with state, the first start fixes it for good.
+    it runs until stopped; without, it works off what has arrived and ends. ``settings`` are Spark settings for this
+    stream alone. For a stream with state, the first start fixes the number of shuffle partitions for good.
     """
 
     checkpoint: str
     every: str | None = None
-    partitions: int | None = None
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        settings = dict(_STATE_SETTINGS)
-        if self.partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
-        with _session_settings(spark, settings):
+        with _session_settings(spark, {**_STATE_SETTINGS, **self.settings}):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from paysieve.plans.inputs import TABLES, table_path
-from paysieve.schema import FIELDS, WIRE_NAMES
+from paysieve.schema import COMPONENTS, FIELDS, WIRE_NAMES
 from tests.support import EPOCH, INF, NAN, body, body_of, random_transactions, uid
 
 MODEL_TABLES = ("tree_nodes", "network_units", "model_inputs")
@@ -31,14 +31,15 @@ def write_awkward_tables(folder: Path, sample_dir: str) -> str:
     transactions = random_transactions(900, seed=1, dirt=0.004)
     for row in transactions[:40]:
         row.update(tx_time=7.0, amount=39931.32)
-    online = [row | {"tx_uid": uid(number)} for number, row in enumerate(_with_copies(random, 700, seed=2))]
+    frauds = pq.read_table(table_path(sample_dir, "card_transactions"), filters=[("tx_class", "=", 1)]).to_pylist()
+    online = [row | {"tx_uid": uid(number)} for number, row in enumerate(_live_rows(random, 700, frauds))]
     tables = {
         "card_transactions": transactions,
         "export_lines": _export_lines(random),
-        "tx_messages": _messages(random),
+        "tx_messages": _messages(random, _live_rows(random, 700, frauds)),
         "score_requests": [
             {"request_id": number, "received_at": EPOCH, "request_body": text}
-            for number, text in enumerate(_bodies(random, 120, seed=3))
+            for number, text in enumerate(_bodies(random, _live_rows(random, 120, frauds)))
         ],
         "online_tx": online,
         "online_inserts": _attempts(random),
@@ -54,15 +55,16 @@ def csv_line(row: dict) -> str:
     return ",".join("NA" if row[name] is None else str(row[name]) for name in (*FIELDS, "tx_class"))
 
 
-def _with_copies(random: Random, n_rows: int, seed: int) -> list[dict]:
-    """Transactions of which a third are copies of one, and some are extreme enough to be flagged."""
-    rows = random_transactions(n_rows, seed, dirt=0.004)
+def _live_rows(random: Random, n_rows: int, frauds: list[dict]) -> list[dict]:
+    """Transactions of which a third are copies of one, and some exaggerate a known fraud so as to be flagged."""
+    rows = random_transactions(n_rows, random.randrange(1000), dirt=0.004)
     for row in rows[::9]:
-        row.update({name: random.gauss(0, 6) for name in FIELDS[1:-1]})
+        fraud = random.choice(frauds)
+        row.update({name: fraud[name] and 2 * fraud[name] for name in COMPONENTS})
     return [rows[1] if random.random() < 1 / 3 else row for row in rows]
 
 
-def _bodies(random: Random, n_rows: int, seed: int) -> list[str | None]:
+def _bodies(random: Random, rows: list[dict]) -> list[str | None]:
     faults = [
         None,
         "",
@@ -77,11 +79,10 @@ def _bodies(random: Random, n_rows: int, seed: int) -> list[str | None]:
         body().replace('"V7"', '"v7"'),
         body()[:-1] + ', "Amount": 3}',
     ]
-    rows = _with_copies(random, n_rows, seed)
     return [random.choice(faults) if random.random() < 0.2 else body_of(row) for row in rows]
 
 
-def _messages(random: Random) -> list[dict]:
+def _messages(random: Random, sent: list[dict]) -> list[dict]:
     rows = [
         {
             "msg_partition": random.choice([0, 0, 0, 0, 0, 0, 1, 7]),
@@ -89,7 +90,7 @@ def _messages(random: Random) -> list[dict]:
             "received_at": EPOCH + timedelta(minutes=3 * (number - number % 4)),
             "payload": text,
         }
-        for number, text in enumerate(_bodies(random, 700, seed=4))
+        for number, text in enumerate(_bodies(random, sent))
     ]
     rows += random.choices(rows, k=50) + [rows[5]] * 350
     random.shuffle(rows)

@@ -117,12 +117,14 @@ def test_serving_features_are_those_of_a_table_of_one(spark):
 
 
 def test_clock_spans_are_open_at_the_start_and_unharmed_by_huge_amounts(spark):
-    table = payments(spark, (-300, 1e20), (0, 0.1), (0, None), (0.5, 0.2), (30, 0.4), (60.25, -1), (NAN, 5))
+    ordinary = (-300, 1e20), (0, 0.1), (0, None), (0.5, 0.2), (30, 0.4), (60.25, -1)
+    table = payments(spark, *ordinary, (NAN, 5), (1e200, 6), (1e300, 7), (-0.0, None))
     rows = {row.tx_id: row[1:] for row in clock_window_features(table, n_blocks=5).collect()}
-    assert rows[1] == rows[2] == (1, 1, 1, 0.1, 0.1)
+    assert rows[1] == rows[2] == rows[9] == (1, 1, 1, 0.1, 0.1)
     assert rows[4] == approx((2, 3, 3, 0.7, 0.7))
     assert rows[5] == approx((1, 3, 4, -0.4, -0.3))
     assert rows[6] == (None,) * 5
+    assert rows[8] == (1, 1, 1, 7, 7)
 
 
 def test_scaling_uses_the_population_deviation(spark):

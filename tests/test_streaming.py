@@ -37,7 +37,7 @@ class Stage:
     def __init__(self, spark, folder):
         self.spark, self.folder = spark, folder
         self.inbox, self.output = str(folder / "inbox"), str(folder / "output")
-        self.run = StreamRun(str(folder / "checkpoint"), partitions=2)
+        self.run = StreamRun(str(folder / "checkpoint"), settings={"spark.sql.shuffle.partitions": "2"})
 
     def messages(self):
         return read_messages(self.spark, self.inbox)
