@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paysieve.evaluation.metrics import CELLS, RATES, classification_metrics
 from paysieve.functions.scores import DecisionRule, sigmoid
-from paysieve.functions.values import all_present, as_array, is_labelled, is_present, sum_or_zero
+from paysieve.functions.values import as_array, is_labelled, is_present, sum_or_zero
 from paysieve.models.scoring import Model, RiskScorer, margin
 from paysieve.operators.features import with_serving_features
 from paysieve.runtime import small_frame
@@ -22,9 +22,8 @@ def compare_classifiers(features: DataFrame, candidates: Sequence[tuple[Model, D
     Ranking uses log-odds, because probabilities near 1 round to false ties.
     """
     spark = features.sparkSession
-    scored = features.where(is_labelled() & all_present(INPUTS)).select(
-        "tx_class", F.array(*(margin(spark, model) for model, _ in candidates)).alias("margins")
-    )
+    complete = features.where(is_labelled()).dropna(subset=INPUTS)
+    scored = complete.select("tx_class", F.array(*(margin(spark, model) for model, _ in candidates)).alias("margins"))
     long = scored.select("tx_class", F.posexplode("margins").alias("model_no", "margin"))
     flagged = F.array(*(rule.flags() for _, rule in candidates))[F.col("model_no")]
     measured = classification_metrics(

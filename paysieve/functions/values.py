@@ -85,8 +85,3 @@ def day_number(seconds: str) -> Column:
 def missing_last(name: str) -> Column:
     """A never-null sort key under which missing values tie with each other and follow all present ones."""
     return F.expr(f"coalesce({_present(name)}, double('inf'))")
-
-
-def all_present(names: Iterable[str]) -> Column:
-    """True if none of the named columns is missing; false or null otherwise."""
-    return F.forall(as_array(names), lambda value: F.abs(value) < float("inf"))

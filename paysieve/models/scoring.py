@@ -96,5 +96,5 @@ class RiskScorer:
 
     def score_alone(self, transactions: DataFrame) -> DataFrame:
         """Score raw transactions as serving does: each by itself, without history."""
-        scored = self.score_features(with_serving_features(transactions))
+        scored = self.score_features(with_serving_features(transactions, clean_components=False))
         return scored.selectExpr(*transactions.columns, "fraud_risk_score", "fraud_label")

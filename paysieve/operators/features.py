@@ -38,9 +38,12 @@ def _with_own_features(transactions: DataFrame) -> DataFrame:
     )
 
 
-def with_serving_features(transactions: DataFrame) -> DataFrame:
-    """Add the features of each transaction taken alone. Works on streams and needs no shuffle."""
-    own = _with_own_features(missing_as_null(transactions))
+def with_serving_features(transactions: DataFrame, clean_components: bool = True) -> DataFrame:
+    """Add the features of each transaction taken alone. Works on streams and needs no shuffle.
+
+    Models recognize missing values themselves, so components that only a model will read need no cleaning.
+    """
+    own = _with_own_features(missing_as_null(transactions, FIELDS if clean_components else ("tx_time", "amount")))
     no_deviation = F.expr("amount - amount")
     unfilled = dict.fromkeys(["delta_t", *COUNT_WINDOWS, *SUM_WINDOWS, "amt_std_5", "v_std_5"], F.lit(0.0))
     return own.withColumns(
@@ -62,22 +65,32 @@ def with_history_features(
     """
 
     def add_windows(frame: DataFrame, ordering: str) -> DataFrame:
-        windowed = _with_long_windows(_with_short_windows(missing_as_null(frame), ordering), ordering)
+        windowed = _with_long_windows(_with_short_windows(_packed(frame), ordering), ordering)
         if not watch:
             return windowed
         so_far = f"count_if({watch}) OVER ({ordering} ROWS BETWEEN UNBOUNDED PRECEDING AND {{}} PRECEDING)"
         return windowed.selectExpr("*", f"{so_far.format(1)} > {so_far.format(LOOKBACK + 1)} AS follows_watched")
 
     windowed = over_trailing_rows(transactions, partition_by, order_by, LOOKBACK, add_windows, n_blocks)
-    derived = _with_own_features(windowed).selectExpr(
+    unpacked = windowed.selectExpr("*", *(f"nanvl(_now.{name}, NULL) AS {name}" for name in FIELDS))
+    derived = _with_own_features(unpacked).selectExpr(
         "*", "amount - amt_dev AS amt_mean_5", f"amt_dev / (amt_std_5 + {ZSCORE_EPSILON}D) AS amt_zscore"
     )
     flags = ["warmed_up", "follows_watched"] if watch else ["warmed_up"]
     return derived.selectExpr(*transactions.columns, *DERIVED, *flags)
 
 
+def _packed(frame: DataFrame) -> DataFrame:
+    """Replace the fields by one struct, ``_now``, in which missing values are NaN (as is infinity times 0).
+
+    NaN spreads through arithmetic by itself, so the generated code needs no null checks and is much shorter.
+    """
+    members = ", ".join(f"coalesce({name} + {name} * 0D, double('nan')) AS {name}" for name in FIELDS)
+    return frame.selectExpr(f"* EXCEPT ({', '.join(FIELDS)})", f"struct({members}) AS _now")
+
+
 def _with_short_windows(frame: DataFrame, ordering: str) -> DataFrame:
-    """The five-row statistics, which are null wherever one of their values is missing or does not exist yet.
+    """The five-row statistics, which fall back to 0 wherever one of their values is missing or does not exist.
 
     They are computed from the differences between a row and its lagged predecessors. That is several times
     faster than 29 sliding aggregates, and exactly 0 within a run of equal amounts, where the z-score would
@@ -86,30 +99,31 @@ def _with_short_windows(frame: DataFrame, ordering: str) -> DataFrame:
     lags = range(1, SHORT_WINDOW)
 
     def difference_sum(name: str) -> str:
-        return " + ".join(f"({name} - _back{lag}.{name})" for lag in lags)
+        return " + ".join(f"(_now.{name} - _back{lag}.{name})" for lag in lags)
 
     def spread(name: str) -> str:
-        squares = " + ".join(f"pow({name} - _back{lag}.{name}, 2D)" for lag in lags)
-        return f"sqrt(({squares} - pow({difference_sum(name)}, 2D) * {1 / SHORT_WINDOW}D) * {1 / len(lags)}D)"
+        squares = " + ".join(f"pow(_back{lag}.{name} - _now.{name}, 2D)" for lag in lags)
+        return f"pow(({squares} - pow({difference_sum(name)}, 2D) * {1 / SHORT_WINDOW}D) * {1 / len(lags)}D, 0.5D)"
 
+    nothing = "struct({})".format(", ".join(f"double('nan') AS {name}" for name in FIELDS))
     stride = f"OVER ({ordering} ROWS {_STRIDE - 1} PRECEDING)"
-    lagged = frame.selectExpr("*", f"struct({', '.join(FIELDS)}) AS _fields").selectExpr(
+    lagged = frame.selectExpr(
         "*",
-        *(f"lag(_fields, {lag}) OVER ({ordering}) AS _back{lag}" for lag in lags),
+        *(f"lag(_now, {lag}, {nothing}) OVER ({ordering}) AS _back{lag}" for lag in lags),
         f"row_number() OVER ({ordering}) AS _seen",
-        f"count(amount) {stride} AS _stride_count",
-        f"sum(amount) {stride} AS _stride_sum",
+        f"count(nanvl(_now.amount, NULL)) {stride} AS _stride_count",
+        f"sum(_now.amount) {stride} AS _stride_sum",
     )
     spreads = lagged.selectExpr(
-        f"* EXCEPT (_fields, {', '.join(f'_back{lag}' for lag in lags)})",
-        "coalesce(tx_time - _back1.tx_time, 0D) AS delta_t",
-        f"coalesce(({difference_sum('amount')}) / {SHORT_WINDOW}, amount - amount) AS amt_dev",
-        f"coalesce({spread('amount')}, 0D) AS amt_std_5",
+        f"* EXCEPT ({', '.join(f'_back{lag}' for lag in lags)})",
+        "nanvl(_now.tx_time - _back1.tx_time, 0D) AS delta_t",
+        f"if(isnan(_now.amount), NULL, nanvl(({difference_sum('amount')}) / {SHORT_WINDOW}, 0D)) AS amt_dev",
+        f"nanvl({spread('amount')}, 0D) AS amt_std_5",
         *(f"{spread(name)} AS _spread_{name}" for name in COMPONENTS),
     )
     names = [f"_spread_{name}" for name in COMPONENTS]
-    total = " + ".join(f"coalesce({name}, 0D)" for name in names)
-    count = " + ".join(f"double({name} IS NOT NULL)" for name in names)
+    total = " + ".join(f"nanvl({name}, 0D)" for name in names)
+    count = " + ".join(f"if(isnan({name}), 0D, 1D)" for name in names)
     return spreads.selectExpr(f"* EXCEPT ({', '.join(names)})", f"({total}) / greatest({count}, 1D) AS v_std_5")
 
 

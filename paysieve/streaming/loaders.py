@@ -1,7 +1,5 @@
 """Streams that fill transaction tables: insert attempts, first sendings and arriving CSV files."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,9 +8,9 @@ from paysieve.functions.identity import content_key
 from paysieve.functions.values import day_number
 from paysieve.jobs.online import insert_attempts
 from paysieve.operators.dedup import absent_from, first_per_key
-from paysieve.runtime import cached, run_together
+from paysieve.runtime import cached
 from paysieve.schema import FIELDS_DDL, POSITION, POSITION_DDL
-from paysieve.sources.csv_exports import EXPORT_SCHEMA, bad_lines, number_lines, type_lines, with_origin
+from paysieve.sources.csv_exports import EXPORT_SCHEMA, bad_lines, number_lines, only_bad_text, type_lines, with_origin
 from paysieve.sources.json_bodies import accepted_messages
 from paysieve.sources.tables import read_or_empty, read_partitions, write_batch
 from paysieve.streaming.transport import StreamRun, batch_bytes
@@ -59,14 +57,11 @@ def start_csv_loader(spark: SparkSession, inbox: str, folder: str, run: StreamRu
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        with cached(type_lines(number_lines(batch))) as typed:
-            outputs = {
-                "transactions": typed.where("status = 'ok'").selectExpr("file_name", "line_no", *EXPORT_SCHEMA),
-                "quarantine": bad_lines(typed),
-                "files": typed.select("file_name").distinct(),
-            }
-            writes = [partial(write_batch, rows, f"{folder}/{name}", batch_id) for name, rows in outputs.items()]
-            run_together(batch.sparkSession, writes)
+        with cached(only_bad_text(type_lines(number_lines(batch)))) as typed:
+            loaded = typed.where("status = 'ok'").selectExpr("file_name", "line_no", *EXPORT_SCHEMA)
+            write_batch(loaded, f"{folder}/transactions", batch_id)
+            write_batch(bad_lines(typed), f"{folder}/quarantine", batch_id)
+            write_batch(typed.select("file_name").distinct(), f"{folder}/files", batch_id)
 
     # By default Spark ignores files that are a week older than the newest one; old exports must load too.
     options = {"maxBytesPerTrigger": batch_bytes(spark), "maxFileAge": "36500d", "recursiveFileLookup": True}

@@ -17,11 +17,13 @@ HEADER = ",".join([*WIRE_NAMES, "Class"])
 
 
 def write_empty_tables(folder: Path, sample_dir: str) -> str:
-    """The sample's models, cut to their first trees, and every other table without rows."""
+    """The sample's models, cut to their first trees with more weight each, and every other table without rows."""
     for name in TABLES:
         table = pq.read_table(table_path(sample_dir, name))
         if name == "tree_nodes":
             table = table.filter(pc.field("tree_no") <= 100)
+            at = table.schema.get_field_index("node_value")
+            table = table.set_column(at, "node_value", pc.multiply(table["node_value"], 5))
         pq.write_table(table if name in MODEL_TABLES else table.slice(0, 0), table_path(str(folder), name))
     return str(folder)
 
