@@ -19,7 +19,7 @@ NOTICEABLE_DIFFERENCE = 1e-6
 def compare_classifiers(features: DataFrame, candidates: Sequence[tuple[Model, DecisionRule]]) -> DataFrame:
     """The eleven metrics of each model under its own rule, on the labelled rows that all of them can score.
 
-    Ranking uses log-odds, because probabilities near 1 round to false ties.
+    Ranking uses log-odds, because probabilities near 1 collapse into false ties.
     """
     spark = features.sparkSession
     complete = features.where(is_labelled()).dropna(subset=INPUTS)

@@ -1,4 +1,4 @@
-"""Jobs that fit several boosted models in order to choose between them or to judge the method.
+"""Jobs that fit several boosted models in order to choose between them or to assess the method.
 
 The fits of one job share a single prepared training set and run side by side, since one fit alone spends much
 of its time waiting between short Spark jobs.

@@ -43,7 +43,7 @@ __all__ = [
 ]
 
 _MIN_PARTITION_ROWS = 2_000
-_MAX_PARTITION_ROWS = 10_000_000
+_MAX_PARTITION_ROWS = 2_000_000
 
 # Each start would otherwise get a class loader and Python workers of its own, and compile all its code again.
 _QUICK_RESTARTS = {"spark.sql.artifact.isolation.enabled": "false"}

@@ -16,7 +16,6 @@ from paysieve.sources.numbers import DECIMAL_NUMBER
 # The declared layout: the columns of a line, in order, with their types.
 EXPORT_SCHEMA = {**dict.fromkeys(FIELDS, "DOUBLE"), "tx_class": "BIGINT"}
 MISSING_MARKERS = ("NaN", "NA", "")
-LINE_COLUMNS = ("line_id", "file_name", "line_no")
 
 # A valid field holds neither a comma nor a quote, so one pattern decides whether a whole line is well formed.
 _VALUE = f" *+(?>{DECIMAL_NUMBER}|{'|'.join(MISSING_MARKERS)}) *+"
@@ -83,7 +82,7 @@ def type_lines(lines: DataFrame) -> DataFrame:
 
 
 def only_bad_text(typed: DataFrame) -> DataFrame:
-    """Drop the text of all but the bad lines, which halves the size of typed lines that are to be kept."""
+    """Drop the text of all but the bad lines, which about halves the size of typed lines that are to be kept."""
     return typed.withColumn("line_text", F.expr("if(status = 'bad', line_text, NULL)"))
 
 
