@@ -11,7 +11,7 @@ from paysieve.functions.values import as_array, is_labelled, is_present, sum_or_
 from paysieve.models.scoring import Model, RiskScorer, margin
 from paysieve.operators.features import with_serving_features
 from paysieve.runtime import small_frame
-from paysieve.schema import DERIVED, INPUTS
+from paysieve.schema import DERIVED
 
 NOTICEABLE_DIFFERENCE = 1e-6
 
@@ -22,9 +22,10 @@ def compare_classifiers(features: DataFrame, candidates: Sequence[tuple[Model, D
     Ranking uses log-odds, because probabilities near 1 collapse into false ties.
     """
     spark = features.sparkSession
-    complete = features.where(is_labelled()).dropna(subset=INPUTS)
-    scored = complete.select("tx_class", F.array(*(margin(spark, model) for model, _ in candidates)).alias("margins"))
-    long = scored.select("tx_class", F.posexplode("margins").alias("model_no", "margin"))
+    margins = F.array(*(margin(spark, model) for model, _ in candidates))
+    scored = features.where(is_labelled()).select("tx_class", margins.alias("margins"))
+    complete = scored.where(F.forall("margins", lambda value: value.isNotNull()))
+    long = complete.select("tx_class", F.posexplode("margins").alias("model_no", "margin"))
     flagged = F.array(*(rule.flags() for _, rule in candidates))[F.col("model_no")]
     measured = classification_metrics(
         long.withColumn("probability", sigmoid(F.col("margin"))), ["model_no"], "margin", flagged
@@ -45,7 +46,7 @@ def feature_skew(features: DataFrame) -> DataFrame:
     """How far each derived feature of ``features``, which still hold time and amount, is from its serving value."""
     both = with_serving_features(features.withColumn("_training", as_array(DERIVED)))
     pairs = both.select(as_array(DERIVED).alias("_serving"), "_training").selectExpr(
-        "_serving", "posexplode(_training) AS (position, training)"
+        "_serving", "posexplode_outer(_training) AS (position, training)"
     )
     gap = F.abs(F.col("training") - F.col("serving"))
     measured = (

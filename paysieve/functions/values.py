@@ -57,6 +57,16 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def complete_rows(frame: DataFrame, names: Iterable[str]) -> DataFrame:
+    """The rows in which none of the named columns is missing.
+
+    The filter is on one computed column. Given a single condition over many columns, as ``dropna`` builds, the
+    optimizer derives a constraint for every subset of their aliases and runs out of memory.
+    """
+    probe = F.expr(" + ".join(f"`{name}` * 0D" for name in names))
+    return frame.withColumn("_probe", computed_once(probe)).where("_probe = 0").drop("_probe")
+
+
 def is_labelled() -> Column:
     """True for transactions known to be normal (0) or fraud (1)."""
     return F.expr("tx_class IN (0, 1)")

@@ -6,8 +6,10 @@ from types import SimpleNamespace
 import pytest
 
 from paysieve import runtime
+from paysieve.functions.values import complete_rows
 from paysieve.operators.dedup import absent_from
 from paysieve.plans import features, ingest, runs, scoring
+from paysieve.schema import INPUTS
 
 # The JVM never compiles a method with more bytecode than this.
 HUGE_METHOD_BYTES = 8000
@@ -42,6 +44,14 @@ def test_filtering_on_status_does_not_parse_a_message_again(spark, small_tables,
     assert plain.count("from_json") == filtered.count("from_json") == 2
 
 
+def test_filtering_derived_features_for_completeness_keeps_the_plan_small(spark, awkward_tables, capsys):
+    derived = features.build_features(spark, awkward_tables)
+    complete = complete_rows(derived, INPUTS)
+    conditions = re.findall("Condition : (.*)", explained(complete, capsys, "formatted"))
+    assert conditions and not any("v1" in condition for condition in conditions)
+    assert complete.count() == derived.toArrow().select(list(INPUTS)).drop_null().num_rows < derived.count()
+
+
 def test_scans_read_only_what_is_needed(spark, medium_tables, capsys):
     plan = explained(features.time_order(spark, medium_tables), capsys, "formatted")
     assert set(re.findall("ReadSchema: (.*)", plan)) == {"struct<tx_id:bigint,tx_time:double>"}
