@@ -32,7 +32,7 @@ def with_tree_scores(features: str, key: str, models: str = "model_name = 'serve
     {tree_paths(features, key, models)}
     SELECT * EXCLUDE (item), 1 / (1 + exp(-margin)) AS probability, (probability > 0.7)::INT AS fraud_label
     FROM numbered JOIN (
-        SELECT item, model_name, sum(node_value::DECIMAL(38, 20))::DOUBLE AS margin
+        SELECT item, model_name, fsum(node_value) AS margin
         FROM path JOIN nodes USING (node_id) WHERE is_leaf GROUP BY ALL
     ) USING (item)
     """
