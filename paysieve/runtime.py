@@ -67,6 +67,20 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a ``with`` block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def task_count(spark: SparkSession, n_rows: int, min_rows: int, max_rows: int) -> int:
     """Tasks for ``n_rows``: one per core if each gets about ``min_rows``, more to stay under ``max_rows``."""
     to_fill_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / min_rows))

@@ -5,37 +5,38 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, location: str):
+def locate(spark: SparkSession, location: str):
+    """Hadoop's file system and path for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def exists(spark: SparkSession, location: str) -> bool:
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     return system.exists(path)
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     return system.exists(path) and system.getFileStatus(path).isFile()
 
 
 def size_in_bytes(spark: SparkSession, location: str) -> int:
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     return sum(system.getContentSummary(match.getPath()).getLength() for match in system.globStatus(path))
 
 
 def visible_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted entries of a folder, without markers and unfinished files; none if it does not exist."""
-    system, path = _locate(spark, folder)
+    system, path = locate(spark, folder)
     names = [entry.getPath().getName() for entry in system.listStatus(path)] if system.exists(path) else []
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
 def write_new(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
     """Write a small file that appears whole or not at all, and never over an existing one."""
-    system, target = _locate(spark, f"{folder}/{name}")
-    _, unfinished = _locate(spark, f"{folder}/_{name}.{uuid.uuid4().hex}")
+    system, target = locate(spark, f"{folder}/{name}")
+    _, unfinished = locate(spark, f"{folder}/_{name}.{uuid.uuid4().hex}")
     stream = system.create(unfinished)
     try:
         stream.write(content)
@@ -46,7 +47,7 @@ def write_new(spark: SparkSession, folder: str, name: str, content: bytes) -> No
 
 
 def read_bytes(spark: SparkSession, location: str) -> bytes:
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     stream = system.open(path)
     try:
         return bytes(stream.readAllBytes())
