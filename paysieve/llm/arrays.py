@@ -1,5 +1,6 @@
 """The NumPy and Arrow idioms that the text operators share."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -85,13 +86,16 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts: text ``i`` is ``vocabulary[ids[offsets[i]:offsets[i + 1]]]``."""
+    """The words of some texts: text ``i`` is ``vocabulary[ids[offsets[i]:offsets[i + 1]]]``.
+
+    ``byte_starts`` and ``text_starts`` say where each word and each text begins in the texts laid end to end.
+    """
 
     ids: np.ndarray
     vocabulary: pa.Array
     offsets: np.ndarray
     byte_starts: np.ndarray
-    byte_ends: np.ndarray
+    text_starts: np.ndarray
 
     @property
     def counts(self) -> np.ndarray:
@@ -113,4 +117,30 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE, lower: bool
     joined[text_offsets] = False
     starts, ends = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
     encoded = pc.dictionary_encode(binary_array(data[inside], offsets_of(ends - starts)))
-    return Words(encoded.indices.to_numpy(), encoded.dictionary, np.searchsorted(starts, text_offsets), starts, ends)
+    offsets = np.searchsorted(starts, text_offsets)
+    return Words(encoded.indices.to_numpy(), encoded.dictionary, offsets, starts, text_offsets)
+
+
+def number_rows(matrix: np.ndarray) -> np.ndarray:
+    """Number the distinct rows of a matrix from 0, comparing whole rows."""
+    offsets = np.arange(len(matrix) + 1) * (matrix.shape[1] * matrix.itemsize)
+    return pc.dictionary_encode(binary_array(matrix, offsets)).indices.to_numpy()
+
+
+def bounded_runs(offsets: np.ndarray, limit: int) -> Iterator[slice]:
+    """Cut items into consecutive runs of at most ``limit`` elements; a larger item is a run of its own."""
+    first = 0
+    while first < len(offsets) - 1:
+        end = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, side="right")) - 1)
+        yield slice(first, end)
+        first = end
+
+
+def merge_spans(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Unite the spans of each owner that overlap or touch; the result is sorted by owner and start."""
+    order = np.lexsort((starts, owners))
+    owners, starts, ends = owners[order], starts[order], ends[order]
+    apart = np.cumsum(run_heads(owners)) << 32
+    reach = np.maximum.accumulate(ends + apart)
+    bounds = run_offsets(starts + apart > np.append(0, reach)[:-1])
+    return owners[bounds[:-1]], starts[bounds[:-1]], (reach - apart)[bounds[1:] - 1]
