@@ -91,10 +91,10 @@ class Guesser:
                 yield length, math.log2(self.ranks[word]) + disguises
 
     def _repeats(self, value: str, start: int) -> Iterator[tuple[int, float]]:
-        """A repeat costs its unit and its count. Only where a run begins is it followed beyond the pattern limit."""
+        """A repeat costs its shortest unit and its count. It may exceed the pattern limit only from where it begins."""
         for length in range(1, MAX_PATTERN_CHARS // 2 + 1):
             unit = value[start : start + length]
-            if value.startswith(unit, start + length):
+            if value.startswith(unit, start + length) and unit not in (2 * unit)[1:-1]:
                 limit = start + MAX_PATTERN_CHARS if value.endswith(unit, 0, start) else len(value)
                 cost, count = self.bits(unit) - PIECE_BITS, 1
                 while value.startswith(unit, start + count * length, limit):
