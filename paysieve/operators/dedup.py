@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paysieve.functions.identity import content_key
 from paysieve.operators.skew import salt, spread_over_salts
 from paysieve.runtime import MAX_BROADCAST_ROWS
-from paysieve.sources.tables import read_or_empty
+from paysieve.sources.appended import read_appended
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
@@ -29,13 +29,13 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str], max_rows
     return rows.join(known, list(key), "left_anti").selectExpr(*rows.columns)
 
 
-def append_absent(rows: DataFrame, location: str, key: Sequence[str], max_rows: int) -> None:
+def append_absent(rows: DataFrame, location: str, key: Sequence[str], max_rows: int, within: str = "true") -> None:
     """Append to a Parquet table those rows, unique by ``key``, that it does not hold yet.
 
     A stored row never changes, and repeating the call after any failure adds only what is still missing. The
-    table must have one writer at a time.
+    table must have one writer at a time. ``within`` is a condition that all the new keys meet, to narrow its scan.
     """
-    stored = read_or_empty(rows.sparkSession, location, rows.select(*key).schema)
+    stored = read_appended(rows.sparkSession, location, rows.select(*key).schema).where(within)
     absent_from(rows, stored, key, max_rows).write.mode("append").parquet(location)
 
 

@@ -1,9 +1,15 @@
 """The few file operations that DataFrames lack, through Hadoop so that they work on any shared storage."""
 
+import json
+import re
 import uuid
+from itertools import count
 
 from pyspark.sql import SparkSession
 
+# What Spark and Hadoop leave beside the data that they write.
+_BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\..*\.crc")
+
 
 def locate(spark: SparkSession, location: str):
     """Hadoop's file system and path for a location."""
@@ -33,17 +39,50 @@ def visible_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted entries of a folder that match a glob pattern; none if it does not exist."""
+    system, path = locate(spark, folder)
+    wanted = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+    entries = system.listStatus(path, wanted) if system.exists(path) else []
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes of each visible file directly in a folder."""
+    system, path = locate(spark, folder)
+    entries = system.listStatus(path) if system.exists(path) else []
+    sizes = {entry.getPath().getName(): entry.getLen() for entry in entries if entry.isFile()}
+    return {name: size for name, size in sizes.items() if not name.startswith(("_", "."))}
+
+
+def hidden_entries(spark: SparkSession, location: str) -> list[str]:
+    """The files and folders at or under ``location`` that Spark's readers skip for a leading ``_`` or ``.``."""
+    system, path = locate(spark, location)
+    found = [path] if is_file(spark, location) and path.getName().startswith(("_", ".")) else []
+    for depth in count():
+        level = location + "/*" * depth
+        if not system.globStatus(locate(spark, level)[1]):
+            return sorted(entry.toString() for entry in found if not _BOOKKEEPING.fullmatch(entry.getName()))
+        found += [entry.getPath() for entry in system.globStatus(locate(spark, f"{level}/[_.]*")[1])]
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a finished file or folder its final name, which must be free."""
+    system, path = locate(spark, target)
+    if system.exists(path) or not system.rename(locate(spark, source)[1], path):
+        raise FileExistsError(target)
+
+
 def write_new(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
     """Write a small file that appears whole or not at all, and never over an existing one."""
-    system, target = locate(spark, f"{folder}/{name}")
-    _, unfinished = locate(spark, f"{folder}/_{name}.{uuid.uuid4().hex}")
-    stream = system.create(unfinished)
+    unfinished = f"{folder}/_{name}.{uuid.uuid4().hex}"
+    system, path = locate(spark, unfinished)
+    stream = system.create(path)
     try:
         stream.write(content)
     finally:
         stream.close()
-    if system.exists(target) or not system.rename(unfinished, target):
-        raise FileExistsError(f"{folder}/{name}")
+    rename(spark, unfinished, f"{folder}/{name}")
 
 
 def read_bytes(spark: SparkSession, location: str) -> bytes:
@@ -53,3 +92,11 @@ def read_bytes(spark: SparkSession, location: str) -> bytes:
         return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def write_json(spark: SparkSession, folder: str, name: str, value: object) -> None:
+    write_new(spark, folder, name, json.dumps(value).encode())
+
+
+def read_json(spark: SparkSession, location: str) -> dict | list:
+    return json.loads(read_bytes(spark, location))

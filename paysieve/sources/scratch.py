@@ -1,20 +1,20 @@
 """Intermediate tables in the shared folder, which outlive any executor and cut the lineage of long plans."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysieve.runtime import scratch_folder, setting
+from paysieve.runtime import scratch_folder, session_settings
 from paysieve.sources.files import locate
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def _write_and_read(frame: DataFrame, location: str) -> DataFrame:
     """Later steps read the table, so Spark may free the shuffle files behind it as soon as it is written."""
-    with setting(frame.sparkSession, _RELEASE_SHUFFLES, "true"):
+    with session_settings(frame.sparkSession, _RELEASE_SHUFFLES):
         frame.write.parquet(location)
     return frame.sparkSession.read.schema(frame.schema).parquet(location)
 
@@ -34,6 +34,13 @@ class Workspace:
         """Compute ``frame`` once; the result can be read until the block ends."""
         return _write_and_read(frame, next(self._locations))
 
+    def store_parts(self, frame: DataFrame, column: str, values: Iterable[int]) -> Iterator[DataFrame]:
+        """Compute ``frame`` once, and give the rows with each of the ``values`` of ``column`` as a table of their own."""
+        location = next(self._locations)
+        frame.write.parquet(location, partitionBy=column)
+        reader = frame.sparkSession.read.schema(frame.drop(column).schema)
+        return (reader.parquet(f"{location}/{column}={value}") for value in values)
+
 
 @contextmanager
 def workspace(spark: SparkSession, label: str) -> Iterator[Workspace]:

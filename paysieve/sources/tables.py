@@ -1,6 +1,6 @@
 """Parquet tables."""
 
-from collections.abc import Iterable
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -31,19 +31,22 @@ def read_or_empty(spark: SparkSession, location: str, schema: StructType | str)
     return small_frame(spark, [], schema if isinstance(schema, str) else schema.toNullable().toDDL())
 
 
-def read_partitions(spark: SparkSession, location: str, ddl: str, column: str, values: Iterable[int]) -> DataFrame:
-    """Some partitions of a table. Unlike a filter, this does not list the files of all the others."""
-    present = set(files.visible_names(spark, location))
-    folders = [f"{location}/{column}={value}" for value in values if f"{column}={value}" in present]
-    return spark.read.schema(ddl).parquet(*folders) if folders else small_frame(spark, [], ddl)
-
-
 def overwrite(frame: DataFrame, location: str) -> DataFrame:
     """Replace a table and return it as stored, which also cuts the lineage of ``frame``."""
     frame.write.mode("overwrite").parquet(location)
     return frame.sparkSession.read.schema(frame.schema).parquet(location)
 
 
+def append(frame: DataFrame, location: str) -> None:
+    """Add rows to a flat table beside other writers, whose plain appends would share one temporary folder."""
+    spark, unfinished = frame.sparkSession, f"{location}/_{uuid.uuid4().hex}"
+    frame.write.parquet(unfinished)
+    for name in files.visible_names(spark, unfinished):
+        files.rename(spark, f"{unfinished}/{name}", f"{location}/{name}")
+    system, own_folder = files.locate(spark, unfinished)
+    system.delete(own_folder, True)
+
+
 def replace_partitions(frame: DataFrame, location: str, column: str) -> DataFrame:
     """Replace the rows of each value of ``column`` in ``frame``, keep all others and return the whole table."""
     frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(location)

@@ -1,5 +1,7 @@
 """The derived features, against hand-worked values and brute force."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -154,22 +156,33 @@ def test_percentiles_are_within_their_rank_error(spark):
         assert (values <= estimate).sum() >= (percentile / 100 - 0.001) * n_present
 
 
-def test_merges_equal_a_rebuild_and_write_only_what_changed(spark, tmp_path):
+def test_merges_equal_a_rebuild_and_touch_only_nearby_hours(spark, tmp_path, monkeypatch):
     ddl, location = f"tx_uid STRING, {FIELDS_DDL}", str(tmp_path / "features")
     rows = random_transactions(2000, dirt=0.001)
     rows = [row | {"tx_uid": uid(at), "tx_time": 40.0 * at} for at, row in enumerate(rows)]
     late = [rows[400], rows[1500]]
     merge_online_features(frame(spark, [row for row in rows if row not in late], ddl), location)
 
-    # What an interrupted merge leaves behind: a version folder with data but without its completion marker.
-    (tmp_path / "features" / "v1").mkdir()
-    (tmp_path / "features" / "v1" / "part-0.parquet").write_bytes(b"cut short")
+    # What an interrupted merge leaves behind: a version folder with data but without an index.
+    (tmp_path / "features" / "v1" / "period=4").mkdir(parents=True)
+    (tmp_path / "features" / "v1" / "period=4" / "part-0.parquet").write_bytes(b"cut short")
+
+    def hours_of(paths) -> set[int]:
+        return {int(re.search(r"period=(\d+)", str(path))[1]) for path in paths if "period=" in str(path)}
+
+    def recomputing(nearby, *arguments, **options):
+        hours_read.update(hours_of(nearby.inputFiles()))
+        return with_time_features(nearby, *arguments, **options)
 
+    hours_read = set()
+    monkeypatch.setattr("paysieve.jobs.features.with_time_features", recomputing)
     merged = merge_online_features(frame(spark, late, ddl), location)
     rebuilt = with_time_features(frame(spark, rows, ddl), "tx_uid").select("tx_uid", *INPUTS).toArrow()
     assert_same_rows(merged.drop("merge_action"), rebuilt)
     assert dict(merged.groupBy("merge_action").count().collect()) == {"inserted": 2, "updated": 598, "kept": 1400}
-    assert spark.read.parquet(f"{location}/v1").count() == 600
+    assert hours_of((tmp_path / "features" / "v1").iterdir()) == {*range(4, 9), *range(16, 21)}
+    assert hours_read == {*range(9), *range(12, 21)}
 
     again = merge_online_features(frame(spark, late, ddl), location)
     assert_same_rows(again.where("merge_action = 'kept'").drop("merge_action"), rebuilt)
+    assert not hours_of((tmp_path / "features" / "v2").iterdir())
