@@ -30,21 +30,27 @@ def nan_as_null(values: np.ndarray) -> pa.Array:
 
 
 def model_column(
-    spark: SparkSession, model: Model, result_type: str, compute: Callable[[Model, np.ndarray], pa.Array]
+    spark: SparkSession,
+    model: Model,
+    result_type: str,
+    compute: Callable[[Model, np.ndarray], pa.Array],
+    only: str = "true",
 ) -> Column:
-    """``compute(model, inputs)`` over batches of the model's input columns."""
+    """``compute(model, inputs)`` over batches of the model's input columns; null, at no cost, unless ``only`` holds."""
     shipped = broadcast_model(spark, model)
 
     def apply_model(arrays: pa.Array) -> pa.Array:
-        return compute(shipped.value, to_matrix(arrays, len(shipped.value.inputs)))
+        results = compute(shipped.value, to_matrix(arrays, len(shipped.value.inputs)))
+        wanted = arrays.is_valid().to_numpy(zero_copy_only=False)
+        return results.take(pa.array(np.cumsum(wanted) - 1, mask=~wanted)) if arrays.null_count else results
 
     # The flag keeps the optimizer from evaluating the model again in every filter on its result.
-    return F.arrow_udf(apply_model, result_type).asNondeterministic()(as_array(model.inputs))
+    return F.arrow_udf(apply_model, result_type).asNondeterministic()(F.when(F.expr(only), as_array(model.inputs)))
 
 
-def margin(spark: SparkSession, model: Model) -> Column:
+def margin(spark: SparkSession, model: Model, only: str = "true") -> Column:
     """A classifier's log-odds. Trees route missing inputs; a network gives null for them."""
-    return model_column(spark, model, "double", lambda model, rows: nan_as_null(model.margins(rows)))
+    return model_column(spark, model, "double", lambda model, rows: nan_as_null(model.margins(rows)), only)
 
 
 def margin_by_key(spark: SparkSession, models: Mapping[int, TreeEnsemble], key: str) -> Column:
@@ -83,11 +89,14 @@ def with_scores(features: DataFrame, model: Model) -> DataFrame:
 
 
 class RiskScorer:
-    """Gives transactions a ``fraud_risk_score`` and a ``fraud_label``; built once, used for any number of batches."""
+    """Gives transactions a ``fraud_risk_score`` and a ``fraud_label``; built once, used for any number of batches.
 
-    def __init__(self, spark: SparkSession, model: Model):
+    Rows that fail the condition ``only`` are not scored and get nulls.
+    """
+
+    def __init__(self, spark: SparkSession, model: Model, only: str = "true"):
         self.model_name = model.name
-        self._probability = sigmoid(margin(spark, model))
+        self._probability = sigmoid(margin(spark, model, only))
 
     def score_features(self, features: DataFrame) -> DataFrame:
         """Score rows that already hold the model's inputs."""

@@ -4,23 +4,29 @@ Spark's CSV reader cannot report line numbers, knows only one missing marker and
 export never holds. So files are read as text, numbered, and typed against the declared layout here.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysieve.functions.values import computed_once
 from paysieve.operators.ordering import running_totals
-from paysieve.runtime import broadcast_if_small, checkpoint
-from paysieve.schema import FIELDS
+from paysieve.runtime import broadcast_if_small, checkpoint, small_frame
+from paysieve.schema import FIELDS, WIRE_NAMES
+from paysieve.sources import files
 from paysieve.sources.numbers import DECIMAL_NUMBER
 
 # The declared layout: the columns of a line, in order, with their types.
 EXPORT_SCHEMA = {**dict.fromkeys(FIELDS, "DOUBLE"), "tx_class": "BIGINT"}
+HEADER = (*WIRE_NAMES, "Class")
 MISSING_MARKERS = ("NaN", "NA", "")
 
 # A valid field holds neither a comma nor a quote, so one pattern decides whether a whole line is well formed.
 _VALUE = f" *+(?>{DECIMAL_NUMBER}|{'|'.join(MISSING_MARKERS)}) *+"
 _FIELD = f'(?>"{_VALUE}"|{_VALUE})'
 _WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD}){{{len(EXPORT_SCHEMA) - 1}}}\z"
+# Any cell with the comma after it; a column that is not one of the declared ones may hold commas within quotes.
+_CELL = r'\G((?:"[^"]*+")++|[^,]*+),'
+
+NOTICES_DDL = "file_name STRING, problem STRING, absent_names STRING, header STRING"
 
 
 def with_origin(text: DataFrame) -> DataFrame:
@@ -81,6 +87,52 @@ def type_lines(lines: DataFrame) -> DataFrame:
     return numbers.selectExpr(*lines.columns, "status", *typed)
 
 
+def _cells(line: str) -> Column:
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL), 1)
+
+
+def _layouts(lines: DataFrame) -> DataFrame:
+    """Each file's ``header``, its ``names``, and the ``places`` of the declared columns in them; 0 if absent."""
+    names = F.transform(_cells("header"), lambda cell: F.regexp_replace(cell, r'\A"(.*)"\z', "$1"))
+    headers = lines.where("line_no = 1").selectExpr("file_name", "ifnull(line_text, '') AS header")
+    places = F.transform(F.lit(list(HEADER)), lambda name: F.array_position("names", name).cast("int"))
+    return headers.withColumn("names", computed_once(names)).withColumn("places", places)
+
+
+def type_lines_by_header(lines: DataFrame) -> DataFrame:
+    """Like :func:`type_lines`, but each file's columns are found by the names in its own header.
+
+    Names match exactly, apart from enclosing quotes; the first of two equal names counts, and other columns are
+    ignored. All lines of a file that lacks a declared name are ``bad_header``.
+    """
+    layouts = checkpoint(_layouts(lines).select("file_name", "places", F.size("names").alias("n_cells")))
+    laid_out = lines.join(broadcast_if_small(layouts, layouts.count()), "file_name").withColumns(
+        {"original": F.col("line_text"), "is_refused": F.array_contains("places", 0)}
+    )
+    in_declared_order = """
+        CASE WHEN trim(original) = '' THEN ''
+             WHEN is_refused OR size(cells) != n_cells THEN '?'
+             ELSE array_join(transform(places, place -> element_at(cells, place)), ',') END"""
+    split = laid_out.withColumn("cells", computed_once(_cells("original")))
+    typed = type_lines(split.withColumn("line_text", F.expr(in_declared_order)))
+    status = "if(is_refused AND status = 'bad', 'bad_header', status) AS status"
+    return typed.withColumn("line_text", F.col("original")).selectExpr(*lines.columns, status, *EXPORT_SCHEMA)
+
+
+def header_notices(lines: DataFrame) -> DataFrame:
+    """A notice for each file whose header is not the declared one: ``absent_columns`` or else ``other_layout``."""
+    declared = F.lit(list(HEADER))
+    problem = F.when(F.array_contains("places", 0), "absent_columns").otherwise("other_layout").alias("problem")
+    absent = F.array_join(F.array_except(declared, "names"), ",").alias("absent_names")
+    return _layouts(lines).where(F.col("names") != declared).select("file_name", problem, absent, "header")
+
+
+def hidden_file_notices(spark: SparkSession, location: str) -> DataFrame:
+    """A ``hidden_name`` notice for each file or folder that must lose its leading ``_`` or ``.`` to be loaded."""
+    notices = [(name, "hidden_name", None, None) for name in files.hidden_entries(spark, location)]
+    return small_frame(spark, notices, NOTICES_DDL)
+
+
 def only_bad_text(typed: DataFrame) -> DataFrame:
     """Drop the text of all but the bad lines, which about halves the size of typed lines that are to be kept."""
     return typed.withColumn("line_text", F.expr("if(status = 'bad', line_text, NULL)"))

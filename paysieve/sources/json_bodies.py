@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.values import computed_once
 from paysieve.schema import COMPONENTS, FIELDS, WIRE_NAMES
+from paysieve.sources.large_json import members_of_large_object
 from paysieve.sources.numbers import DECIMAL_NUMBER
 
 MESSAGE_STATUSES = ("ok", "bad_json", "bad_keys", "bad_value")
@@ -62,11 +63,13 @@ def _inspect(bodies: DataFrame, column: str) -> DataFrame:
     plain = f"if({' + '.join(members)} IS NULL, NULL, array({', '.join(members)})) AS _plain"
     number = f"if(text RLIKE r'{_VALID_VALUE}', coalesce(try_cast(text AS DOUBLE), double('nan')), NULL)"
     texts = f"transform({_NAMES}, name -> get(_values, int(array_position(_keys, name)) - 1))"
+    refused = F.when(F.col("_plain").isNull() & F.col("_parsed").isNull(), body)
     return (
         bodies.withColumn("_typed", computed_once(F.when(body.rlike(_PLAIN_BODY), F.from_json(body, _PLAIN_DDL))))
         .selectExpr("*", plain)
-        .withColumn("_members", computed_once(F.when(F.col("_plain").isNull(), _parse_object(body))))
-        .selectExpr("*", "reverse(map_keys(_members)) AS _keys", "reverse(map_values(_members)) AS _values")
+        .withColumn("_parsed", computed_once(F.when(F.col("_plain").isNull(), _parse_object(body))))
+        .withColumn("_members", F.coalesce(F.map_entries("_parsed"), members_of_large_object(refused)))
+        .selectExpr("*", "reverse(_members.key) AS _keys", "reverse(_members.value) AS _values")
         .withColumn("_numbers", computed_once(F.expr(f"if(_keys IS NULL, NULL, transform({texts}, text -> {number}))")))
     )
 
