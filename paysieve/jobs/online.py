@@ -16,19 +16,25 @@ def first_attempts(attempts: DataFrame) -> DataFrame:
     return first_per_key(valid, ["tx_uid"], ["insert_seq"])
 
 
+def set_refused_aside(attempts: DataFrame, refused_table: str) -> None:
+    """Append each attempt with a null or malformed id, unless the table has it already."""
+    reason = F.when(F.col("tx_uid").isNull(), "null_id").otherwise("malformed_id")
+    refused = attempts.where(~is_uuid("tx_uid")).withColumn("reason", reason)
+    n_refused, first = refused.selectExpr("count(*)", "ifnull(min(insert_seq), 0)").first()
+    distinct = refused.dropDuplicates(["insert_seq"])
+    append_absent(distinct, refused_table, ["insert_seq"], n_refused, f"insert_seq >= {first}")
+
+
 def insert_attempts(attempts: DataFrame, online_table: str, refused_table: str) -> None:
     """Append the first attempt of each unknown id, and set attempts with a malformed id aside.
 
     Stored rows never change, and applying the same attempts again adds nothing to either table.
     """
-    n_attempts = attempts.count()
     accepted = missing_as_null(first_attempts(attempts))
-    refused = attempts.where(~is_uuid("tx_uid")).dropDuplicates(["insert_seq"])
-    reason = F.when(F.col("tx_uid").isNull(), "null_id").otherwise("malformed_id")
     run_together(
         attempts.sparkSession,
         [
-            lambda: append_absent(accepted, online_table, ["tx_uid"], n_attempts),
-            lambda: append_absent(refused.withColumn("reason", reason), refused_table, ["insert_seq"], n_attempts),
+            lambda: append_absent(accepted, online_table, ["tx_uid"], attempts.count()),
+            lambda: set_refused_aside(attempts, refused_table),
         ],
     )

@@ -55,9 +55,14 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(ATTEMPT_DDL).parquet(f"{folder}/online")
 
 
+def database_url(spark: SparkSession) -> str:
+    """The database named by the session, or else the embedded one."""
+    return spark.conf.get(DATABASE_SETTING, None) or embedded_url(spark)
+
+
 def loaded_database(spark: SparkSession, data_dir: str) -> OnlineDatabase:
-    """The online table loaded afresh into the database named by the session, or else into an embedded one."""
-    database = OnlineDatabase(spark, spark.conf.get(DATABASE_SETTING, None) or embedded_url(spark))
+    """The online table loaded afresh into the session's database."""
+    database = OnlineDatabase(spark, database_url(spark))
     database.create(reset=True)
     database.insert_absent(read_table(spark, data_dir, "online_tx"))
     return database

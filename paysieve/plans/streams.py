@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.values import SECONDS_PER_DAY, missing_last
 from paysieve.jobs.end_to_end import train_and_serve
-from paysieve.plans.ingest import working_copy_of_online_table
+from paysieve.jobs.scoring import score_latest
+from paysieve.plans.ingest import database_url, working_copy_of_online_table
 from paysieve.plans.inputs import TABLES, read_spread, read_table, saved_ensemble, saved_network, table_path
 from paysieve.runtime import scratch_folder, task_count
 from paysieve.schema import ATTEMPT_DDL, FIELDS, MESSAGE_DDL, POSITION
+from paysieve.sources.database import OnlineDatabase
 from paysieve.sources.json_bodies import decode_messages
 from paysieve.sources.tables import read_or_empty, spread_if_small
 from paysieve.streaming import history, loaders, monitors
@@ -27,6 +29,7 @@ from paysieve.streaming.transport import StreamRun, read_messages, read_parquet_
 __all__ = [
     "csv_to_served_model",
     "stream_anomaly_scores",
+    "stream_database_serving",
     "stream_history_scores",
     "stream_hourly_alerts",
     "stream_insert_if_absent",
@@ -78,7 +81,7 @@ class _Recording:
 def stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history published as JSON messages, read back and decoded as the consumer would."""
     recording = _Recording(spark, data_dir, "card_transactions")
-    start_publisher(recording.spread_in_place(), recording.output, recording.run).awaitTermination()
+    start_publisher(recording.in_place(), recording.output, recording.run).awaitTermination()
     published = read_or_empty(spark, recording.output, f"tx_id BIGINT, {MESSAGE_DDL}")
     return decode_messages(published).selectExpr("tx_id", *POSITION, "payload", *FIELDS)
 
@@ -96,12 +99,13 @@ def stream_score_and_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_publish_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live path from end to end: every historical transaction published, consumed and scored."""
     recording = _Recording(spark, data_dir, "card_transactions")
-    start_publisher(recording.spread_in_place(), recording.inbox, recording.run).awaitTermination()
+    start_publisher(recording.in_place(), recording.inbox, recording.run).awaitTermination()
     tables = ConsumerTables.under(recording.output)
     run = replace(recording.run, checkpoint=f"{recording.folder}/consumer")
     consumer = Consumer(spark, tables, saved_ensemble(spark, data_dir))
     consumer.start(read_messages(spark, recording.inbox), run).awaitTermination()
-    return tables.read_scores(spark).selectExpr("msg_offset AS tx_id", "fraud_risk_score", "fraud_label")
+    published = read_or_empty(spark, recording.inbox, f"tx_id BIGINT, {MESSAGE_DDL}")
+    return tables.read_scores(spark).join(published, list(POSITION)).select("tx_id", "fraud_risk_score", "fraud_label")
 
 
 def csv_to_served_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +128,7 @@ class _StoppingConsumer(Consumer):
 
     def run_until_stop(self, messages: DataFrame, run: StreamRun) -> None:
         try:
-            self.start(messages, run).awaitTermination()
+            self.start(messages, run, reset=True).awaitTermination()
         except StreamingQueryException as error:
             if self.REASON not in str(error):
                 raise
@@ -149,6 +153,22 @@ def stream_store_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.unionByName(tables.read_quarantine(spark).select(*POSITION, "status"), allowMissingColumns=True)
 
 
+def stream_database_serving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The relational table as the consumer filled it across a stop in mid-batch, with the newest row's score."""
+    recording = _Recording(spark, data_dir, "tx_messages")
+    tables, database = ConsumerTables.under(recording.output), OnlineDatabase(spark, database_url(spark), "live_tx")
+    first, second = in_waves(recording.table, F.col("_metadata.row_index"), 2)
+    deliver(first, recording.inbox)
+    _StoppingConsumer(spark, tables, None, database=database).run_until_stop(recording.from_inbox(), recording.run)
+    consumer = Consumer(spark, tables, None, database=database)
+    replay([second], recording.inbox, lambda: consumer.start(recording.from_inbox(), recording.run, reset=True))
+
+    latest = score_latest(database.read_latest(), saved_ensemble(spark, data_dir))
+    placed = database.read().join(tables.read_online(spark).select(*POSITION, "tx_uid"), "tx_uid", "left")
+    scored = placed.join(F.broadcast(latest.select("tx_uid", "fraud_risk_score")), "tx_uid", "left")
+    return scored.selectExpr(*POSITION, "tx_uid", *FIELDS, "fraud_risk_score AS latest_score")
+
+
 def stream_model_switch(spark: SparkSession, data_dir: str) -> DataFrame:
     """A roll-out: the first day's messages scored by the served model, the rest by the challenger after a restart."""
     recording = _Recording(spark, data_dir, "tx_messages")

@@ -20,6 +20,13 @@ SELECT {_POSITION}, {_UID} AS tx_uid, {FIELD_LIST}, round(probability, 4) AS fra
 FROM ({_SCORES})
 """
 
+DATABASE_ROWS_WITH_LATEST_SCORE = f"""
+SELECT {_POSITION}, {_UID} AS tx_uid, {FIELD_LIST},
+    CASE WHEN tx_time IS NOT NULL AND row_number() OVER (ORDER BY tx_time DESC NULLS LAST, {_UID}) = 1
+         THEN probability END AS latest_score
+FROM ({_SCORES})
+"""
+
 PUBLISHED_HISTORY_SCORES = f"""
 SELECT tx_id, round(probability, 4) AS fraud_risk_score, fraud_label
 FROM ({with_tree_scores(with_features("card_transactions", "PARTITION BY tx_id"), "tx_id")})

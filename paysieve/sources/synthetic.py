@@ -10,7 +10,7 @@ LOG_AMOUNT_DEVIATION = 1.2
 
 
 def synthetic_transactions(
-    spark: SparkSession, n_rows: int, start_time: float, per_second: float = 1.0, seed: int = 0
+    spark: SparkSession, n_rows: int, start_time: float, per_second: float = 1.0, seed: int = 0, first_id: int = 0
 ) -> DataFrame:
     """``n_rows`` unlabelled transactions at a steady rate. Values depend only on seed and id, not on partitioning."""
 
@@ -20,9 +20,9 @@ def synthetic_transactions(
         )
         return f"sqrt(-2 * ln({first})) * cos(2 * pi() * {second})"
 
-    return spark.range(n_rows).selectExpr(
+    return spark.range(first_id, first_id + n_rows).selectExpr(
         "id AS tx_id",
-        f"double({start_time}) + id / double({per_second}) AS tx_time",
+        f"double({start_time}) + (id - {first_id}) / double({per_second}) AS tx_time",
         *(f"{normal(name)} AS {name}" for name in COMPONENTS),
         f"exp({LOG_AMOUNT_MEAN}D + {LOG_AMOUNT_DEVIATION}D * {normal('amount')}) AS amount",
         "bigint(NULL) AS tx_class",

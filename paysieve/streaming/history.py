@@ -24,6 +24,7 @@ from paysieve.runtime import cached, run_together
 from paysieve.schema import DERIVED, DERIVED_DDL, FIELDS, POSITION, POSITION_DDL
 from paysieve.sources.json_bodies import accepted_messages
 from paysieve.sources.tables import batch_folder, write_batch
+from paysieve.streaming.deliveries import first_deliveries
 from paysieve.streaming.transport import StreamRun
 from paysieve.training.networks import CLASSIFIER, TrainingState, fit_network, load_state, trainable
 
@@ -63,17 +64,19 @@ class CarriedHistory:
 def _start_with_history(
     messages: DataFrame, score: Callable[[DataFrame], DataFrame], location: str, run: StreamRun
 ) -> StreamingQuery:
-    """Append ``score(features)`` per batch. Each partition's first deliveries must arrive in offset order."""
-    history = CarriedHistory(f"{run.checkpoint}/history", ["msg_partition"], ["msg_offset"])
+    """Append ``score(features)`` per batch, for every accepted message once.
+
+    A partition's history is in order of batch and then of offset. So a message that first arrives after higher
+    offsets have been scored takes its place behind them, and nothing that was emitted changes.
+    """
+    history = CarriedHistory(f"{run.checkpoint}/history", ["msg_partition"], ["arrival", "msg_offset"])
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
-        accepted = accepted_messages(batch.dropDuplicates(list(POSITION))).selectExpr(*POSITION, *FIELDS)
-        reached = history.before(accepted, batch_id).groupBy("msg_partition").agg(F.max("msg_offset").alias("reached"))
-        unseen = accepted.join(reached, "msg_partition", "left").where("reached IS NULL OR msg_offset > reached")
-        with history.features(unseen.drop("reached"), batch_id) as features:
+        accepted = accepted_messages(batch).selectExpr(*POSITION, f"bigint({batch_id}) AS arrival", *FIELDS)
+        with history.features(accepted, batch_id) as features:
             write_batch(score(features), location, batch_id)
 
-    return run.start(messages.sparkSession, messages.writeStream.foreachBatch(score_batch))
+    return run.start(messages.sparkSession, first_deliveries(messages).writeStream.foreachBatch(score_batch))
 
 
 def start_history_scores(messages: DataFrame, model: Model, location: str, run: StreamRun) -> StreamingQuery:
@@ -112,7 +115,7 @@ def start_online_learning(
             state = TrainingState.starting_from(network, ONLINE_LEARNING)
         with history.features(batch.withColumn("time_key", missing_last("tx_time")), batch_id) as features:
             with cached(features):
-                learned = learned or fit_network(trainable(features), replace(state, n_shards=0), state_dir, 1)
+                learned = learned or fit_network(trainable(features), state, state_dir, 1)
                 scored = with_scores(features, state.network).withColumn("predicted", FROM_HALF.label())
                 scores = scored.select("tx_id", "tx_class", "probability", "predicted")
                 run_together(

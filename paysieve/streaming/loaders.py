@@ -1,21 +1,35 @@
 """Streams that fill transaction tables: insert attempts, first sendings and arriving CSV files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from paysieve.functions.identity import content_key
-from paysieve.functions.values import day_number
-from paysieve.jobs.online import insert_attempts
-from paysieve.operators.dedup import absent_from, first_per_key
-from paysieve.runtime import cached
+from paysieve.functions.identity import content_key, is_uuid
+from paysieve.functions.values import day_number, missing_as_null
+from paysieve.jobs.online import first_attempts, set_refused_aside
+from paysieve.operators.dedup import absent_from, append_absent, first_per_key
+from paysieve.runtime import broadcast_if_small, cached, run_together, small_frame
 from paysieve.schema import FIELDS_DDL, POSITION, POSITION_DDL
-from paysieve.sources.csv_exports import EXPORT_SCHEMA, bad_lines, number_lines, only_bad_text, type_lines, with_origin
+from paysieve.sources import files
+from paysieve.sources.appended import data_files, read_partitions
+from paysieve.sources.csv_exports import (
+    EXPORT_SCHEMA,
+    NOTICES_DDL,
+    bad_lines,
+    header_notices,
+    hidden_file_notices,
+    number_lines,
+    only_bad_text,
+    type_lines,
+    with_origin,
+)
 from paysieve.sources.json_bodies import accepted_messages
-from paysieve.sources.tables import read_or_empty, read_partitions, write_batch
-from paysieve.streaming.transport import StreamRun, batch_bytes
+from paysieve.sources.tables import read_or_empty, write_batch
+from paysieve.streaming.transport import EVERY_FILE, StreamRun, batch_bytes, read_parquet_stream
 
-FIRST_SENDINGS_DDL = f"{POSITION_DDL}, received_at TIMESTAMP, {FIELDS_DDL}, day_slot INT"
+FIRST_SENDINGS_DDL = f"{POSITION_DDL}, received_at TIMESTAMP, {FIELDS_DDL}, digest BIGINT"
 LOADED_DDL = f"file_name STRING, line_no BIGINT, {FIELDS_DDL}, tx_class BIGINT"
 BAD_LINES_DDL = "file_name STRING, line_no BIGINT, line_text STRING"
 
@@ -24,51 +38,116 @@ _DAY_SLOTS = 366
 
 
 def start_inserter(attempts: DataFrame, online_table: str, refused_table: str, run: StreamRun) -> StreamingQuery:
-    """Apply a stream of insert attempts, which must arrive in ``insert_seq`` order, to the online table."""
-    writer = attempts.writeStream.foreachBatch(lambda batch, _: insert_attempts(batch, online_table, refused_table))
-    return run.start(attempts.sparkSession, writer)
+    """Apply a stream of insert attempts, which must arrive in ``insert_seq`` order, to the online table.
 
+    Keyed state, seeded with the stored ids, counts the attempts for every id. An id is new if all its attempts lie in
+    the current batch, so a batch does not read the table at all. Only a batch that is run a second time does, since
+    its first run may have appended some rows.
+    """
+    spark = attempts.sparkSession
+    stored_ids = _stream_stored_ids(spark, online_table, f"{run.checkpoint}/stored")
+    sightings = _valid_ids(attempts).selectExpr("*", "false AS is_stored").union(stored_ids.selectExpr("*", "true"))
+    totals = sightings.groupBy("tx_uid").agg(F.count("*").alias("n_attempts"), F.bool_or("is_stored").alias("is_stored"))
+
+    def insert(batch: DataFrame, batch_id: int) -> None:
+        is_replay = files.exists(spark, f"{run.checkpoint}/begun/{batch_id}")
+        if not is_replay:
+            files.write_new(spark, f"{run.checkpoint}/begun", str(batch_id), b"")
+        with cached(batch):
+            n_rows, arrived = batch.count(), batch.where("n_attempts IS NULL").drop("n_attempts")
+            in_batch = _valid_ids(arrived).groupBy("tx_uid").agg(F.count("*").alias("n_attempts"))
+            new_ids = in_batch.join(batch, ["tx_uid", "n_attempts"], "left_semi")
+            new = missing_as_null(first_attempts(arrived).join(new_ids, "tx_uid", "left_semi"))
+            if is_replay:
+                store = partial(append_absent, new, online_table, ["tx_uid"], n_rows)
+            else:
+                store = partial(new.write.parquet, online_table, "append")
+            run_together(batch.sparkSession, [store, partial(set_refused_aside, arrived, refused_table)])
+
+    with_totals = attempts.unionByName(totals.where("NOT is_stored").drop("is_stored"), allowMissingColumns=True)
+    return run.start(spark, with_totals.writeStream.outputMode("update").foreachBatch(insert))
+
+
+def _valid_ids(attempts: DataFrame) -> DataFrame:
+    return attempts.where(is_uuid("tx_uid")).selectExpr("lower(tx_uid) AS tx_uid")
+
+
+def _stream_stored_ids(spark: SparkSession, online_table: str, folder: str) -> DataFrame:
+    """The table's ids as a stream. Each start adds those of the files that are new since the last, by any writer."""
+    noted = {row.file for row in read_or_empty(spark, f"{folder}/files", "file STRING").collect()}
+    fresh = [file for file in data_files(spark, online_table) if file not in noted]
+    spark.read.schema("tx_uid STRING").parquet(*fresh).write.parquet(f"{folder}/ids", "append")
+    small_frame(spark, zip(fresh), "file STRING").coalesce(1).write.parquet(f"{folder}/files", "append")
+    return read_parquet_stream(spark, f"{folder}/ids", "tx_uid STRING", keep_order=True)
 
-def start_resend_filter(messages: DataFrame, location: str, run: StreamRun) -> StreamingQuery:
-    """Append each transaction once, however often and however much later its sender publishes it again.
 
-    A resend carries the time of its original, so a batch is compared only with the stored days that it mentions.
-    """
+def start_resend_filter(messages: DataFrame, location: str, run: StreamRun) -> StreamingQuery:
+    """Append each transaction once, however often and however much later its sender publishes it again."""
 
     def keep_first_sendings(batch: DataFrame, batch_id: int) -> None:
-        slot = F.coalesce(F.pmod(day_number("tx_time"), F.lit(_DAY_SLOTS)), F.lit(-1)).cast("int")
         sent = accepted_messages(batch.dropDuplicates(list(POSITION))).withColumn("content", content_key())
-        firsts = first_per_key(sent, ["content"], ["received_at", *POSITION]).withColumn("day_slot", slot)
-        with cached(firsts):
-            slot_rows = dict(firsts.groupBy("day_slot").count().collect())
-            stored = read_partitions(batch.sparkSession, location, FIELDS_DDL, "day_slot", slot_rows)
-            nearby = stored.select(content_key().alias("content"))
-            new = absent_from(firsts, nearby, ["content"], sum(slot_rows.values())).drop("content")
-            new.write.mode("append").partitionBy("day_slot").parquet(location)
+        firsts = first_per_key(sent, ["content"], ["received_at", *POSITION])
+        with cached(firsts.withColumns({"digest": F.xxhash64("content"), "day_slot": _day_slot()})) as firsts:
+            n_rows = firsts.count()
+            originals = _stored_originals(firsts, n_rows, location).select(content_key().alias("content"))
+            new = absent_from(firsts, originals, ["content"], n_rows).drop("content")
+            new.sortWithinPartitions("day_slot", "tx_time").write.parquet(location, "append", "day_slot")
 
     return run.start(messages.sparkSession, messages.writeStream.foreachBatch(keep_first_sendings))
 
 
+def _day_slot() -> Column:
+    return F.coalesce(F.pmod(day_number("tx_time"), F.lit(_DAY_SLOTS)), F.lit(-1)).cast("int")
+
+
+def _stored_originals(sent: DataFrame, n_sent: int, location: str) -> DataFrame:
+    """The stored rows that ``sent`` may repeat. Digests are compared first, and fields read only where they match."""
+    digests = broadcast_if_small(sent.select("digest"), n_sent)
+    suspects = _stored_near(sent, location).join(digests, "digest", "left_semi")
+    return _stored_near(suspects, location).join(digests, "digest", "left_semi")
+
+
+def _stored_near(rows: DataFrame, location: str) -> DataFrame:
+    """A resend carries the time of its original, so only the days of ``rows`` are read, and of each only their span."""
+    spans = rows.groupBy(_day_slot()).agg(F.min("tx_time"), F.max("tx_time")).collect()
+    stored = read_partitions(rows.sparkSession, location, FIRST_SENDINGS_DDL, "day_slot", [span[0] for span in spans])
+    within = (f"tx_time BETWEEN {low}D AND {high}D" if slot >= 0 else "tx_time IS NULL" for slot, low, high in spans)
+    return stored.where(" OR ".join(within) or "false")
+
+
 def start_csv_loader(spark: SparkSession, inbox: str, folder: str, run: StreamRun) -> StreamingQuery:
-    """Load each CSV export that lands under ``inbox`` once.
+    """Load each CSV export that lands under ``inbox`` once, taking its columns by position.
 
-    ``folder`` receives three tables: the typed ``transactions``, the bad lines in ``quarantine``, and the
-    ``files`` that were read, which also lists those that held nothing but a header.
+    ``folder`` receives four tables: the typed ``transactions``, the bad lines in ``quarantine``, the ``files`` that
+    were read, also those with nothing but a header, and ``notices`` about files whose header is not the declared one.
+    Files that their name hides from Spark get a notice too, at the next start or batch.
     """
 
+    def report_hidden_files() -> None:
+        hidden = hidden_file_notices(spark, inbox)
+        if n_hidden := hidden.count():
+            append_absent(hidden, f"{folder}/notices/batch_id=-1", ["file_name"], n_hidden)
+
     def load(batch: DataFrame, batch_id: int) -> None:
-        with cached(only_bad_text(type_lines(number_lines(batch)))) as typed:
+        lines = number_lines(batch)
+        with cached(only_bad_text(type_lines(lines))) as typed:
             loaded = typed.where("status = 'ok'").selectExpr("file_name", "line_no", *EXPORT_SCHEMA)
             write_batch(loaded, f"{folder}/transactions", batch_id)
             write_batch(bad_lines(typed), f"{folder}/quarantine", batch_id)
             write_batch(typed.select("file_name").distinct(), f"{folder}/files", batch_id)
+        write_batch(header_notices(lines), f"{folder}/notices", batch_id)
+        report_hidden_files()
 
-    # By default Spark ignores files that are a week older than the newest one; old exports must load too.
-    options = {"maxBytesPerTrigger": batch_bytes(spark), "maxFileAge": "36500d", "recursiveFileLookup": True}
-    lines = with_origin(spark.readStream.options(**options).text(inbox))
+    report_hidden_files()
+    lines = with_origin(spark.readStream.options(maxBytesPerTrigger=batch_bytes(spark), **EVERY_FILE).text(inbox))
     return run.start(spark, lines.writeStream.foreachBatch(load))
 
 
+def load_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """What the CSV loader has had to say about whole files."""
+    return read_or_empty(spark, f"{folder}/notices", NOTICES_DDL).drop("batch_id")
+
+
 def load_summary(spark: SparkSession, folder: str) -> DataFrame:
     """For every file that the CSV loader has read, what its tables now hold of it."""
     loaded = (

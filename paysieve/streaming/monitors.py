@@ -17,6 +17,7 @@ from paysieve.models.scoring import Model, RiskScorer
 from paysieve.schema import FIELDS, POSITION
 from paysieve.sources.json_bodies import MESSAGE_STATUSES, accepted_messages, decode_messages
 from paysieve.sources.upserts import UpsertTable
+from paysieve.streaming.deliveries import first_deliveries
 from paysieve.streaming.transport import StreamRun
 
 
@@ -39,26 +40,14 @@ class Monitor:
         return self.table(location).read().drop("version")
 
 
-def first_deliveries(messages: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Each message once.
-
-    By default every position is remembered, in RocksDB and spread by offset, as a redelivery may come at any
-    time. If the broker bounds the disorder of ``received_at``, give that bound as ``horizon``, such as
-    ``"7 days"``; older positions are then forgotten and older deliveries dropped.
-    """
-    if not horizon:
-        return messages.dropDuplicates(list(POSITION))
-    return messages.withWatermark("received_at", horizon).dropDuplicates([*POSITION, "received_at"])
-
-
 def _period_start(seconds: int, periods_back: Column | int = 0) -> Column:
     """The start of a period of event time; null if the time is missing or beyond whole-number range."""
     return F.try_multiply(F.try_subtract(F.floor(F.col("tx_time") / seconds), F.lit(periods_back)), F.lit(seconds))
 
 
-def hourly_alerts(messages: DataFrame, model: Model, horizon: str | None = None) -> Monitor:
+def hourly_alerts(messages: DataFrame, model: Model) -> Monitor:
     """Volume, alerts, money and scores per hour of event time."""
-    accepted = accepted_messages(first_deliveries(messages, horizon))
+    accepted = accepted_messages(first_deliveries(messages))
     timed = accepted.withColumn("hour_start", _period_start(SECONDS_PER_HOUR)).where("hour_start IS NOT NULL")
     hours = (
         RiskScorer(messages.sparkSession, model)
@@ -76,11 +65,11 @@ def hourly_alerts(messages: DataFrame, model: Model, horizon: str | None = None)
     return Monitor(hours, ["hour_start"])
 
 
-def sliding_volume(messages: DataFrame, horizon: str | None = None, length: int = 300, slide: int = 60) -> Monitor:
+def sliding_volume(messages: DataFrame, length: int = 300, slide: int = 60) -> Monitor:
     """Count, sum and maximum of amounts in windows of ``length`` seconds that start every ``slide`` seconds."""
     if length % slide:
         raise ValueError("The window length must be a multiple of the slide.")
-    accepted = accepted_messages(first_deliveries(messages, horizon))
+    accepted = accepted_messages(first_deliveries(messages))
     windows = (
         accepted.selectExpr("tx_time", "amount", f"explode(sequence(0, {length // slide - 1})) AS slides_back")
         .withColumn("window_start", _period_start(slide, F.col("slides_back")))
@@ -96,11 +85,11 @@ def sliding_volume(messages: DataFrame, horizon: str | None = None, length: int
     return Monitor(windows, ["window_start"])
 
 
-def stream_health(messages: DataFrame, horizon: str | None = None) -> Monitor:
+def stream_health(messages: DataFrame) -> Monitor:
     """Deliveries, distinct messages by status, and late events, per partition and hour of arrival."""
     place = ["msg_partition", "unix_seconds(received_at) AS arrival"]
     deliveries = messages.selectExpr(*place, "string(NULL) AS status", "double(NULL) AS tx_time")
-    judged = decode_messages(first_deliveries(messages, horizon)).selectExpr(*place, "status", "tx_time")
+    judged = decode_messages(first_deliveries(messages)).selectExpr(*place, "status", "tx_time")
     hours = (
         deliveries.union(judged)
         .withColumn("hour_start", F.expr(f"arrival - pmod(arrival, {SECONDS_PER_HOUR})"))

@@ -1,36 +1,80 @@
 """Publishing transactions as unkeyed JSON messages."""
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from paysieve.functions.values import missing_last
+from paysieve.operators.ordering import with_row_numbers
+from paysieve.schema import FIELDS
+from paysieve.sources import files
 from paysieve.sources.json_bodies import encode_transaction
 from paysieve.streaming.transport import StreamRun, kafka_address
 
 N_PARTITIONS = 3
+_LOT, _RECEIPT = "lot", "_receipt"
+
+
+def _partition(n_partitions: int) -> Column:
+    return F.pmod(F.hash("tx_id"), F.lit(n_partitions)).alias("msg_partition")
 
 
-def to_messages(transactions: DataFrame, n_partitions: int = N_PARTITIONS) -> DataFrame:
+def to_messages(transactions: DataFrame, next_offsets: Sequence[int] = (0,) * N_PARTITIONS) -> DataFrame:
     """One message per transaction, with the ``tx_id`` it came from beside the payload.
 
-    The id doubles as the offset. It is unique and rises with arrival, so positions need neither a shuffle nor
-    a counter, and a transaction that is published twice looks to the consumer like the redelivery it is.
+    Each partition's offsets go on from ``next_offsets`` without gaps, in order of time and then of id.
     """
-    return transactions.select(
+    keyed = transactions.select("tx_id", *FIELDS, _partition(len(next_offsets)), missing_last("tx_time").alias("due"))
+    return with_row_numbers(keyed, ["msg_partition"], ["due", "tx_id"]).select(
         "tx_id",
-        F.pmod(F.hash("tx_id"), F.lit(n_partitions)).alias("msg_partition"),
-        F.col("tx_id").alias("msg_offset"),
+        "msg_partition",
+        (F.lit(list(next_offsets))[F.col("msg_partition")] + F.col("row_no") - 1).alias("msg_offset"),
         F.current_timestamp().alias("received_at"),
         encode_transaction().alias("payload"),
     )
 
 
 def start_publisher(transactions: DataFrame, destination: str, run: StreamRun) -> StreamingQuery:
-    """Publish a stream of transactions: exactly once to a folder, or at least once to Kafka."""
-    messages = to_messages(transactions)
+    """Publish a stream of transactions: exactly once to a folder, or at least once to Kafka.
+
+    A folder takes one publisher at a time. A new one, with a checkpoint of its own, continues the folder's offsets.
+    """
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        stream_id = files.read_json(batch.sparkSession, f"{run.checkpoint}/metadata")["id"]
+        _publish_lot(batch, destination, f"{stream_id}/{batch_id}")
+
     if address := kafka_address(destination):
         options = {"kafka.bootstrap.servers": address[0], "topic": address[1]}
-        writer = messages.selectExpr("payload AS value").writeStream.format("kafka").options(**options)
+        writer = transactions.select(encode_transaction().alias("value")).writeStream.format("kafka").options(**options)
     else:
-        writer = messages.writeStream.format("parquet").option("path", destination)
+        writer = transactions.writeStream.foreachBatch(publish)
     return run.start(transactions.sparkSession, writer)
+
+
+def _publish_lot(transactions: DataFrame, destination: str, origin: str) -> None:
+    """Add a subfolder that appears whole, with a receipt from which a replay sees that its work is done."""
+    spark = transactions.sparkSession
+    lots = files.matching_names(spark, destination, f"{_LOT}=*")
+    receipt = _last_receipt(spark, destination, lots)
+    if receipt["origin"] == origin:
+        return
+    offsets, unfinished = receipt["next_offsets"], f"{destination}/_{uuid.uuid4().hex}"
+    counts = dict(transactions.groupBy(_partition(len(offsets))).count().collect())
+    to_messages(transactions, offsets).write.parquet(unfinished)
+    next_offsets = [offset + counts.get(partition, 0) for partition, offset in enumerate(offsets)]
+    files.write_json(spark, unfinished, _RECEIPT, {"origin": origin, "next_offsets": next_offsets})
+    number = int(lots[-1].partition("=")[2]) + 1 if lots else 0
+    files.rename(spark, unfinished, f"{destination}/{_LOT}={number:012d}")
+
+
+def _last_receipt(spark: SparkSession, destination: str, lots: list[str]) -> dict:
+    for lot in reversed(lots):
+        if files.exists(spark, f"{destination}/{lot}/{_RECEIPT}"):
+            return files.read_json(spark, f"{destination}/{lot}/{_RECEIPT}")
+    if files.file_sizes(spark, destination):
+        raise FileExistsError(f"{destination} holds messages from another writer, whose offsets might be reused.")
+    return {"origin": None, "next_offsets": [0] * N_PARTITIONS}

@@ -4,18 +4,21 @@ A message stream is either a folder of Parquet files or ``kafka://servers/topic`
 ``spark-sql-kafka`` package on the class path.
 """
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from paysieve.runtime import session_settings
 from paysieve.schema import MESSAGE_DDL
 from paysieve.sources import files
 
 DEFAULT_TOPIC = "transactions"
 
+# By default Spark ignores subfolders, and files that are a week older than the newest one, as a backfill's may be.
+EVERY_FILE = {"maxFileAge": "36500d", "recursiveFileLookup": True}
+
 _KAFKA = "kafka://"
 _BATCH_BYTES_PER_CORE = 256 << 20
 _BATCH_MESSAGES_PER_CORE = 1_000_000
@@ -26,6 +29,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The check is against chains of stateful steps that drop rows behind a watermark, and no stream here has one.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 
 
@@ -44,26 +49,11 @@ class StreamRun:
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with _session_settings(spark, {**_STATE_SETTINGS, **self.settings}):
+        # A stream copies the session's settings when it starts, so they are changed only for that moment.
+        with session_settings(spark, {**_STATE_SETTINGS, **self.settings}):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so they are changed only for that moment."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def kafka_address(location: str) -> tuple[str, str] | None:
     """(servers, topic) of a Kafka location; None for a folder."""
     if not location.startswith(_KAFKA):
@@ -92,7 +82,7 @@ def read_parquet_stream(spark: SparkSession, location: str, ddl: str, keep_order
         folder, slash, name = location.rpartition("/")
         location = f"{folder}{slash}{{{name}}}"
     options = {} if keep_order else {"maxBytesPerTrigger": batch_bytes(spark)}
-    return spark.readStream.schema(ddl).options(**options).parquet(location)
+    return spark.readStream.schema(ddl).options(**EVERY_FILE, **options).parquet(location)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

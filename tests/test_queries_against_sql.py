@@ -66,6 +66,7 @@ SQL_OF = {
     streams.stream_score_and_store: streams_sql.STORED_WITH_SCORES,
     streams.stream_publish_and_score: streams_sql.PUBLISHED_HISTORY_SCORES,
     streams.stream_store_restart: streams_sql.STORED_OR_QUARANTINED,
+    streams.stream_database_serving: streams_sql.DATABASE_ROWS_WITH_LATEST_SCORE,
     streams.stream_model_switch: streams_sql.SCORES_ACROSS_MODEL_SWITCH,
     streams.stream_resend_filter: streams_sql.FIRST_SENDINGS,
     streams.stream_latest_score: streams_sql.LATEST_LIVE_SCORE,

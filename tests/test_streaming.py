@@ -1,15 +1,20 @@
 """Streams give the batch result however they are cut, redelivered, replayed or restarted."""
 
 import json
+import os
 import re
+import time
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from paysieve.functions.values import missing_last
 from paysieve.jobs.online import insert_attempts
 from paysieve.models.scoring import with_scores
 from paysieve.models.store import load_network
+from paysieve.operators import dedup
 from paysieve.operators.features import with_time_features
 from paysieve.plans import ingest_sql, streams, streams_sql
 from paysieve.plans.ingest import working_copy_of_online_table
@@ -28,7 +33,8 @@ from paysieve.streaming.transport import (
     read_messages,
     read_parquet_stream,
 )
-from tests.support import assert_matches_sql, assert_same_rows, body, history, messages, random_transactions
+from tests.awkward_tables import HEADER
+from tests.support import assert_matches_sql, assert_same_rows, body, frame, history, messages, random_transactions, uid
 
 
 class Stage:
@@ -84,17 +90,54 @@ def test_monitors_ignore_disorder_redeliveries_and_crashes(stage, recorded, serv
     assert_matches_sql(define(stage.messages(), served).read(stage.output).drop("slot"), sql, awkward_tables)
 
 
-def test_a_horizon_bounds_the_remembered_positions(spark, stage):
-    deliver(messages(spark, [(0, offset, body()) for offset in (*range(50), 7, 5000)]), stage.inbox)
-    monitor = monitors.sliding_volume(stage.messages(), horizon="10 minutes")
-    query = monitor.start(stage.output, stage.run)
-    query.awaitTermination()
+def test_monitors_remember_far_fewer_rows_than_messages_and_miss_no_late_one(spark, stage):
+    def deliveries(offsets: list[int]):
+        return messages(spark, [(0, offset, body()) for offset in offsets])
+
+    for wave in ([*range(1, 3000), *[7] * 1500, 2**33], [-1, 0, 7, 2**33]):
+        deliver(deliveries(wave), stage.inbox)
+        monitor = monitors.sliding_volume(stage.messages())
+        query = monitor.start(stage.output, stage.run)
+        query.awaitTermination()
     remembered = {state.operatorName: state.numRowsTotal for state in query.lastProgress.stateOperators}
-    assert remembered["dedupe"] == 1
-    assert [row.n_messages for row in monitor.read(stage.output).collect()] == [51] * 5
+    assert remembered["applyInPandasWithState"] == 5
+    assert [row.n_messages for row in monitor.read(stage.output).collect()] == [3002] * 5
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_files_dated_a_month_back_are_consumed_after_a_restart(spark, stage):
+    tables = ConsumerTables.under(stage.output)
+    for offsets in (range(10), range(10, 20)):
+        earlier = set(Path(stage.inbox).glob("*.parquet"))
+        deliver(messages(spark, [(0, offset, body()) for offset in offsets]), stage.inbox)
+        for backfilled in set(Path(stage.inbox).glob("*.parquet")) - earlier if earlier else []:
+            os.utime(backfilled, (time.time() - 30 * 86400,) * 2)
+        Consumer(spark, tables, model=None).start(stage.messages(), stage.run).awaitTermination()
+    assert tables.read_online(spark).count() == 20
+
+
+def test_a_message_below_the_highest_offset_is_scored_behind_those_that_came_first(spark, stage, served):
+    waves = [[(0, 5, body(Time=50)), (0, 9, body(Time=90))], [(0, 7, body(Time=70)), (0, 9, body(Time=90))]]
+    replay(
+        [messages(spark, wave) for wave in waves],
+        stage.inbox,
+        lambda: history_streams.start_history_scores(stage.messages(), served, stage.output, stage.run),
+    )
+    scores = spark.read.parquet(stage.output).select("msg_offset", "delta_t").collect()
+    assert sorted(map(tuple, scores)) == [(5, 0), (7, -20), (9, 40)]
+
+
+def test_transactions_published_in_two_waves_all_get_a_history_score(spark, stage, served, medium_tables):
+    transactions, topic = read_table(spark, medium_tables, "card_transactions"), str(stage.folder / "topic")
+    for wave in in_waves(transactions, missing_last("tx_time"), 2):
+        deliver(wave, stage.inbox)
+        arriving = read_parquet_stream(spark, stage.inbox, HISTORY_DDL)
+        start_publisher(arriving, topic, StreamRun(str(stage.folder / "publisher"))).awaitTermination()
+        published = read_messages(spark, topic, keep_order=True)
+        history_streams.start_history_scores(published, served, stage.output, stage.run).awaitTermination()
+    assert spark.read.parquet(stage.output).count() == transactions.count() == 8000
+
+
 def test_history_is_carried_over_crashes_and_redeliveries(spark, stage, recorded, served, awkward_tables):
     first, second = in_waves(recorded.distinct(), F.col("msg_offset"), 2)
     stage.replay_with_crashes(
@@ -118,6 +161,24 @@ def test_resends_are_dropped_however_they_are_spelled(spark, stage):
     assert sorted(map(tuple, kept)) == [(0, 5), (0, 6), (0, 9), (0, 10)]
 
 
+def test_the_resend_filter_reads_stored_fields_only_around_matching_digests(spark, stage, monkeypatch, capsys):
+    def send(*times: int) -> None:
+        wave = messages(spark, [(len(times), offset, body(Time=at)) for offset, at in enumerate(times)])
+        replay([wave], stage.inbox, lambda: loaders.start_resend_filter(stage.messages(), stage.output, stage.run))
+
+    def absent_from(rows, originals, *others):
+        originals.explain("formatted")
+        return dedup.absent_from(rows, originals, *others)
+
+    send(10, 20, 30, 90_000)
+    monkeypatch.setattr(loaders, "absent_from", absent_from)
+    send(5, 20, 90_001)
+    wide_scans = [scan for scan in capsys.readouterr().out.split("\n\n") if "ReadSchema" in scan and "v28" in scan]
+    assert len(wide_scans) == 1 and "day_slot=1" not in wide_scans[0]
+    assert "GreaterThanOrEqual(tx_time,20.0), LessThanOrEqual(tx_time,20.0)" in wide_scans[0]
+    assert spark.read.parquet(stage.output).count() == 6
+
+
 def test_the_consumer_resets_only_on_request_and_on_a_fresh_start(spark, stage, served):
     tables = ConsumerTables.under(stage.output)
 
@@ -148,6 +209,29 @@ def test_inserting_the_same_attempts_again_adds_nothing(spark, stage, awkward_ta
     assert_same_rows(spark.read.parquet(refused).select("insert_seq"), malformed)
 
 
+def test_the_inserter_reads_the_table_only_for_a_replayed_batch(spark, stage, monkeypatch):
+    online, refused, table_scans = f"{stage.output}/online", f"{stage.output}/refused", []
+    scan = loaders.append_absent
+    monkeypatch.setattr(loaders, "append_absent", lambda *arguments: table_scans.append(scan(*arguments)))
+
+    def attempts(*pairs: tuple[int, int]):
+        return frame(spark, [{"insert_seq": seq, "tx_uid": uid(number)} for seq, number in pairs], ATTEMPT_DDL)
+
+    def start():
+        return loaders.start_inserter(read_parquet_stream(spark, stage.inbox, ATTEMPT_DDL), online, refused, stage.run)
+
+    replay([attempts((1, 1), (2, 1), (3, 2), (3, 2))], stage.inbox, start)
+    insert_attempts(attempts((4, 3)), online, refused)
+    replay([attempts((1, 1), (5, 2), (6, 3), (7, 4))], stage.inbox, start)
+    assert not table_scans
+
+    for record in (stage.folder / "checkpoint" / "commits").glob("*1*"):
+        record.unlink()
+    replay([attempts((8, 4), (9, 5))], stage.inbox, start)
+    assert len(table_scans) == 1
+    assert sorted(row.insert_seq for row in spark.read.parquet(online).collect()) == [1, 3, 4, 7, 9]
+
+
 def test_published_messages_decode_to_the_source(spark, awkward_tables):
     published = streams.stream_publish(spark, awkward_tables).toArrow()
     source = f"SELECT tx_id, {ingest_sql.PRESENT_FIELDS} FROM card_transactions"
@@ -167,6 +251,32 @@ def test_the_consumer_accepts_exactly_what_a_crashing_publisher_sent(spark, stag
     assert spark.read.parquet(stage.output).count() == tables.read_online(spark).count() == 60
 
 
+def test_offsets_rise_without_gaps_across_batches_replays_and_publishers(spark, stage):
+    waves = [history(spark, [{"tx_id": 100 - 30 * wave - at} for at in range(30)]) for wave in range(3)]
+    stage.replay_with_crashes(
+        waves[:2], lambda: start_publisher(read_parquet_stream(spark, stage.inbox, HISTORY_DDL), stage.output, stage.run)
+    )
+    inbox, run = str(stage.folder / "other-inbox"), StreamRun(str(stage.folder / "other-publisher"))
+    replay(waves[2:], inbox, lambda: start_publisher(read_parquet_stream(spark, inbox, HISTORY_DDL), stage.output, run))
+
+    published = spark.read.parquet(stage.output).orderBy("msg_offset").toArrow().to_pandas()
+    assert sorted(published.tx_id) == list(range(11, 101))
+    for _, partition in published.groupby("msg_partition"):
+        assert partition.msg_offset.tolist() == list(range(len(partition)))
+        assert ((100 - partition.tx_id) // 30).is_monotonic_increasing
+
+
+def test_the_csv_loader_reports_hidden_files_and_other_headers(spark, stage):
+    swapped = ",".join(["Amount", *HEADER.split(",")[1:-2], "Time", "Class"])
+    Path(stage.inbox, "day").mkdir(parents=True)
+    for landed in ({"a.csv": HEADER, "_a.csv": HEADER, "swapped.csv": swapped, "_SUCCESS": ""}, {"day/.b.csv": HEADER}):
+        for name, header in landed.items():
+            Path(stage.inbox, name).write_text(header)
+        loaders.start_csv_loader(spark, stage.inbox, stage.output, stage.run).awaitTermination()
+    notices = [(Path(row.file_name).name, row.problem) for row in loaders.load_notices(spark, stage.output).collect()]
+    assert sorted(notices) == [(".b.csv", "hidden_name"), ("_a.csv", "hidden_name"), ("swapped.csv", "other_layout")]
+
+
 def test_each_csv_file_is_loaded_once(spark, stage):
     def land(name: str, *lines: str) -> None:
         (stage.folder / "inbox").mkdir(exist_ok=True)
