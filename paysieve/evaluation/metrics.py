@@ -78,11 +78,12 @@ def score_levels(
     ``frauds`` and ``normals`` count the rows at the threshold, ``running_*`` those at or above it, and
     ``total_*`` all rows of the group.
     """
-    levels = (
-        usable(scored, score)
-        .groupBy(*by, (F.col(score) + 0.0).alias("threshold"))
-        .agg(*class_counts(), *extra)
-    )
+    levels = usable(scored, score).groupBy(*by, (F.col(score) + 0.0).alias("threshold")).agg(*class_counts(), *extra)
+    return cumulate_levels(levels, by, n_blocks)
+
+
+def cumulate_levels(levels: DataFrame, by: Sequence[str], n_blocks: int | None = None) -> DataFrame:
+    """Add the running and total counts to one row of ``frauds`` and ``normals`` per group and ``threshold``."""
     from_top = checkpoint(levels).withColumn("_descent", -F.col("threshold"))
     return running_totals(from_top, by, ["_descent"], ["frauds", "normals"], n_blocks).drop("_descent")
 

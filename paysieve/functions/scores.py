@@ -34,6 +34,11 @@ class DecisionRule:
     inclusive: bool = False
     prefers_margin: bool = False
 
+    @property
+    def scale(self) -> str:
+        """The column of a scored row that the rule looks at."""
+        return "margin" if self.prefers_margin else "probability"
+
     def flags_probability(self, score: Column) -> Column:
         return score >= self.probability if self.inclusive else score > self.probability
 

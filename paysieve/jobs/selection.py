@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from paysieve.evaluation.metrics import ranking_metrics
 from paysieve.functions.scores import sigmoid
 from paysieve.functions.values import day_number, is_labelled, is_present
-from paysieve.jobs.reports import RunReport
+from paysieve.jobs.reports import RunLogs
 from paysieve.jobs.training import fit_and_report_boosted, holdout_rows, training_rows
 from paysieve.models.scoring import margin, margin_by_key
 from paysieve.models.store import save_ensemble
@@ -39,7 +39,7 @@ def cross_validate(
     out_of_fold = margin_by_key(spark, dict(enumerate(run_together(spark, fits))), "fold_no")
     scored = checkpoint(folded.select("tx_id", "tx_class", "fold_no", sigmoid(out_of_fold).alias("probability")))
 
-    report = RunReport(spark, report_dir, "cross_validation")
+    report = RunLogs(spark, report_dir).new_run("cross_validation")
     report.parameters({**asdict(settings), "n_folds": n_folds})
     report.write("fold_metrics", ranking_metrics(scored, ["fold_no"], "probability"))
     return scored
@@ -78,7 +78,7 @@ def search_parameters(
         "learning_rate DOUBLE, row_share DOUBLE, n_train BIGINT, n_holdout BIGINT, roc_auc DOUBLE, pr_auc DOUBLE, "
         "is_best BOOLEAN",
     )
-    report = RunReport(spark, report_dir, "parameter_search")
+    report = RunLogs(spark, report_dir).new_run("parameter_search")
     report.parameters({**asdict(settings), "learning_rate": learning_rates, "row_share": row_shares})
     return report.write("candidates", candidates.coalesce(1))
 
@@ -90,7 +90,7 @@ def train_with_anomaly_score(
     split = stratified_split(spark.read.parquet(anomaly_table), settings.seed)
 
     def fit(name: str, folder: str, inputs: Sequence[str]):
-        return fit_and_report_boosted(split, folder, report_dir, replace(settings, name=name), inputs=inputs)
+        return fit_and_report_boosted(split, folder, report_dir, replace(settings, name=name), inputs=inputs)[0]
 
     base, stacked = run_together(
         spark,
@@ -127,7 +127,7 @@ def backtest_daily_retraining(
             "tx_id", "tx_class", "day_no", "n_train", sigmoid(next_day).alias("probability")
         )
     )
-    report = RunReport(spark, report_dir, "daily_backtest")
+    report = RunLogs(spark, report_dir).new_run("daily_backtest")
     report.parameters(asdict(settings))
     report.write("day_metrics", ranking_metrics(scored, ["day_no"], "probability"))
     return scored

@@ -7,7 +7,7 @@ from paysieve.models.networks import DenseNetwork
 from paysieve.models.store import NODES_DDL, ensembles_from_nodes, load_ensemble, network_from_tables
 from paysieve.models.trees import TreeEnsemble
 from paysieve.operators.features import with_time_features
-from paysieve.schema import ATTEMPT_DDL, FIELDS_DDL, HISTORY_DDL, MESSAGE_DDL
+from paysieve.schema import ATTEMPT_DDL, FIELDS_DDL, HISTORY_DDL, MESSAGE_DDL, RUN_LOGS
 from paysieve.sources.tables import spread_if_small
 
 # Declared layouts spare every query a job that would only read Parquet footers.
@@ -18,9 +18,7 @@ TABLES = {
     "score_requests": "request_id BIGINT, received_at TIMESTAMP, request_body STRING",
     "online_tx": f"tx_uid STRING, {FIELDS_DDL}",
     "online_inserts": ATTEMPT_DDL,
-    "training_runs": "run_id BIGINT, run_name STRING, model_kind STRING, log_prefix STRING, started_at TIMESTAMP",
-    "run_scores": "run_id BIGINT, tx_id BIGINT, tx_class BIGINT, score DOUBLE",
-    "batch_losses": "run_id BIGINT, epoch_no INT, batch_no BIGINT, batch_rows INT, loss DOUBLE",
+    **RUN_LOGS,
     "model_inputs": (
         "feature_name STRING, input_no INT, classifier_center DOUBLE, classifier_spread DOUBLE, "
         "autoencoder_center DOUBLE, autoencoder_spread DOUBLE"

@@ -36,3 +36,10 @@ POSITION_DDL = "msg_partition INT, msg_offset BIGINT"
 MESSAGE_DDL = f"{POSITION_DDL}, received_at TIMESTAMP, payload STRING"
 HISTORY_DDL = f"tx_id BIGINT, {FIELDS_DDL}, tx_class BIGINT"
 ATTEMPT_DDL = f"tx_uid STRING, insert_seq BIGINT, {FIELDS_DDL}"
+
+# What trainings log: a row for each run, for each of its holdout rows and for each of its mini-batches.
+RUN_LOGS = {
+    "training_runs": "run_id BIGINT, run_name STRING, model_kind STRING, log_prefix STRING, started_at TIMESTAMP",
+    "run_scores": "run_id BIGINT, tx_id BIGINT, tx_class BIGINT, score DOUBLE",
+    "batch_losses": "run_id BIGINT, epoch_no INT, batch_no BIGINT, batch_rows INT, loss DOUBLE",
+}

@@ -29,61 +29,80 @@ BLOCK_ROWS = 100_000
 # No task, and no collect, takes in more partial results than this.
 FAN_IN = 32
 
-_DDL = "shard INT, data BINARY"
+PACKED_DDL = "shard INT, data BINARY"
 
-Block = tuple[np.ndarray, np.ndarray]
+Block = tuple[np.ndarray, ...]
 
 
-def _pack(shard: int, *arrays: np.ndarray) -> pa.Table:
+def pack(shard: int, *arrays: np.ndarray) -> pa.Table:
     buffer = io.BytesIO()
     for array in arrays:
         np.save(buffer, array)
     return pa.table({"shard": pa.array([shard], pa.int32()), "data": [buffer.getvalue()]})
 
 
-def _unpack(data: bytes, n_arrays: int) -> tuple[np.ndarray, ...]:
-    buffer = io.BytesIO(data)
-    return tuple(np.load(buffer) for _ in range(n_arrays))
+def _unpack(data: bytes) -> Block:
+    buffer, arrays = io.BytesIO(data), []
+    while buffer.tell() < len(data):
+        arrays.append(np.load(buffer))
+    return tuple(arrays)
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Block]]:
+    for batch in batches:
+        yield from zip(batch["shard"].to_pylist(), (_unpack(data.as_py()) for data in batch["data"]))
 
 
 def _add_in_order(parts: pa.Table) -> np.ndarray:
     in_order = parts["data"].take(np.argsort(parts["shard"].to_numpy()))
-    return sum(_unpack(data.as_py(), 1)[0].astype(np.float64) for data in in_order)
+    return sum(_unpack(data.as_py())[0].astype(np.float64) for data in in_order)
+
+
+def add_up(results: DataFrame, n_shards: int) -> np.ndarray | None:
+    """The sum of one packed array per shard, in a tree of tasks; None if there is none.
+
+    Sums are taken in shard order, so they give the same bits however their tasks are scheduled or retried.
+    """
+
+    def add(key: tuple, parts: pa.Table) -> pa.Table:
+        return pack(key[0].as_py(), _add_in_order(parts))
+
+    while n_shards > FAN_IN:
+        n_shards = math.ceil(n_shards / FAN_IN)
+        grouped = results.withColumn("sum_no", F.expr(f"int(shard DIV {FAN_IN})"))
+        results = grouped.repartitionById(n_shards, "sum_no").groupBy("sum_no").applyInArrow(add, PACKED_DDL)
+    parts = results.toArrow()
+    return _add_in_order(parts) if parts.num_rows else None
 
 
 @dataclass(frozen=True)
 class Shards:
-    """Random shards of labelled rows, one per task, each a sequence of (inputs, labels) blocks."""
+    """Random shards of labelled rows, one per task, each a sequence of blocks that start as (inputs, labels)."""
 
     blocks: DataFrame
     count: int
 
     def total(self, work: Callable[[object, int, Iterator[Block]], np.ndarray], state: object) -> np.ndarray | None:
-        """The sum of ``work(state, shard_no, blocks)`` over all shards; None if there are no rows.
-
-        Sums are taken in shard order, so a pass gives the same bits however its tasks are scheduled or retried.
-        """
+        """The sum of ``work(state, shard_no, blocks)`` over all shards; None if there are no rows."""
         shipped = broadcast_model(self.blocks.sparkSession, state)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            packed = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["data"].to_pylist()))
-            for shard, rows in groupby(packed, key=itemgetter(0)):
-                result = work(shipped.value, shard, (_unpack(data, 2) for _, data in rows))
-                yield from _pack(shard, result).to_batches()
-
-        def add(key: tuple, parts: pa.Table) -> pa.Table:
-            return _pack(key[0].as_py(), _add_in_order(parts))
-
-        results, n_results = self.blocks.mapInArrow(run, _DDL), self.count
-        while n_results > FAN_IN:
-            n_results = math.ceil(n_results / FAN_IN)
-            grouped = results.withColumn("sum_no", F.expr(f"int(shard DIV {FAN_IN})"))
-            results = grouped.repartitionById(n_results, "sum_no").groupBy("sum_no").applyInArrow(add, _DDL)
+            for shard, rows in groupby(_unpacked(batches), key=itemgetter(0)):
+                yield from pack(shard, work(shipped.value, shard, (block for _, block in rows))).to_batches()
+
         try:
-            parts = results.toArrow()
+            return add_up(self.blocks.mapInArrow(run, PACKED_DDL), self.count)
         finally:
             shipped.destroy()
-        return _add_in_order(parts) if parts.num_rows else None
+
+    def changed(self, change: Callable[[Block], Block]) -> "Shards":
+        """The same shards, checkpointed anew with ``change`` applied to every block."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard, block in _unpacked(batches):
+                yield from pack(shard, *change(block)).to_batches()
+
+        return Shards(checkpoint(self.blocks.mapInArrow(run, PACKED_DDL)), self.count)
 
 
 @contextmanager
@@ -107,7 +126,7 @@ def sharded(
     def pack_block(key: tuple, block: pa.Table) -> pa.Table:
         block = block.sort_by("tx_id")
         labels = block["tx_class"].to_numpy().astype(np.int8)
-        return _pack(key[0].as_py(), prepare(to_matrix(block["inputs"], width)), labels)
+        return pack(key[0].as_py(), prepare(to_matrix(block["inputs"], width)), labels)
 
     dealt = rows.select(
         F.pmod(draw(seed, "shard"), F.lit(n_shards)).cast("int").alias("shard"),
@@ -116,6 +135,6 @@ def sharded(
         "tx_class",
         as_array(inputs).alias("inputs"),
     )
-    packed = dealt.repartitionById(n_shards, "shard").groupBy("shard", "block").applyInArrow(pack_block, _DDL)
+    packed = dealt.repartitionById(n_shards, "shard").groupBy("shard", "block").applyInArrow(pack_block, PACKED_DDL)
     with cached(checkpoint(packed)) as blocks:
         yield Shards(blocks, n_shards)

@@ -4,7 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark import TaskContext
+from pyspark import SparkContext, TaskContext
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 from pytest import approx
@@ -13,13 +13,17 @@ from paysieve.functions.scores import MARGIN_HALF
 from paysieve.functions.values import as_array
 from paysieve.jobs import selection, training
 from paysieve.jobs.features import store_features
+from paysieve.jobs.reports import RunLogs
 from paysieve.models.networks import logistic_loss, sigmoid
 from paysieve.models.scoring import to_matrix, with_anomaly_score, with_scores
-from paysieve.models.store import ensembles_from_nodes, load_ensemble, load_network
+from paysieve.models.store import ensembles_from_nodes, load_ensemble, load_model, load_network
+from paysieve.operators.sampling import stratified_split
 from paysieve.operators.scaling import fit_scaling
+from paysieve.plans import runs
 from paysieve.schema import INPUTS
+from paysieve.sources.scratch import workspace
 from paysieve.sources.tables import overwrite
-from paysieve.training import boosting, networks, shards
+from paysieve.training import boosting, epochs, networks, shards
 from tests.support import by_key, history, random_transactions, roc_auc
 
 FEW_TREES = boosting.BoostingSettings("few_trees", n_trees=6, learning_rate=0.3, max_depth=3, row_share=0.8)
@@ -121,14 +125,14 @@ def test_the_boosting_job_learns_saves_and_reports(spark, feature_table, feature
 def test_the_classifier_job_learns_on_the_sample_tables(spark, sample_feature_table, tmp_path):
     scored = training.train_classifier(spark, sample_feature_table, *locations(tmp_path)).toArrow().to_pandas()
     holdout, losses = scored[scored.subset == "holdout"], report(spark, tmp_path, "losses", "step", "value")
-    assert roc_auc(holdout.tx_class, holdout.probability) > 0.75
+    assert roc_auc(holdout.tx_class, holdout.probability) > 0.85
     assert sorted(losses) == list(range(10)) and losses[9] < losses[0]
     reloaded = load_network(spark, locations(tmp_path)[0])
     np.testing.assert_allclose(sigmoid(reloaded.margins(scored[list(INPUTS)].to_numpy())), scored.probability)
 
 
 def test_a_resumed_training_ends_where_an_unbroken_one_does(spark, features, tmp_path):
-    settings, rows = replace(networks.CLASSIFIER, epochs=4, shard_rows=600), networks.trainable(features)
+    settings, rows = replace(networks.CLASSIFIER, epochs=4), networks.trainable(features)
     start = networks.TrainingState.starting_from(networks.new_network(settings, fit_scaling(features)), settings)
     unbroken = networks.fit_network(rows, start)
 
@@ -136,12 +140,68 @@ def test_a_resumed_training_ends_where_an_unbroken_one_does(spark, features, tmp
     (tmp_path / "_state-000000003.npz.unfinished").write_bytes(b"cut short")
     saved = networks.load_state(spark, str(tmp_path), settings)
     resumed = networks.fit_network(rows.repartition(3), saved, str(tmp_path))
-    assert len(saved.losses) == 2 and resumed.n_shards == 4 and resumed.losses == unbroken.losses
+    assert len(saved.losses) == 2 and resumed.losses == unbroken.losses
     np.testing.assert_array_equal(resumed.network.parameters, unbroken.network.parameters)
     with pytest.raises(ValueError, match="other settings"):
         networks.load_state(spark, str(tmp_path), replace(settings, seed=1))
 
 
+def test_every_epoch_deals_all_rows_into_fresh_full_batches(spark, monkeypatch):
+    monkeypatch.setattr(epochs, "STINT_BATCHES", 4)
+    with workspace(spark, "test") as work:
+        deck = epochs.Deck.of(spark.range(1003).selectExpr("id AS tx_id", "id"), batch_rows=10, seed=1, work=work)
+        deals = [[stint.collect() for stint in deck.stints(epoch)] for epoch in (0, 1)]
+    for stints in deals:
+        assert len(stints) == 5 and all(len({row.shard for row in stint}) == 6 for stint in stints)
+        assert sorted(row.id for stint in stints for row in stint) == list(range(1003))
+        assert np.bincount([row.batch_no for stint in stints for row in stint]).tolist() == [10] * 100 + [3]
+    before, after = ({row.id: row.batch_no for stint in stints for row in stint} for stints in deals)
+    assert len({(before[row], after[row]) for row in before}) > 800
+
+
+def test_models_do_not_depend_on_the_number_of_cores(features, monkeypatch):
+    settings, rows = replace(networks.CLASSIFIER, epochs=2), networks.trainable(features)
+    start = networks.TrainingState.starting_from(networks.new_network(settings, fit_scaling(features)), settings)
+    monkeypatch.setattr(epochs, "STINT_BATCHES", 2)
+    monkeypatch.setattr(boosting, "_TASK_GROWTH_ROWS", 300)
+
+    def fitted_on(n_cores: int) -> tuple:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
+        state = networks.fit_network(rows.repartition(n_cores), start)
+        trees = boosting.fit_boosted(boosting.training_set(rows.repartition(n_cores)), replace(FEW_TREES, n_trees=3))
+        return state.losses, state.network.parameters.tolist(), trees.threshold.tolist()
+
+    assert fitted_on(2) == fitted_on(8)
+
+
+def test_every_training_becomes_a_run_of_its_own_in_the_logs(spark, feature_table, tmp_path):
+    settings, (model_dir, report_dir) = replace(networks.CLASSIFIER, epochs=2), locations(tmp_path)
+    training.train_classifier(spark, feature_table, model_dir, report_dir, settings)
+    scored = training.train_classifier(spark, feature_table, model_dir, report_dir, settings)
+    training.train_boosted(spark, feature_table, model_dir, report_dir, FEW_TREES)
+
+    logs, n_rows = RunLogs(spark, report_dir), dict(scored.groupBy("subset").count().collect())
+    first, second, trees = ranked = runs.run_leaderboard(spark, report_dir).orderBy("run_id").collect()
+    assert [run.model_kind for run in ranked] == ["network", "network", "boosted_subsampled"]
+    assert [run.run_rank for run in ranked] == [2, 3, 1] and first[1:-1] == approx(second[1:-1])
+    assert (first.n_scored, first.last_epoch, trees.last_epoch) == (n_rows["holdout"], 1, None)
+    assert first.last_loss == approx(report(spark, tmp_path, "losses", "step", "value")[1])
+    assert {row.n_rows for row in runs.epoch_loss(spark, report_dir).collect()} == {n_rows["train"]}
+    areas = spark.read.parquet(f"{report_dir}/metrics").where("metric = 'roc_auc'").select("run_id", "metric_value")
+    assert dict(areas.collect()) == approx({run.run_id: run.roc_auc for run in ranked})
+    assert [load_model(spark, logs.model_location(run.run_id)).name for run in ranked] == [run.run_name for run in ranked]
+
+
+def test_the_holdout_curve_equals_a_count_over_all_rows_after_each_tree(spark, feature_table, features, tmp_path):
+    curve = training.train_with_holdout_curve(spark, feature_table, *locations(tmp_path), FEW_TREES)
+    model = load_ensemble(spark, locations(tmp_path)[0])
+    rows, labels = matrix(training.holdout_rows(stratified_split(features)))
+    margins = np.concatenate([model.value[leaves] for _, leaves in model.leaves(rows)]).cumsum(axis=1)
+    for tree_no, (row, so_far) in enumerate(zip(curve.orderBy("tree_no").collect(), margins.T, strict=True), 1):
+        precision = np.mean([labels[so_far >= margin].mean() for margin in so_far[labels == 1]])
+        assert tuple(row) == approx((tree_no, len(rows), labels.sum(), logistic_loss(so_far, labels).mean(), precision))
+
+
 def test_the_autoencoder_job_scores_every_row_and_finds_fraud(spark, sample_feature_table, tmp_path):
     features = spark.read.parquet(sample_feature_table)
     table = training.train_autoencoder(spark, sample_feature_table, str(tmp_path / "anomalies"), *locations(tmp_path))
@@ -172,7 +232,8 @@ def test_fine_tuning_equals_full_batch_adam_on_one_machine(features, classifier)
     assert networks.fine_tune(features.limit(0), classifier, expected_rows=0)[1:] == (0, [])
 
 
-def test_refitted_leaves_equal_newton_boosting_on_one_machine(spark, features, small_tables):
+def test_refitted_leaves_equal_newton_boosting_on_one_machine(spark, features, small_tables, monkeypatch):
+    monkeypatch.setattr(boosting, "_TREES_PER_STORED_MARGIN", 2)
     nodes = spark.read.parquet(f"{small_tables}/tree_nodes.parquet").where("tree_no <= 5")
     model = ensembles_from_nodes(nodes)["challenger"]
     refitted, n_rows = boosting.refit_leaves(features, model, expected_rows=12_000)
