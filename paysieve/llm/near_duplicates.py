@@ -4,8 +4,10 @@ Documents with equal shingle sets are collapsed first. The rest meet in buckets,
 is never expanded into all its pairs, and none is capped:
 
 1. Every member is compared with its bucket's smallest id alone. That settles groups of near copies in linear work.
-2. Where a bucket still holds several components, their members are compared across components, in tiles of bounded
-   size. Only pairs that pass the likelihood test leave a tile.
+2. Where a bucket still holds several components, an exact :mod:`prefix filter <paysieve.llm.prefix_filter>` names the
+   pairs across them that could be similar at all.
+
+In both steps a pair must pass the likelihood test on its sketches before its texts are fetched and compared.
 """
 
 from collections.abc import Iterable, Iterator
@@ -18,19 +20,16 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.llm.arrays import binary_array, bounded_runs, flat_bytes, offsets_of, ranges, run_heads, run_offsets
-from paysieve.llm.batches import per_text, text_bytes, whole_groups
+from paysieve.llm.arrays import binary_array, flat_bytes, offsets_of
+from paysieve.llm.batches import per_text, text_bytes
 from paysieve.llm.components import LINK_DDL, connected_components
+from paysieve.llm.prefix_filter import in_tile_order, pairs_in_tiles, prefix_tiles
 from paysieve.llm.setsketch import REGISTER, SetSketch
 from paysieve.llm.shingles import confirm_links, hashed_sets
 from paysieve.operators.dedup import first_per_key
 from paysieve.runtime import broadcast_if_small
 from paysieve.sources.scratch import Workspace, stored, workspace
 
-BLOCK_MEMBERS = 512
-_PAIRS_AT_ONCE = 16_384
-_TILE = ("bucket", "first_block", "second_block")
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -101,7 +100,7 @@ def _named_texts(docs: DataFrame) -> DataFrame:
 def _sketch_texts(similarity: Similarity, texts: pa.Array) -> tuple:
     sets = hashed_sets(texts, similarity.shingle_words)
     sizes = np.array([len(hashes) for hashes in sets])
-    registers = similarity.sketch.of_sets(np.concatenate(sets), offsets_of(sizes))
+    registers = similarity.sketch.of_sets(np.concatenate(sets).view(np.uint64), offsets_of(sizes))
     digests = [xxhash.xxh3_128_digest(hashes) for hashes in sets]
     return sizes, digests, binary_array(registers, np.arange(len(sets) + 1) * registers[0].nbytes)
 
@@ -114,9 +113,10 @@ def _link_sets(sets: DataFrame, named: DataFrame, similarity: Similarity, work:
     """The connected components of the links between distinct shingle sets."""
     members = work.store(_bucket_members(sets, similarity, work))
     pivot_pairs = work.store(members.selectExpr("node", "pivot AS other").distinct())
-    involved = pivot_pairs.selectExpr("explode(array(node, other)) AS node").distinct()
-    candidates = work.store(sets.join(involved, "node", "left_semi"))
-    wanted = broadcast_if_small(candidates.select("node", "text_hash"), candidates.count())
+    involved = work.store(pivot_pairs.selectExpr("explode(array(node, other)) AS node").distinct())
+    n_involved = involved.count()
+    candidates = work.store(sets.join(broadcast_if_small(involved, n_involved), "node", "left_semi"))
+    wanted = broadcast_if_small(candidates.select("node", "text_hash"), n_involved)
     texts = named.join(wanted, ["node", "text_hash"], "left_semi").withColumn("n_bytes", F.length("text"))
     texts = work.store(first_per_key(texts, ["node"], ["text_hash"]))
     sketches = candidates.select("node", "n_shingles", "registers")
@@ -125,9 +125,10 @@ def _link_sets(sets: DataFrame, named: DataFrame, similarity: Similarity, work:
         return work.store(confirm_links(pairs, texts, similarity.shingle_words, similarity.percent))
 
     components = connected_components(confirmed(work.store(_screen_pairs(pivot_pairs, sketches, similarity))), work)
-    tiles = _open_tiles(work.store(_with_component(members.drop("pivot"), components)), work).join(sketches, "node")
-    ordered = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "block")
-    open_pairs = work.store(ordered.mapInArrow(partial(_screen_tiles, similarity), LINK_DDL))
+    unsettled = work.store(_unsettled(work.store(_with_component(members.drop("pivot"), components)), work))
+    tiles = prefix_tiles(_elements(unsettled.join(texts, "node"), similarity, work), similarity.percent, work)
+    tiles = in_tile_order(tiles.join(sketches.drop("n_shingles"), "node"))
+    open_pairs = work.store(tiles.mapInArrow(partial(_screen_tiles, similarity), LINK_DDL).distinct())
     if open_pairs.isEmpty():
         return components
     return connected_components(components.union(confirmed(open_pairs)), work)
@@ -137,13 +138,27 @@ def _bucket_members(sets: DataFrame, similarity: Similarity, work: Workspace) ->
     """A row for each band in which a set agrees with one of smaller id; the smallest there is the ``pivot``."""
     width = similarity.band_registers * REGISTER.itemsize
     bands = sets.selectExpr("node", "registers", f"explode(sequence(0, {similarity.bands - 1})) AS band").selectExpr(
-        "node", "band", f"xxhash64(band, substring(registers, band * {width} + 1, {width})) AS bucket"
+        "node", f"xxhash64(band, substring(registers, band * {width} + 1, {width})) AS bucket"
     )
     buckets = bands.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
     shared = work.store(buckets.where("size > 1").drop("size"))
     return bands.join(broadcast_if_small(shared, shared.count()), "bucket").where("node != pivot")
 
 
+def _unsettled(members: DataFrame, work: Workspace) -> DataFrame:
+    """The members, with their components, of the buckets that hold more than one component."""
+    spread = members.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("is_mixed"))
+    mixed = work.store(spread.where("is_mixed"))
+    return members.join(mixed, "bucket", "left_semi").select("node", "component").distinct()
+
+
+def _elements(texts: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
+    """One row for each distinct shingle of each text."""
+    shingles = per_text(lambda some: [hashed_sets(some, similarity.shingle_words)], "shingles ARRAY<BIGINT>")
+    sets = work.store(texts.withColumns(shingles).select("node", "component", "shingles"))
+    return sets.selectExpr("node", "component", "size(shingles) AS n_shingles", "explode(shingles) AS shingle")
+
+
 def _screen_pairs(pairs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """Those pairs whose sketches leave it open that they reach the threshold."""
 
@@ -158,53 +173,12 @@ def _screen_pairs(pairs: DataFrame, sketches: DataFrame, similarity: Similarity)
     return pairs.join(sketches, "node").join(others, "other").mapInArrow(screen, LINK_DDL)
 
 
-def _open_tiles(members: DataFrame, work: Workspace) -> DataFrame:
-    """Copy the members of buckets with several components into tiles, each of which joins two blocks of them.
-
-    The bucket's largest component fills the last blocks, and these need not meet each other.
-    """
-    counted = members.groupBy("bucket", "component").count()
-    totals = counted.groupBy("bucket").agg(
-        F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("size")
-    )
-    layouts = totals.where("size > largest.count").selectExpr(
-        "bucket",
-        "largest.component AS main",
-        f"ceil((size - largest.count) / {BLOCK_MEMBERS}) AS n_rest",
-        f"ceil(largest.count / {BLOCK_MEMBERS}) AS n_main",
-    )
-    block = "if(component = main, n_rest + pmod(xxhash64(node), n_main), pmod(xxhash64(node), n_rest))"
-    met = "explode(sequence(0, if(component = main, n_rest, n_rest + n_main) - 1))"
-    copies = members.join(work.store(layouts), "bucket").selectExpr("*", f"{block} AS block", f"{met} AS met")
-    tile = ("bucket", "least(block, met) AS first_block", "greatest(block, met) AS second_block")
-    return copies.selectExpr(*tile, "block", "band", "node", "component")
-
-
 def _screen_tiles(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The plausible pairs across components. A pair is left to the first band that it shares, and so comes once."""
-    for tiles in whole_groups(batches, _TILE):
-        node, component, band, size = (tiles[name].to_numpy() for name in ("node", "component", "band", "n_shingles"))
-        registers = similarity.registers(tiles["registers"])
-        for pairs in _pairs_in_tiles(tiles):
-            pairs = pairs[:, component[pairs[0]] != component[pairs[1]]]
-            pairs = pairs[:, 100 * size[pairs].min(axis=0) >= similarity.percent * size[pairs].max(axis=0)]
-            agree = np.equal(*registers[pairs]).reshape(-1, similarity.bands, similarity.band_registers)
-            pairs = pairs[:, agree.all(axis=2).argmax(axis=1) == band[pairs[0]]]
-            estimate = similarity.sketch.compare(*registers[pairs], *size[pairs])
-            ends = node[pairs[:, estimate.may_reach(similarity.percent / 100)]]
-            yield pa.record_batch({"node": ends.max(axis=0), "other": ends.min(axis=0)})
-
-
-def _pairs_in_tiles(tiles: pa.RecordBatch) -> Iterator[np.ndarray]:
-    """Row numbers to compare: a row meets the later rows of its own block, or those of the tile's second block."""
-
-    def run_ends(*names: str) -> np.ndarray:
-        heads = run_heads(*(tiles[name].to_numpy() for name in names))
-        return run_offsets(heads)[np.cumsum(heads)]
-
-    rows = np.arange(tiles.num_rows)
-    one_block = tiles["first_block"].to_numpy() == tiles["second_block"].to_numpy()
-    firsts = np.where(one_block, rows + 1, run_ends(*_TILE, "block"))
-    counts = run_ends(*_TILE) - firsts
-    for some in bounded_runs(offsets_of(counts), _PAIRS_AT_ONCE):
-        yield np.stack([np.repeat(rows[some], counts[some]), ranges(firsts[some], counts[some])])
+    """The pairs of the prefix filter's tiles that share a band and pass the likelihood test."""
+    for tiles, pairs in pairs_in_tiles(batches):
+        registers, sizes = similarity.registers(tiles["registers"]), tiles["n_shingles"].to_numpy()
+        agree = np.equal(*registers[pairs]).reshape(-1, similarity.bands, similarity.band_registers)
+        pairs = pairs[:, agree.all(axis=2).any(axis=1)]
+        estimate = similarity.sketch.compare(*registers[pairs], *sizes[pairs])
+        ends = tiles["node"].to_numpy()[pairs[:, estimate.may_reach(similarity.percent / 100)]]
+        yield pa.record_batch({"node": ends.max(axis=0), "other": ends.min(axis=0)})

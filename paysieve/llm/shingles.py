@@ -48,7 +48,7 @@ def hashed_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     hashes = np.zeros(offsets[-1], np.uint64)
     for column in columns:
         hashes = mix(hashes + word_hashes[column])
-    return _distinct_by_text(hashes, offsets)
+    return _distinct_by_text(hashes.view(np.int64), offsets)
 
 
 def numbered_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
