@@ -81,13 +81,17 @@ def _is_original(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Calibration:
-    """A logistic curve from a few measures of a text to the probability of label 1."""
+    """A logistic curve from a few measures of a text to the probability of label 1.
+
+    Measures count up to the ``ceilings`` met in training, so that an outsize text is not judged by extrapolation.
+    """
 
     intercept: float
     weights: np.ndarray
+    ceilings: np.ndarray
 
     def __call__(self, measures: np.ndarray) -> np.ndarray:
-        return _logistic(self.intercept + (measures * self.weights).sum(axis=1))
+        return _logistic(self.intercept + (np.minimum(measures, self.ceilings) * self.weights).sum(axis=1))
 
     @staticmethod
     def fit(measures: np.ndarray, sample: LabelledSample, ridge: float = 0.1) -> "Calibration":
@@ -98,7 +102,7 @@ class Calibration:
         """
         labels = sample.labels
         if len(set(labels.tolist())) < 2:
-            return Calibration(np.inf if labels.any() else -np.inf, np.zeros(measures.shape[1]))
+            return Calibration(np.inf if labels.any() else -np.inf, *np.zeros((2, measures.shape[1])))
         design = np.column_stack([np.ones(len(labels)), measures])
         counts = np.where(labels, sample.base_rate / labels.mean(), (1 - sample.base_rate) / (1 - labels.mean()))
 
@@ -112,7 +116,7 @@ class Calibration:
             curvature = (design.T * (counts * chances * (1 - chances))) @ design + ridge * np.eye(len(weights))
             step = np.linalg.solve(curvature, design.T @ (counts * (chances - labels)) + ridge * weights)
             weights = min((weights - share * step for share in (1, 0.5, 0.1, 0)), key=loss)
-        return Calibration(weights[0], weights[1:])
+        return Calibration(weights[0], weights[1:], measures.max(axis=0))
 
 
 def _logistic(margins: np.ndarray) -> np.ndarray:

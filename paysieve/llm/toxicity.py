@@ -10,7 +10,6 @@ evidence calibrated on texts that the dictionaries have not seen, and the strong
 score. A toxic passage thus counts wherever it stands in a long text.
 """
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -39,20 +38,24 @@ THRESHOLD = 0.3
 ORDINARY_BYTES = 128 << 10
 TOXIC_BYTES = 32 << 10
 _WORD_BYTES = ASCII_LETTERS | ASCII_DIGITS | BEYOND_ASCII
-# A word sets toxic text apart if it is this many nats likelier that 9 in 10 of its documents are toxic than that it
-# has nothing to do with the label.
-_MIN_WORD_EVIDENCE = 5.0
-# Thresholds in bytes: on what the toxic dictionary saves over the ordinary one, and on what a window costs under it.
+# A word's evidence is how much likelier, in nats, it is that nine in ten of its documents are toxic than that it has
+# nothing to do with the label. The bar is raised until shuffled labels let only a small share as many words over it.
+_EVIDENCE_BARS = np.arange(4, 100, 0.5)
+_CHANCE_WORD_SHARE = 0.03
+# Thresholds in bytes: on what the toxic dictionary saves over the ordinary one, and on what a window costs under it
+# beyond a word that it holds whole, for which it always has the probe.
 _SAVING_STEPS = (1, 2, 3, 4, 5)
-_COST_STEPS = (6, 7, 8, 9)
+_COST_STEPS = (1, 2, 3, 5)
+_PROBE = b"\x03\x04\x05\x06\x07"
 _N_GRADES = 1 + len(_SAVING_STEPS) * (len(_COST_STEPS) + 1)
 # Zstandard stores a very short input as it is. Between two runs of one byte, a window is always really compressed.
 _MARGIN = b"\x01" * 16
 _FILLER = b"\x02"
 
 
-def _marked(words: Iterable[bytes]) -> bytes:
-    return b"".join(b"<%b>" % word for word in words)
+def _marked(word: bytes) -> bytes:
+    """The marks tie matches to the ends of words, and make a stem of four letters long enough to match."""
+    return b"<[%b>" % word
 
 
 @dataclass(frozen=True)
@@ -64,17 +67,19 @@ class Dictionaries:
 
     def grades(self, words: pa.Array) -> np.ndarray:
         """The grade of each window; 0 where the toxic dictionary saves nothing."""
-        windows = [2 * _MARGIN, *(b"%b<%b>%b" % (_MARGIN, word, _MARGIN) for word in words.to_numpy(False))]
+        windows = [_MARGIN + _marked(word) + _MARGIN for word in (_PROBE, *words.to_numpy(False))]
         toxic, ordinary = _compressed_lengths(self.toxic, windows), _compressed_lengths(self.ordinary, windows)
-        saving, cost = np.digitize(ordinary[1:] - toxic[1:], _SAVING_STEPS), np.digitize(toxic[1:] - toxic[0], _COST_STEPS)
+        saving = np.digitize(ordinary[1:] - toxic[1:], _SAVING_STEPS)
+        cost = np.digitize(toxic[1:] - toxic[0], _COST_STEPS)
         return np.where(saving > 0, saving + len(_SAVING_STEPS) * cost, 0).astype(np.uint8)
 
 
 def _compressed_lengths(content: bytes, windows: list[bytes]) -> np.ndarray:
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_GREEDY, window_log=19, hash_log=17, chain_log=17, search_log=5, min_match=6
+        strategy=zstandard.STRATEGY_GREEDY, window_log=19, hash_log=20, chain_log=18, search_log=6, min_match=6
     )
-    dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    # The last eight bytes of a dictionary are never matched.
+    dictionary = zstandard.ZstdCompressionDict(content + 8 * _FILLER, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
     compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress
     return np.fromiter(map(len, map(compress, windows)), np.int64, len(windows))
@@ -105,9 +110,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, bound: SampleBound = Sample
 
     def train(rows: np.ndarray) -> Dictionaries:
         uses = is_first & np.isin(owners, rows)
-        by_label = (words.ids[uses & (sample.labels == label)[owners]] for label in (0, 1))
-        counts = [np.bincount(ids, minlength=len(words.vocabulary)) for ids in by_label]
-        return _train_dictionaries(words.vocabulary, *counts)
+        shuffled = sample.labels.copy()
+        shuffled[rows] = np.random.default_rng(0).permutation(shuffled[rows])
+        is_toxic, by_chance = ((marks == 1)[owners[uses]] for marks in (sample.labels, shuffled))
+        return _train_dictionaries(words.vocabulary, words.ids[uses], is_toxic, by_chance)
 
     for learned, tried in sample.folds():
         places = ranges(words.offsets[tried], words.counts[tried])
@@ -134,25 +140,34 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return scored.where(F.col("score") < threshold).select("row.*")
 
 
-def _train_dictionaries(vocabulary: pa.Array, in_ordinary: np.ndarray, in_toxic: np.ndarray) -> Dictionaries:
-    """Fill the dictionaries, given the number of ordinary and of toxic documents that have each word."""
-    lengths = np.diff(flat_bytes(vocabulary)[1]) + len(_marked([b""]))
+def _train_dictionaries(
+    vocabulary: pa.Array, uses: np.ndarray, is_toxic: np.ndarray, by_chance: np.ndarray
+) -> Dictionaries:
+    """Fill the dictionaries from each document's distinct words, given their true and their shuffled labels."""
+    lengths = np.diff(flat_bytes(vocabulary)[1]) + len(_marked(b""))
 
     def content(merit: np.ndarray, max_bytes: int) -> bytes:
         """The best words that fit, the very best last, where offsets are cheapest."""
         ranked = np.argsort(-merit, kind="stable")[: np.count_nonzero(merit > 0)]
         ranked = ranked[lengths[ranked] <= max_bytes // 100]
-        return _marked(vocabulary.take(ranked[np.cumsum(lengths[ranked]) <= max_bytes][::-1]).to_pylist())
-
-    share = (in_toxic.sum() + 0.5) / (in_toxic.sum() + in_ordinary.sum() + 1)
-    purity = max(0.9, (1 + share) / 2)
-    evidence = in_toxic * np.log(purity / share) + in_ordinary * np.log((1 - purity) / (1 - share))
-    sets_apart = evidence > _MIN_WORD_EVIDENCE
-    common = 8 * _FILLER + content(np.where(sets_apart, 0, in_ordinary), ORDINARY_BYTES)
+        fitting = vocabulary.take(ranked[np.cumsum(lengths[ranked]) <= max_bytes])
+        return b"".join(map(_marked, reversed(fitting.to_pylist())))
+
+    evidence, chance = (_word_evidence(uses, flags, len(vocabulary)) for flags in (is_toxic, by_chance))
+    safe_bars = (bar for bar in _EVIDENCE_BARS if (chance > bar).sum() <= _CHANCE_WORD_SHARE * (evidence > bar).sum())
+    sets_apart = evidence > next(safe_bars, np.inf)
+    in_ordinary = np.bincount(uses[~is_toxic], minlength=len(vocabulary))
+    common = content(np.where(sets_apart, 0, in_ordinary), ORDINARY_BYTES) + _marked(_PROBE)
     toxic = content(np.where(sets_apart, evidence, 0), TOXIC_BYTES)
     return Dictionaries(common + toxic, common + _FILLER * len(toxic))
 
 
+def _word_evidence(uses: np.ndarray, is_toxic: np.ndarray, n_words: int) -> np.ndarray:
+    share = (is_toxic.sum() + 0.5) / (len(is_toxic) + 1)
+    purity = max(0.9, (1 + share) / 2)
+    return np.bincount(uses, np.where(is_toxic, np.log(purity / share), np.log((1 - purity) / (1 - share))), n_words)
+
+
 def _weigh_grades(grades: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
     """Smoothed log ratios, so that a grade which never occurred weighs nothing."""
     share = (is_toxic.sum() + 0.5) / (len(is_toxic) + 1)
@@ -170,11 +185,15 @@ def _first_uses(words: Words) -> np.ndarray:
 
 
 def _measures(words: Words, grades: np.ndarray, evidence: np.ndarray) -> np.ndarray:
-    """Per text: its strongest stretch of evidence, the same with each word counted once, and its log length."""
+    """Per text: its strongest stretch of evidence, the same with each word counted once, and its log length.
+
+    By chance alone the strongest stretch grows with the logarithm of the length, which is therefore taken off.
+    """
     is_first, strongest = _first_uses(words), np.zeros((len(words.counts), 2))
     for number, (start, end) in enumerate(pairwise(words.offsets)):
         weights = evidence[grades[start:end]]
         sums = np.zeros((2, end - start + 1))
         np.cumsum([weights, weights * is_first[start:end]], axis=1, out=sums[:, 1:])
         strongest[number] = (sums - np.minimum.accumulate(sums, axis=1)).max(axis=1)
-    return np.column_stack([np.arcsinh(strongest / 4), np.log1p(words.counts / 100)])
+    log_lengths = np.log1p(words.counts / 100)[:, None]
+    return np.hstack([np.arcsinh(np.maximum(strongest - log_lengths, 0) / 4), log_lengths])
