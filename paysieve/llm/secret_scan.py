@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from paysieve.llm.arrays import ASCII_DIGITS, ASCII_LETTERS, BEYOND_ASCII, split_words
 from paysieve.llm.batches import per_text, text_bytes, text_slices
 from paysieve.llm.guessing import MAX_PATTERN_CHARS, Guesser
+from paysieve.operators.ordering import with_row_numbers
 from paysieve.runtime import broadcast_model
+from paysieve.sources.scratch import workspace
 
 MIN_GUESS_BITS = 30.0
 PLACEHOLDER = "[SECRET]"
@@ -65,7 +67,10 @@ def fit_guesser(docs: DataFrame, n_words: int = 30_000, min_count: int = 5) -> G
     counted = docs.select(text_bytes().alias("text")).mapInArrow(_count_words, "word BINARY, uses BIGINT")
     totals = counted.groupBy("word").agg(F.sum("uses").alias("uses")).where(F.col("uses") >= min_count)
     words = totals.withColumn("word", F.expr("make_valid_utf8(string(word))")).where(F.col("word").rlike(r"^\p{L}+$"))
-    return Guesser(row.word.lower() for row in words.orderBy(F.desc("uses"), "word").take(n_words))
+    with workspace(docs.sparkSession, "word-counts") as work:
+        ranked = with_row_numbers(work.store(words.selectExpr("word", "-uses AS rarity")), [], ["rarity", "word"])
+        frequent = ranked.where(F.col("row_no") <= n_words).select("row_no", "word").toArrow()
+    return Guesser(word.lower() for word in frequent.sort_by("row_no")["word"].to_pylist())
 
 
 def with_secrets(docs: DataFrame, guesser: Guesser, min_bits: float = MIN_GUESS_BITS) -> DataFrame:
