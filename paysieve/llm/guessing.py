@@ -1,5 +1,6 @@
 """How many guesses a password costs an attacker who knows the usual patterns (after Wheeler, USENIX Security 2016)."""
 
+import heapq
 import math
 import re
 from collections.abc import Iterable, Iterator
@@ -17,6 +18,7 @@ SHIFTED_ROWS = ("!@#$%^&*()_+", "QWERTYUIOP{}", 'ASDFGHJKL:"', "ZXCVBNM<>?")
 LOOKALIKES = str.maketrans("@4310$57", "aaeiosst")
 
 MAX_PATTERN_CHARS = 24
+MAX_BITS = 256.0
 PIECE_BITS = 2.0
 _KEYS = {
     key: (row, column)
@@ -33,8 +35,10 @@ _WHOLE_YEAR = re.compile(r"(?:19|20)\d\d", re.ASCII)
 
 
 def brute_force_bits(character: str) -> float:
-    """What trying every character of its kind costs: digits, letters of one case, or all others."""
-    return math.log2(100 if not character.isascii() else 10 if character.isdigit() else 26 if character.isalpha() else 33)
+    """What trying every character of its kind costs: digits, letters of one case, signs, or what is not ASCII."""
+    if not character.isascii():
+        return math.log2(100)
+    return math.log2(10 if character.isdigit() else 26 if character.isalpha() else 33)
 
 
 class Guesser:
@@ -52,22 +56,30 @@ class Guesser:
         return self.segment(value)[0]
 
     def segment(self, value: str) -> tuple[float, list[tuple[str, str]]]:
-        """The least cost of ``value``, and its pieces as (pattern, text). Time is linear in the length."""
-        best = [(0.0, 0, "")] + [(math.inf, 0, "")] * len(value)
-        forced = (math.inf, 0)
-        for start, character in enumerate(value):
+        """The least cost of ``value``, and its pieces as (pattern, text); :data:`MAX_BITS` and none if it is dearer.
+
+        Costs only ever rise, so a place that cannot be reached within that limit need not be gone on from. The work
+        is thereby small even for a value of megabytes.
+        """
+        best, forced, places = {0: (0.0, 0, "")}, {}, [0]
+        while places and (start := heapq.heappop(places)) < len(value):
             before = best[start][0] + PIECE_BITS
-            cost, forced_from = min(forced, (before, start))
-            forced = (cost + brute_force_bits(character), forced_from)
-            best[start + 1] = min(best[start + 1], (*forced, "brute_force"))
-            for pattern, end, cost in self.patterns(value, start):
-                best[end] = min(best[end], (before + cost, start, pattern))
+            so_far, forced_from = min(forced.get(start, (math.inf, 0)), (before, start))
+            forced[start + 1] = (so_far + brute_force_bits(value[start]), forced_from)
+            offers = [(end, (before + cost, start, pattern)) for pattern, end, cost in self.patterns(value, start)]
+            for end, offer in [(start + 1, (*forced[start + 1], "brute_force")), *offers]:
+                if offer < best.get(end, (MAX_BITS,)):
+                    if end not in best:
+                        heapq.heappush(places, end)
+                    best[end] = offer
+        if len(value) not in best:
+            return MAX_BITS, []
         pieces, end = [], len(value)
         while end:
             _, start, pattern = best[end]
             pieces.append((pattern, value[start:end]))
             end = start
-        return best[-1][0], pieces[::-1]
+        return best[len(value)][0], pieces[::-1]
 
     def patterns(self, value: str, start: int) -> Iterator[tuple[str, int, float]]:
         """Every pattern that begins at ``start``, with its end and its cost."""
@@ -91,15 +103,15 @@ class Guesser:
                 yield length, math.log2(self.ranks[word]) + disguises
 
     def _repeats(self, value: str, start: int) -> Iterator[tuple[int, float]]:
-        """A repeat costs its shortest unit and its count. It may exceed the pattern limit only from where it begins."""
+        """A repeat costs its shortest unit and its count. A long one must cover nearly all of its run."""
         for length in range(1, MAX_PATTERN_CHARS // 2 + 1):
             unit = value[start : start + length]
             if value.startswith(unit, start + length) and unit not in (2 * unit)[1:-1]:
                 limit = start + MAX_PATTERN_CHARS if value.endswith(unit, 0, start) else len(value)
-                cost, count = self.bits(unit) - PIECE_BITS, 1
-                while value.startswith(unit, start + count * length, limit):
-                    count += 1
-                    yield start + count * length, cost + math.log2(count)
+                run = re.compile(f"(?:{re.escape(unit)})++").match(value, start, limit)
+                cost, ends = self.bits(unit) - PIECE_BITS, range(start + 2 * length, run.end() + 1, length)
+                for end in {*ends[:MAX_PATTERN_CHARS], *ends[-MAX_PATTERN_CHARS:]}:
+                    yield end, cost + math.log2((end - start) / length)
 
 
 def _dates(ahead: str) -> Iterator[tuple[int, float]]:

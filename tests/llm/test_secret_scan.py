@@ -8,9 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from paysieve.llm.guessing import PIECE_BITS, Guesser, brute_force_bits
+from paysieve.llm.guessing import MAX_BITS, PIECE_BITS, Guesser, brute_force_bits
 from paysieve.llm.secret_scan import fit_guesser, redact_secrets, with_secrets
-from tests.llm.corpus import LONG_TEXT, documents, odd_documents, prose
+from tests.llm.corpus import LONG_TEXT, documents, odd_documents
 from tests.support import assert_same_rows
 
 GUESSER = Guesser(["summer", "horse", "staple"])
@@ -18,7 +18,7 @@ ACCESS_KEY = "AKIA" + "MADEUP0123456789"
 HEX = "9f3b7c1e5a8d2046fb91c7e3"
 
 
-@given(st.lists(st.sampled_from(["horse", "P@ss", "1999", "12.05.", "qwe", "rt", "x", "7", "aa", "é", "!"]), max_size=6))
+@given(st.lists(st.sampled_from("horse P@ss 1999 12.05. qwe rt x 7 aa é !".split()), max_size=6))
 @settings(deadline=None)
 def test_the_cost_is_the_least_of_all_segmentations(parts):
     value = "".join(parts)
@@ -34,13 +34,14 @@ def test_the_cost_is_the_least_of_all_segmentations(parts):
 
 
 def test_each_pattern_is_recognized():
-    pieces = [("word", "Summ3r"), ("date", "24.12.1987"), ("brute_force", "k#8Lz"), ("walk", "1qaz"), ("repeat", "hmhmhm")]
-    assert GUESSER.segment("".join(text for _, text in pieces))[1] == pieces
+    pieces = {"word": "Summ3r", "date": "24.12.1987", "brute_force": "k#8Lz", "walk": "1qaz", "repeat": "hmhmhm"}
+    assert GUESSER.segment("".join(pieces.values()))[1] == list(pieces.items())
 
 
-def test_long_values_take_linear_time_and_runs_stay_cheap():
-    assert GUESSER.bits("x" * 5000) == pytest.approx(PIECE_BITS + math.log2(26 * 5000))
-    assert GUESSER.bits(prose(4000).replace(" ", "")) > 10_000
+def test_values_of_megabytes_are_priced_and_runs_stay_cheap():
+    assert GUESSER.bits("x" * 5_000_000) == pytest.approx(PIECE_BITS + math.log2(26 * 5_000_000))
+    assert GUESSER.bits("x" * 5_000_000 + HEX) > 100
+    assert GUESSER.segment(LONG_TEXT.replace(" ", "")) == (MAX_BITS, [])
 
 
 def spans(spark, texts: list[str | None], guesser: Guesser = GUESSER) -> list[list[tuple[str, str]]]:
