@@ -15,6 +15,9 @@ MIN_BOOTSTRAP_CLASS_ROWS = 10
 
 _DRAWN_BINS = 800_000
 
+# So many doubles in an array take the room of one ordinary row in a broadcast.
+_CUTS_PER_BROADCAST_ROW = 32
+
 
 def approximate_ranking_metrics(scored: DataFrame, by: Sequence[str], n_cuts: int = 1023) -> DataFrame:
     """Estimate ROC AUC and average precision without sorting or shuffling the scores.
@@ -27,7 +30,7 @@ def approximate_ranking_metrics(scored: DataFrame, by: Sequence[str], n_cuts: in
     shares = f"from_json('{np.linspace(0, 1, n_cuts).tolist()}', 'array<double>')"
     sketch = F.expr(f"array_distinct(percentile_approx(score, {shares}, {10 * n_cuts})) AS cuts")
     cuts = checkpoint(rows.where("tx_class = 1").groupBy(*by).agg(sketch))
-    cuts = broadcast_if_small(cuts, cuts.count() * n_cuts)
+    cuts = broadcast_if_small(cuts, cuts.count() * n_cuts // _CUTS_PER_BROADCAST_ROW)
 
     steps, found = [], "0"
     for bit in reversed(range(n_cuts.bit_length())):

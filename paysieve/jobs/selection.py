@@ -6,8 +6,8 @@ of its time waiting between short Spark jobs.
 
 from collections.abc import Sequence
 from dataclasses import asdict, replace
-from functools import partial
-from itertools import product
+from functools import partial, reduce
+from itertools import batched, product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ from paysieve.sources.tables import overwrite
 from paysieve.training.boosting import QUICK, SUBSAMPLED, BoostingSettings, fit_boosted, training_set
 
 MAX_BACKTEST_DAYS = 10_000
+_MODELS_PER_BROADCAST = 32
 
 
 def cross_validate(
@@ -119,14 +120,16 @@ def backtest_daily_retraining(
         n_rows, n_fraud = n_rows + day_rows, n_fraud + day_frauds
 
     vectors = training_set(dated, keep=["day_no"])
-    fits = [partial(fit_boosted, vectors.where(F.col("day_no") < day_no), settings) for day_no in history_rows]
-    next_day = margin_by_key(spark, dict(zip(history_rows, run_together(spark, fits))), "day_no")
-    scored_days = F.broadcast(small_frame(spark, history_rows.items(), "day_no BIGINT, n_train BIGINT"))
-    scored = checkpoint(
-        dated.join(scored_days, "day_no").select(
-            "tx_id", "tx_class", "day_no", "n_train", sigmoid(next_day).alias("probability")
-        )
-    )
+
+    def score_days(lot: tuple[int, ...]) -> DataFrame:
+        fits = [partial(fit_boosted, vectors.where(F.col("day_no") < day_no), settings) for day_no in lot]
+        next_day = margin_by_key(spark, dict(zip(lot, run_together(spark, fits))), "day_no")
+        sizes = small_frame(spark, [(day_no, history_rows[day_no]) for day_no in lot], "day_no BIGINT, n_train BIGINT")
+        rows = dated.where(F.col("day_no").isin(*lot)).join(F.broadcast(sizes), "day_no")
+        return rows.select("tx_id", "tx_class", "day_no", "n_train", sigmoid(next_day).alias("probability"))
+
+    lots = list(batched(history_rows, _MODELS_PER_BROADCAST)) or [()]
+    scored = checkpoint(reduce(DataFrame.union, map(score_days, lots)))
     report = RunLogs(spark, report_dir).new_run("daily_backtest")
     report.parameters(asdict(settings))
     report.write("day_metrics", ranking_metrics(scored, ["day_no"], "probability"))

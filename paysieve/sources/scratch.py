@@ -1,7 +1,8 @@
 """Intermediate tables in the shared folder, which outlive any executor and cut the lineage of long plans."""
 
+import threading
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,18 @@ from paysieve.runtime import scratch_folder, session_settings
 from paysieve.sources.files import locate
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_CHANGING_SETTING = threading.Lock()
 
 
 def _write_and_read(frame: DataFrame, location: str) -> DataFrame:
-    """Later steps read the table, so Spark may free the shuffle files behind it as soon as it is written."""
-    with session_settings(frame.sparkSession, _RELEASE_SHUFFLES):
+    """Later steps read the table, so Spark may free the shuffle files behind it as soon as it is written.
+
+    Only one thread at a time changes that setting, or the last to finish might restore another's value.
+    """
+    with ExitStack() as stack:
+        if _CHANGING_SETTING.acquire(blocking=False):
+            stack.callback(_CHANGING_SETTING.release)
+            stack.enter_context(session_settings(frame.sparkSession, _RELEASE_SHUFFLES))
         frame.write.parquet(location)
     return frame.sparkSession.read.schema(frame.schema).parquet(location)
 
@@ -35,7 +43,7 @@ class Workspace:
         return _write_and_read(frame, next(self._locations))
 
     def store_parts(self, frame: DataFrame, column: str, values: Iterable[int]) -> Iterator[DataFrame]:
-        """Compute ``frame`` once, and give the rows with each of the ``values`` of ``column`` as a table of their own."""
+        """Compute ``frame`` once, and give one table for each of the ``values`` of ``column``."""
         location = next(self._locations)
         frame.write.parquet(location, partitionBy=column)
         reader = frame.sparkSession.read.schema(frame.drop(column).schema)

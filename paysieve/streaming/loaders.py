@@ -47,7 +47,7 @@ def start_inserter(attempts: DataFrame, online_table: str, refused_table: str, r
     spark = attempts.sparkSession
     stored_ids = _stream_stored_ids(spark, online_table, f"{run.checkpoint}/stored")
     sightings = _valid_ids(attempts).selectExpr("*", "false AS is_stored").union(stored_ids.selectExpr("*", "true"))
-    totals = sightings.groupBy("tx_uid").agg(F.count("*").alias("n_attempts"), F.bool_or("is_stored").alias("is_stored"))
+    totals = sightings.groupBy("tx_uid").agg(F.count("*").alias("n_attempts"), F.max("is_stored").alias("is_stored"))
 
     def insert(batch: DataFrame, batch_id: int) -> None:
         is_replay = files.exists(spark, f"{run.checkpoint}/begun/{batch_id}")

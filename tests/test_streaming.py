@@ -253,11 +253,13 @@ def test_the_consumer_accepts_exactly_what_a_crashing_publisher_sent(spark, stag
 
 def test_offsets_rise_without_gaps_across_batches_replays_and_publishers(spark, stage):
     waves = [history(spark, [{"tx_id": 100 - 30 * wave - at} for at in range(30)]) for wave in range(3)]
-    stage.replay_with_crashes(
-        waves[:2], lambda: start_publisher(read_parquet_stream(spark, stage.inbox, HISTORY_DDL), stage.output, stage.run)
-    )
-    inbox, run = str(stage.folder / "other-inbox"), StreamRun(str(stage.folder / "other-publisher"))
-    replay(waves[2:], inbox, lambda: start_publisher(read_parquet_stream(spark, inbox, HISTORY_DDL), stage.output, run))
+
+    def publisher(inbox: str, run: StreamRun):
+        return lambda: start_publisher(read_parquet_stream(spark, inbox, HISTORY_DDL), stage.output, run)
+
+    stage.replay_with_crashes(waves[:2], publisher(stage.inbox, stage.run))
+    other_inbox = str(stage.folder / "other-inbox")
+    replay(waves[2:], other_inbox, publisher(other_inbox, StreamRun(str(stage.folder / "other-publisher"))))
 
     published = spark.read.parquet(stage.output).orderBy("msg_offset").toArrow().to_pandas()
     assert sorted(published.tx_id) == list(range(11, 101))

@@ -189,7 +189,7 @@ def test_every_training_becomes_a_run_of_its_own_in_the_logs(spark, feature_tabl
     assert {row.n_rows for row in runs.epoch_loss(spark, report_dir).collect()} == {n_rows["train"]}
     areas = spark.read.parquet(f"{report_dir}/metrics").where("metric = 'roc_auc'").select("run_id", "metric_value")
     assert dict(areas.collect()) == approx({run.run_id: run.roc_auc for run in ranked})
-    assert [load_model(spark, logs.model_location(run.run_id)).name for run in ranked] == [run.run_name for run in ranked]
+    assert all(load_model(spark, logs.model_location(run.run_id)).name == run.run_name for run in ranked)
 
 
 def test_the_holdout_curve_equals_a_count_over_all_rows_after_each_tree(spark, feature_table, features, tmp_path):
