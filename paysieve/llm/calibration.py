@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from paysieve.llm.batches import text_bytes, text_slices
 from paysieve.llm.shingles import hashed_sets
 from paysieve.operators.dedup import first_per_key
+from paysieve.operators.ordering import with_row_numbers
 from paysieve.runtime import broadcast_if_small, small_frame
 from paysieve.sources.scratch import workspace
 
@@ -48,16 +49,16 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> L
     known = labels.select("doc_id", F.col("label").cast("int").alias("label")).where("label IN (0, 1)").distinct()
     texts = docs.select("doc_id", text_bytes().alias("text")).withColumn("text_hash", F.xxhash64("text"))
     sizes = texts.select("doc_id", "text_hash", F.length("text").alias("n_bytes")).join(known, "doc_id")
-    chosen = []
     with workspace(docs.sparkSession, "labelled-texts") as work:
-        sizes = work.store(sizes.drop("doc_id").distinct())
-        base_rate = sizes.selectExpr("(count_if(label = 1) + 0.5D) / (count(*) + 1)").first()[0]
-        for label in (0, 1):
-            room = bound.bytes
-            for row in sizes.where(F.col("label") == label).orderBy("text_hash").take(bound.rows):
-                if row.n_bytes <= room:
-                    room -= row.n_bytes
-                    chosen.append((row.text_hash, label))
+        ranked = with_row_numbers(work.store(sizes.drop("doc_id").distinct()), ["label"], ["text_hash"])
+        offered = ranked.where(F.col("row_no") <= bound.rows).collect()
+    chosen, room, n_texts = [], [bound.bytes] * 2, [0, 0]
+    for row in sorted(offered):
+        n_texts[row.label] = row.group_rows
+        if row.n_bytes <= room[row.label]:
+            room[row.label] -= row.n_bytes
+            chosen.append((row.text_hash, row.label))
+    base_rate = (n_texts[1] + 0.5) / (sum(n_texts) + 1)
     wanted = broadcast_if_small(small_frame(docs.sparkSession, chosen, "text_hash BIGINT, label BIGINT"), len(chosen))
     fetched = first_per_key(texts.drop("doc_id").join(wanted, "text_hash"), ["text_hash", "label"], ["text_hash"])
     sample = fetched.toArrow().sort_by([("text_hash", "ascending"), ("label", "ascending")])
