@@ -13,6 +13,7 @@ from paysieve.llm.inputs import TOXICITY_HOLDOUT, read_table, training_labels
 from paysieve.llm.near_duplicates import drop_near_duplicates
 from paysieve.llm.packing import pack_documents
 from paysieve.llm.secret_scan import PLACEHOLDER, fit_guesser, redact_secrets
+from paysieve.llm.token_files import write_token_files
 from paysieve.llm.tokenizing import Encoder, tokenizer_file
 from paysieve.llm.toxicity import drop_toxic, fit_toxicity
 from paysieve.sources.scratch import stored, workspace
@@ -55,11 +56,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, each reading the Parquet table that the one before it wrote."""
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, each reading the Parquet table that the one before it wrote.
+
+    Returns where each piece of a document goes. A new ``token_folder`` receives the tokens that the pieces refer to.
+    """
     docs = read_table(spark, sf_dir, "documents")
     *cleaning, (last_name, last_stage) = STAGES
     with workspace(spark, "corpus") as work:
         for _, stage in cleaning:
             docs = work.store(stage(spark, docs, sf_dir))
+        if token_folder:
+            write_token_files(docs, token_folder, Encoder(tokenizer_file()))
         return stored(last_stage(spark, docs, sf_dir), last_name)
