@@ -1,4 +1,8 @@
-"""The tables that the corpus queries expect in a data folder, and their division into folds."""
+"""The tables that the corpus queries expect in a data folder, and their division into folds.
+
+``documents`` has ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``. ``labels`` gives some of them a
+``quality`` and a ``toxic`` mark of 0 or 1, and ``benchmark`` has an ``item_id`` and a ``text`` for each test item.
+"""
 
 from dataclasses import dataclass
 
@@ -7,15 +11,8 @@ from pyspark.sql import functions as F
 
 from paysieve.plans.inputs import table_path
 
-TABLES = {
-    "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
-    "labels": "doc_id BIGINT, quality INT, toxic INT",
-    "benchmark": "item_id BIGINT, text STRING",
-}
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with at least the columns in :data:`TABLES`. Ids may be of any width, and item ids also text."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -60,7 +60,7 @@ def _tiles(members: DataFrame, work: Workspace) -> DataFrame:
     block = "if(component = main, n_rest + pmod(xxhash64(node), n_main), pmod(xxhash64(node), n_rest)) AS block"
     met = "explode(sequence(0, if(component = main, n_rest, n_rest + n_main) - 1)) AS met"
     copies = members.join(work.store(layouts), "shingle").selectExpr(*members.columns, block, met)
-    return copies.selectExpr("*", "least(block, met) AS first_block", "greatest(block, met) AS second_block").drop("met")
+    return copies.selectExpr("* EXCEPT (met)", "least(block, met) first_block", "greatest(block, met) second_block")
 
 
 def in_tile_order(tiles: DataFrame) -> DataFrame:

@@ -96,7 +96,7 @@ def _send(blocks: DataFrame, n_ranges: int, n_tasks: int) -> DataFrame:
     """Give each key range its share of the tasks; spans that are already found spread over all of them."""
     share = n_tasks // n_ranges
     own = f"key_range * {share} + spark_partition_id() % {share}"
-    routed = blocks.withColumn("task", F.expr(f"int(if(key_range = {_FOUND}, spark_partition_id() % {n_tasks}, {own}))"))
+    routed = blocks.selectExpr("*", f"int(if(key_range = {_FOUND}, spark_partition_id() % {n_tasks}, {own})) AS task")
     return routed.repartitionById(n_tasks, "task").drop("task")
 
 

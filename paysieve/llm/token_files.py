@@ -140,7 +140,8 @@ def _read_part(folder: str, part: dict) -> Iterator[pa.RecordBatch]:
         for first in range(0, part["n_documents"], _DOCUMENTS_AT_ONCE):
             last = min(first + _DOCUMENTS_AT_ONCE, part["n_documents"])
             offsets = _values(offset_file, OFFSET, first, last + 1).astype(np.int64)
-            doc_ids = pa.array(_values(id_file, DOC_ID, first, last), mask=np.arange(first, last) < part["n_without_id"])
+            has_no_id = np.arange(first, last) < part["n_without_id"]
+            doc_ids = pa.array(_values(id_file, DOC_ID, first, last), mask=has_no_id)
             for rows in bounded_runs(offsets, _TOKENS_AT_ONCE):
                 places = offsets[rows.start : rows.stop + 1]
                 ids = _values(token_file, id_type, places[0], places[-1]).astype("<u4")

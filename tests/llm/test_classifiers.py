@@ -51,14 +51,16 @@ def quality(spark):
 
 def test_toxic_passages_count_anywhere_and_in_forms_never_seen(spark, toxicity):
     inflected = insulting(1001, ending="ish!").upper()
-    texts = [insulting(1000), inflected, f"{LONG_TEXT} {insulting(1002)}", prose(100, 1003), LONG_TEXT, junk(1), "", None]
-    assert [score >= 0.3 for score in scores(with_toxicity(documents(spark, texts), toxicity))] == [True] * 3 + [False] * 5
-    assert ids_of(drop_toxic(documents(spark, texts), toxicity)) == [3, 4, 5, 6, 7]
+    toxic = [insulting(1000), inflected, f"{LONG_TEXT} {insulting(1002)}"]
+    docs = documents(spark, [*toxic, prose(100, 1003), LONG_TEXT, junk(1), "", None])
+    assert [score >= 0.3 for score in scores(with_toxicity(docs, toxicity))] == [True] * 3 + [False] * 5
+    assert ids_of(drop_toxic(docs, toxicity)) == [3, 4, 5, 6, 7]
 
 
 def test_quality_is_judged_on_the_whole_text(spark, quality):
-    texts = [prose(100, 1000), LONG_TEXT, *map(junk, range(1001, 1004)), f"{prose(400)} {' '.join(map(junk, range(90)))}"]
-    assert [score >= 0.3 for score in scores(with_quality(documents(spark, texts), quality))] == [True] * 2 + [False] * 4
+    good_start = " ".join([prose(400), *map(junk, range(90))])
+    docs = documents(spark, [prose(100, 1000), LONG_TEXT, *map(junk, range(1001, 1004)), good_start])
+    assert [score >= 0.3 for score in scores(with_quality(docs, quality))] == [True] * 2 + [False] * 4
 
 
 def test_every_odd_row_gets_a_probability(spark, toxicity, quality):

@@ -44,7 +44,7 @@ def test_the_path_is_as_good_as_that_of_the_word_by_word_recurrence(seed, n_stat
 
 
 def test_mixed_text_is_cut_where_its_language_changes(spark, model):
-    parts = {"aa": speech("aa", 30), "bb": speech("bb", 3000).upper(), "cc": "«ми»"[1:], "dd": speech("dd", 10)}
+    parts = {"aa": speech("aa", 30), "bb": speech("bb", 3000).upper(), "cc": "ми…", "dd": speech("dd", 10)}
     row = with_languages(documents(spark, [" ".join(parts.values())]), model).first()
     assert [(span.lang, row.text[span.start : span.end].strip()) for span in row.lang_spans] == list(parts.items())
     assert row.lang_pred == "bb" and 0.95 < row.score < 1

@@ -25,9 +25,9 @@ def sketches(*sets: range) -> np.ndarray:
 
 
 def test_sketches_merge_into_the_sketch_of_the_union():
-    left, right, single, nothing, both = sketches(range(700), range(400, 9000), range(9000, 9001), range(0), range(9001))
-    assert np.array_equal(SKETCH.union(SKETCH.union(left, right), single), both)
-    assert single.all() and not nothing.any()
+    left, right, one, none, whole = sketches(range(700), range(400, 9000), range(9000, 9001), range(0), range(9001))
+    assert np.array_equal(SKETCH.union(SKETCH.union(left, right), one), whole)
+    assert one.all() and not none.any()
 
 
 @pytest.mark.parametrize("n_left, n_right, n_shared", [(70, 70, 60), (300, 400, 300), (4, 3, 3), (500, 100, 50)])

@@ -11,11 +11,12 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from paysieve.llm import queries, queries_sql
-from paysieve.llm.inputs import TABLES, read_table
+from paysieve.llm.inputs import read_table
+from paysieve.llm.token_files import read_token_files
 from paysieve.llm.tokenizing import tokenizer_file
 from paysieve.runtime import small_frame
 from paysieve.sources.scratch import stored
-from tests.llm.corpus import ODD_TEXTS, odd_documents, run_sql, sample_texts, write_tables
+from tests.llm.corpus import ODD_TEXTS, TABLES, odd_documents, run_sql, sample_texts, write_tables
 from tests.support import assert_same_rows
 
 QUERIES = [
@@ -115,7 +116,8 @@ def test_each_stage_removes_what_is_planted_for_it(spark, medium_tables):
         f"{clean('c')} {item}",
         f"{clean('d')} password=k8Lzq2Vw9x",
     ]
-    docs = small_frame(spark, [(at, text, "en", f"s{at}", len(text)) for at, text in enumerate(texts)], TABLES["documents"])
+    rows = [(number, text, "en", f"source{number}", len(text)) for number, text in enumerate(texts)]
+    docs = small_frame(spark, rows, TABLES["documents"])
     results = stage_by_stage(spark, docs, medium_tables)
     kept = {name: sorted(row.doc_id for row in result.collect()) for name, result in results.items()}
     assert list(kept.values()) == [[0, 2, 3, 4], [0, 3, 4], [0, 4], [0, 4], [0, 4]]
@@ -131,10 +133,12 @@ def test_odd_rows_go_through_all_stages(spark, medium_tables):
     assert results["secrets"].count() == results["packing"].where("token_start = 0").count() == 14
 
 
-def test_the_pipeline_packs_most_documents_and_no_flawed_one(spark, tables):
-    packed = corpus_pipeline.run(spark, tables)
+def test_the_pipeline_packs_most_documents_and_no_flawed_one(spark, tables, tmp_path):
+    packed = corpus_pipeline.run(spark, tables, token_folder=str(tmp_path))
     texts = sample_texts(tables)
     kept = {row.doc_id for row in packed.collect()}
     assert 0.7 * len(texts) < len(kept) == len({texts[doc_id] for doc_id in kept})
-    assert not kept & {row.doc_id for row in queries.benchmark_contamination(spark, tables).where("n_hit > 0").collect()}
+    assert queries.benchmark_contamination(spark, tables).where("contaminated").join(packed, "doc_id").isEmpty()
+    lengths = packed.groupBy("doc_id").agg(F.sum("n_tokens").alias("n_tokens"))
+    assert_same_rows(lengths, read_token_files(spark, str(tmp_path)).select("doc_id", "n_tokens"))
     assert packed.groupBy("bin_id").sum("n_tokens").agg(F.max("sum(n_tokens)")).first()[0] == 2048
