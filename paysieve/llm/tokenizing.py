@@ -3,24 +3,25 @@
 import json
 import os
 from functools import cached_property
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from paysieve.llm.arrays import ASCII_LETTERS, binary_array, byte_class, flat_bytes
+from paysieve.llm.arrays import ASCII_LETTERS, binary_array, bounded_runs, byte_class, flat_bytes, offsets_of
 from paysieve.llm.batches import per_text
 from paysieve.runtime import broadcast_model
 
 _VISIBLE_ASCII = byte_class(bytes(range(0x21, 0x7F)))
 # The first bytes of the two-byte characters from U+00C0 on, none of which is white space.
 _TWO_BYTE_LEADS = byte_class(bytes(range(0xC3, 0xE0)))
-_REMEMBERED_PIECES = 400_000
-_REMEMBERED_PIECE_BYTES = 40
-_PIECES_AT_ONCE = 2_000
+_REMEMBERED_BYTES = 4 << 20
+_JOINED_PIECES = 64
+_BYTES_PER_CALL = 64 << 10
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -45,7 +46,7 @@ class Encoder:
         added = "".join(token["content"] for token in parsed["added_tokens"]).encode()
         self._cuts_words = _splits_at_words(parsed)
         self._punctuation = byte_class(b".,;:!?") & ~byte_class(added)
-        self._known: dict[bytes, bytes] = {}
+        self._known = self._known_ids = pa.array([], pa.large_binary())
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -56,16 +57,33 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """How many bytes each id spells: one per character of a byte-level token, or an added token's own text."""
+        lengths = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+            lengths[number] = len(token.content.encode())
+        return np.bincount(list(lengths), list(lengths.values())).astype(np.int64)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the offset of each text in them."""
-        data, offsets = flat_bytes(texts)
-        is_cut = self._certain_boundaries(data) if self._cuts_words else np.zeros(len(data) + 1, dtype=bool)
+        """The ids of all texts end to end, and the offset of each text in them. Invalid UTF-8 becomes U+FFFD."""
+        data, offsets = flat_bytes(_valid_utf8(texts))
+        ids, starts = (self._encode_by_piece if self._cuts_words else self._encode_whole)(data, offsets)
+        return np.insert(ids, starts[1:], self.end_id), starts + np.arange(len(starts))
+
+    def _encode_whole(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        strings, ids = [data[start:end].tobytes().decode() for start, end in pairwise(offsets)], []
+        for some in bounded_runs(offsets, _BYTES_PER_CALL):
+            ids += [result.ids for result in self._tokenizer.encode_batch_fast(strings[some], add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), self.id_type), offsets_of([len(own) for own in ids])
+
+    def _encode_by_piece(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        is_cut = self._certain_boundaries(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces = pc.dictionary_encode(binary_array(data, cuts))
-        encoded, places = flat_bytes(self._encode_pieces(pieces.dictionary).take(pieces.indices))
-        starts = places[np.searchsorted(cuts, offsets)] // self.id_type.itemsize
-        return np.insert(encoded.view(self.id_type), starts[1:], self.end_id), starts + np.arange(len(starts))
+        encoded, places = flat_bytes(self._ids_of_pieces(pieces.dictionary).take(pieces.indices))
+        return encoded.view(self.id_type), places[np.searchsorted(cuts, offsets)] // self.id_type.itemsize
 
     def _certain_boundaries(self, data: np.ndarray) -> np.ndarray:
         """Between a visible character and a space or line end, a letter and punctuation, and after a lone line end."""
@@ -78,28 +96,45 @@ class Encoder:
         is_cut[2:-1] |= ends_visible[:-2] & is_line_end[1:-1] & visible[2:]
         return is_cut
 
-    def _encode_pieces(self, distinct: pa.Array) -> pa.Array:
-        pieces = distinct.to_numpy(False).tolist()
-        encoded = list(map(self._known.get, pieces))
-        new = [number for number, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(new), _PIECES_AT_ONCE):
-            numbers = new[first : first + _PIECES_AT_ONCE]
-            strings = [pieces[number].decode(errors="replace") for number in numbers]
-            for number, result in zip(numbers, self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)):
-                encoded[number] = np.array(result.ids, self.id_type).tobytes()
-                if len(self._known) < _REMEMBERED_PIECES and len(pieces[number]) <= _REMEMBERED_PIECE_BYTES:
-                    self._known[pieces[number]] = encoded[number]
-        return pa.array(encoded, pa.large_binary())
+    def _ids_of_pieces(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each distinct piece, as bytes. The first pieces met, and so all common ones, are remembered."""
+        wanted_as = pc.index_in(self._known, pieces)
+        known = wanted_as.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(pieces)), known)
+        new = pieces.take(unknown)
+        new_ids = self._encode_new(new)
+        ids = pa.concat_arrays([self._known_ids.filter(wanted_as.is_valid()), new_ids])
+        if len(flat_bytes(self._known)[0]) + len(flat_bytes(new)[0]) <= _REMEMBERED_BYTES:
+            self._known = pa.concat_arrays([self._known, new])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return ids.take(np.argsort(np.concatenate([known, unknown])))
+
+    def _encode_new(self, pieces: pa.Array) -> pa.Array:
+        """Pieces share a string wherever they meet at a certain boundary, and their ids are parted again by length."""
+        data, offsets = flat_bytes(pieces)
+        is_parted = ~self._certain_boundaries(data)[offsets]
+        is_parted[::_JOINED_PIECES] = True
+        ids, _ = self._encode_whole(data, offsets[is_parted])
+        return binary_array(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets) * ids.itemsize)
+
+
+def _valid_utf8(texts: pa.Array) -> pa.Array:
+    try:
+        return texts.cast(pa.large_string())
+    except pa.ArrowInvalid:
+        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.large_string())
 
 
 def _splits_at_words(definition: dict) -> bool:
-    """Whether the tokenizer applies the byte-level word pattern to the unchanged text, and nothing else."""
+    """Whether the tokenizer applies the byte-level word pattern to the unchanged text, and its tokens spell it."""
     splitter = definition["pre_tokenizer"] or {}
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
+        and all(character in definition["model"]["vocab"] for character in pre_tokenizers.ByteLevel.alphabet())
+        and not any(definition["model"].get(mark) for mark in ("continuing_subword_prefix", "end_of_word_suffix"))
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in definition["added_tokens"])
         and not any(character.isspace() for token in definition["added_tokens"] for character in token["content"])
     )

@@ -34,6 +34,10 @@ def test_cutting_texts_never_changes_their_ids(encoder, plain_ids, texts):
     assert [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])] == list(map(plain_ids, texts))
 
 
+def test_invalid_bytes_are_encoded_as_replacement_characters(encoder, plain_ids):
+    assert encoder.encode(pa.array([b"cut \xc3 short\xff"]))[0].tolist() == plain_ids("cut \ufffd short\ufffd")
+
+
 def test_another_kind_of_tokenizer_gets_whole_texts():
     path, text = tokenizer_file("word_bpe_49k.json"), "Two Words, and\nmore.  Here"
     expected = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
