@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.evaluation.metrics import ranking_metrics
-from paysieve.functions.scores import sigmoid
+from paysieve.functions.scores import ABOVE_HALF, sigmoid
 from paysieve.functions.values import day_number, is_labelled, is_present
 from paysieve.jobs.reports import RunLogs
 from paysieve.jobs.training import fit_and_report_boosted, holdout_rows, training_rows
-from paysieve.models.scoring import margin, margin_by_key
+from paysieve.models.scoring import margin, margin_by_key, with_scores
 from paysieve.models.store import save_ensemble
 from paysieve.operators.features import with_time_features
 from paysieve.operators.sampling import stratified_folds, stratified_split
@@ -57,8 +57,9 @@ def search_parameters(
 ) -> DataFrame:
     """Try every mix of rate and row share on one holdout, and save the model with the best average precision.
 
-    Ties go to the lower rate, then the lower share.
+    Ties go to the lower rate, then the lower share. The winner is logged as a run.
     """
+    report = RunLogs(spark, report_dir).new_run("parameter_search")
     split = stratified_split(spark.read.parquet(feature_table), settings.seed)
     vectors, holdout = training_set(training_rows(split)), holdout_rows(split)
     grid = sorted(product(learning_rates, row_shares))
@@ -70,7 +71,8 @@ def search_parameters(
     measured = {row.candidate: (row.roc_auc, row.pr_auc) for row in ranking_metrics(scored, ["candidate"]).collect()}
     areas = [measured.get(candidate, (None, None)) for candidate in range(len(grid))]
     best = max(range(len(grid)), key=lambda candidate: areas[candidate][1] or 0.0)
-    save_ensemble(spark, models[best], model_dir)
+    for location in (model_dir, report.model_location):
+        save_ensemble(spark, models[best], location)
 
     sizes = vectors.count(), holdout.count()
     candidates = small_frame(
@@ -79,8 +81,9 @@ def search_parameters(
         "learning_rate DOUBLE, row_share DOUBLE, n_train BIGINT, n_holdout BIGINT, roc_auc DOUBLE, pr_auc DOUBLE, "
         "is_best BOOLEAN",
     )
-    report = RunLogs(spark, report_dir).new_run("parameter_search")
-    report.parameters({**asdict(settings), "learning_rate": learning_rates, "row_share": row_shares})
+    report.parameters({**asdict(mixes[best]), "learning_rates": learning_rates, "row_shares": row_shares})
+    report.holdout(with_scores(holdout, models[best]), ABOVE_HALF)
+    report.finish("boosted_subsampled")
     return report.write("candidates", candidates.coalesce(1))
 
 

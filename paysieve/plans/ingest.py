@@ -60,9 +60,9 @@ def database_url(spark: SparkSession) -> str:
     return spark.conf.get(DATABASE_SETTING, None) or embedded_url(spark)
 
 
-def loaded_database(spark: SparkSession, data_dir: str) -> OnlineDatabase:
+def loaded_database(spark: SparkSession, data_dir: str, table: str = "online_tx") -> OnlineDatabase:
     """The online table loaded afresh into the session's database."""
-    database = OnlineDatabase(spark, database_url(spark))
+    database = OnlineDatabase(spark, database_url(spark), table)
     database.create(reset=True)
     database.insert_absent(read_table(spark, data_dir, "online_tx"))
     return database
