@@ -1,5 +1,6 @@
 """Connected components by alternating star operations (Kiveris et al., 2014), in logarithmically many steps."""
 
+import math
 from collections.abc import Iterable, Iterator
 from itertools import batched
 
@@ -12,17 +13,23 @@ from paysieve.operators.skew import salt, spread_over_salts
 from paysieve.sources.scratch import Workspace
 
 LINK_DDL = "node BIGINT, other BIGINT"
+LINKS_PER_TASK = 500_000
 _BATCHES_AT_ONCE = 100
 
 
 def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     """Turn links between ``node`` and ``other`` into one link from each node to the smallest of its component.
 
-    That smallest node has no row itself. Links may repeat and point either way.
+    That smallest node has no row itself. Links may repeat and point either way; they are read twice.
     """
-    links = work.store(links.select("node", "other").mapInArrow(_contract, LINK_DDL))
+    n_tasks = max(1, math.ceil(links.count() / LINKS_PER_TASK))
+
+    def contracted(rows: DataFrame) -> DataFrame:
+        return work.store(rows.select("node", "other").coalesce(n_tasks).mapInArrow(_contract, LINK_DDL))
+
+    links = contracted(links)
     while not _is_star_forest(links):
-        links = work.store(_small_star(_large_star(links)).mapInArrow(_contract, LINK_DDL))
+        links = contracted(_small_star(_large_star(links)))
     return links
 
 

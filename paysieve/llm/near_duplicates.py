@@ -3,7 +3,7 @@
 Documents with equal shingle sets are collapsed first. The rest meet in buckets, one per band of registers. A bucket
 is never expanded into all its pairs, and none is capped:
 
-1. Every member is compared with its bucket's smallest id alone. That settles groups of near copies in linear work.
+1. Every member is compared with its bucket's most central one alone. That settles near copies in linear work.
 2. Where a bucket still holds several components, an exact :mod:`prefix filter <paysieve.llm.prefix_filter>` names the
    pairs across them that could be similar at all.
 
@@ -135,14 +135,19 @@ def _link_sets(sets: DataFrame, named: DataFrame, similarity: Similarity, work:
 
 
 def _bucket_members(sets: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
-    """A row for each band in which a set agrees with one of smaller id; the smallest there is the ``pivot``."""
+    """A row for each bucket in which a set meets a more central one; the most central there is the ``pivot``.
+
+    A set is the more central the larger its buckets are. Among variants of one text, that is the least edited one.
+    """
     width = similarity.band_registers * REGISTER.itemsize
     bands = sets.selectExpr("node", "registers", f"explode(sequence(0, {similarity.bands - 1})) AS band").selectExpr(
         "node", f"xxhash64(band, substring(registers, band * {width} + 1, {width})) AS bucket"
     )
-    buckets = bands.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    shared = work.store(buckets.where("size > 1").drop("size"))
-    return bands.join(broadcast_if_small(shared, shared.count()), "bucket").where("node != pivot")
+    shared = work.store(bands.groupBy("bucket").count().where("count > 1"))
+    members = bands.join(broadcast_if_small(shared, shared.count()), "bucket")
+    members = work.store(members.selectExpr("bucket", "node", "sum(count) OVER (PARTITION BY node) AS centrality"))
+    pivots = work.store(members.groupBy("bucket").agg(F.max(F.struct("centrality", "node"))["node"].alias("pivot")))
+    return members.join(pivots, "bucket").where("node != pivot").drop("centrality")
 
 
 def _unsettled(members: DataFrame, work: Workspace) -> DataFrame:

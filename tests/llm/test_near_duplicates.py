@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from paysieve.llm import prefix_filter
+from paysieve.llm import components, prefix_filter
 from paysieve.llm.arrays import mix, offsets_of
 from paysieve.llm.components import LINK_DDL, connected_components
 from paysieve.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
@@ -51,7 +51,10 @@ def smallest_reachable(nodes, links) -> dict:
     return {node: min(group) for node, group in groups.items()}
 
 
-def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark):
+def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark, monkeypatch):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", 50)
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     random = Random(0)
     chain = random.sample(range(-200, 200), 120)
     links = [*zip(chain, chain[1:]), *((1500, spoke) for spoke in range(1000, 1300)), (7000, 7001), (7001, 7000)]
@@ -102,9 +105,9 @@ def test_groups_equal_those_from_comparing_all_pairs(spark, monkeypatch, block_m
 
 
 def test_a_link_is_found_when_an_unlike_document_leads_every_bucket(spark):
-    """The first text holds both others, and so shares nearly every register in which they agree."""
+    """The last text holds both others, and so shares nearly every register in which they agree."""
     common = words(3000, seed=5)
-    texts = [" ".join(common + words(1200, seed=6)), " ".join([*common, "left"]), " ".join([*common, "right"])]
+    texts = [" ".join([*common, "left"]), " ".join([*common, "right"]), " ".join(common + words(1200, seed=6))]
     groups = group_near_duplicates(documents(spark, texts), Similarity(bands=1, band_registers=1))
     assert sorted(map(tuple, groups.collect())) == groups_by_brute_force(texts)
 
