@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -39,6 +39,8 @@ def per_text(kernel: Callable[..., Sequence], ddl: str, *more: Column) -> dict[s
             columns = kernel(*(values[rows] for values in inputs))
             typed = [pa.array(column, field.type) for column, field in zip(columns, fields, strict=True)]
             parts.append(pa.StructArray.from_arrays(typed, fields=fields))
+        # Spark keeps idle Python workers, and with them whatever memory Arrow has not given back.
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(parts)
 
     result = F.arrow_udf(compute, layout)(text_bytes(), *more)
