@@ -1,7 +1,7 @@
 """Best-fit packing of documents into training sequences, keeping duplicates and documents of one source apart."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -41,8 +41,9 @@ def pack(items: DataFrame, capacity: int = 2048, per_source: int = 1) -> DataFra
     ``bin_offset``. A bin holds at most one piece of a cluster and ``per_source`` pieces of a source, so a corpus
     that one source dominates needs a higher ``per_source`` to fill its bins.
 
-    Pieces are hashed into shards of about :data:`SHARD_PIECES`, which spreads any source or cluster evenly. A shard
-    is packed longest piece first, ties by id, and the result does not depend on the size of the cluster of machines.
+    Pieces are hashed into shards of about :data:`SHARD_PIECES`, which spreads any source or cluster evenly and does
+    not depend on the number of machines. A shard is packed longest piece first, ties by id. Its commonest source goes
+    before all others, since the short pieces of that source would otherwise find every bin with room closed to them.
 
     A null source or cluster conflicts with nothing. A null or negative length counts as 0, and such a row is placed
     too, as is every row with a null or repeated id. Other columns are ignored; an empty table gives an empty result.
@@ -115,11 +116,13 @@ class _OpenBins:
 
 def best_fit(pieces: Iterable[tuple[int, int, int]], capacity: int, per_source: int) -> Iterator[tuple[int, int]]:
     """The bin number and offset of each (length, source bit, cluster bit), in the order given."""
-    bins, n_bins = _OpenBins(), 0
+    bins, n_bins, n_closed_to = _OpenBins(), 0, Counter()
     for length, source, cluster in pieces:
-        target, room = bins.take_tightest(length, source, cluster) or (_Bin(n_bins, [0] * per_source), capacity)
+        found = bins.take_tightest(length, source, cluster) if n_closed_to[source] < n_bins else None
+        target, room = found or (_Bin(n_bins, [0] * per_source), capacity)
         n_bins = max(n_bins, target.number + 1)
         target.add(source, cluster)
+        n_closed_to[source] += bool(target.sources[-1] & source)
         bins.put(target, room - length)
         yield target.number, capacity - room
 
@@ -135,6 +138,8 @@ def _pack_shard(capacity: int, per_source: int, n_shards: int, pieces: pa.Table)
     shard = pieces["shard"][0].as_py()
     ties = [(name, "ascending") for name in ("doc_id", "token_start", "source", "cluster")]
     pieces = pieces.drop_columns("shard").sort_by([("n_tokens", "descending"), *ties])
+    for source, _ in Counter(pieces["source"].drop_null().to_pylist()).most_common(1):
+        pieces = pieces.take(pc.sort_indices(pc.not_equal(pieces["source"], source).fill_null(True)))
     described = zip(pieces["n_tokens"].to_pylist(), _conflict_bits(pieces["source"]), _conflict_bits(pieces["cluster"]))
     numbers, offsets = np.array(list(best_fit(described, capacity, per_source))).T
     return pieces.add_column(0, "bin_offset", [offsets]).add_column(0, "bin_id", [numbers * n_shards + shard])

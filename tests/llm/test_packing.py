@@ -60,6 +60,14 @@ def test_a_skewed_corpus_is_packed_whole_tightly_and_without_conflicts(spark, mo
     assert fills.max() == 100 and len(fills) <= 1.04 * unconstrained.select("bin_id").distinct().count()
 
 
+def test_a_source_with_a_third_of_the_pieces_needs_hardly_more_bins_than_it_must(spark):
+    random = Random(0)
+    items = [(at, int(random.lognormvariate(6.5, 1)), str(at % 19 if at % 3 else 0), None) for at in range(3000)]
+    packed = pack(small_frame(spark, items, ITEM_DDL))
+    lower_bound = "greatest(sum(n_tokens) / 2048, count_if(source = '0' OR n_tokens = 2048))"
+    assert packed.selectExpr(f"count(DISTINCT bin_id) / {lower_bound}").first()[0] < 1.01
+
+
 def test_null_lengths_sources_and_clusters_conflict_with_nothing(spark):
     items = [(1, None, None, None), (2, -5, None, None), (None, 4, None, None), (None, 4, None, None)]
     packed = pack(small_frame(spark, items, ITEM_DDL), 8).collect()
