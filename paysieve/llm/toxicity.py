@@ -185,7 +185,7 @@ def _first_uses(words: Words) -> np.ndarray:
 
 
 def _measures(words: Words, grades: np.ndarray, evidence: np.ndarray) -> np.ndarray:
-    """Per text: its strongest stretch of evidence, the same with each word counted once, and its log length.
+    """Per text: its strongest stretch of evidence, and the same with each word counted once.
 
     By chance alone the strongest stretch grows with the logarithm of the length, which is therefore taken off.
     """
@@ -195,5 +195,4 @@ def _measures(words: Words, grades: np.ndarray, evidence: np.ndarray) -> np.ndar
         sums = np.zeros((2, end - start + 1))
         np.cumsum([weights, weights * is_first[start:end]], axis=1, out=sums[:, 1:])
         strongest[number] = (sums - np.minimum.accumulate(sums, axis=1)).max(axis=1)
-    log_lengths = np.log1p(words.counts / 100)[:, None]
-    return np.hstack([np.arcsinh(np.maximum(strongest - log_lengths, 0) / 4), log_lengths])
+    return np.arcsinh(np.maximum(strongest - np.log1p(words.counts / 100)[:, None], 0) / 4)
