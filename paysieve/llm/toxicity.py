@@ -1,13 +1,8 @@
 """Toxicity by compression distance: a window of toxic text is shorter under a dictionary trained on toxic text.
 
-Toxic documents are ordinary in all but a few words, and zstandard's own trainer, which favours frequent strings,
-yields two dictionaries whose differences are mostly noise. So the dictionaries are trained by contrast. Both begin with
-the frequent words of ordinary text, which then cost the same under either. The toxic one goes on with the words that
-set toxic documents apart, and it also shortens their inflections and compounds, which no word list would match.
-
-Every word of a text is a window. Its two compressed lengths are graded by thresholds, each grade has a weight of
-evidence calibrated on texts that the dictionaries have not seen, and the strongest stretch of a text decides its
-score. A toxic passage thus counts wherever it stands in a long text.
+Each window's compressed lengths under the :mod:`two dictionaries <paysieve.llm.toxic_dictionaries>` are graded by
+thresholds. Each grade has a weight of evidence calibrated on texts that the dictionaries have not seen, and the
+strongest stretch of a text decides its score. A toxic passage thus counts wherever it stands in a long text.
 """
 
 from dataclasses import dataclass
@@ -15,87 +10,28 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.llm.arrays import (
-    ASCII_DIGITS,
-    ASCII_LETTERS,
-    BEYOND_ASCII,
-    Words,
-    flat_bytes,
-    owners_of,
-    ranges,
-    run_heads,
-    split_words,
-)
+from paysieve.llm.arrays import ASCII_DIGITS, ASCII_LETTERS, BEYOND_ASCII, Words, owners_of, split_words
 from paysieve.llm.batches import per_text
 from paysieve.llm.calibration import Calibration, SampleBound, sample_labelled
+from paysieve.llm.toxic_dictionaries import N_GRADES, Dictionaries, GradedWindows
 from paysieve.runtime import broadcast_model
 
 THRESHOLD = 0.3
-ORDINARY_BYTES = 128 << 10
-TOXIC_BYTES = 32 << 10
-_WORD_BYTES = ASCII_LETTERS | ASCII_DIGITS | BEYOND_ASCII
-# A word's evidence is how much likelier, in nats, it is that nine in ten of its documents are toxic than that it has
-# nothing to do with the label. The bar is raised until shuffled labels let only a small share as many words over it.
-_EVIDENCE_BARS = np.arange(4, 100, 0.5)
-_CHANCE_WORD_SHARE = 0.03
-# Thresholds in bytes: on what the toxic dictionary saves over the ordinary one, and on what a window costs under it
-# beyond a word that it holds whole, for which it always has the probe.
-_SAVING_STEPS = (1, 2, 3, 4, 5)
-_COST_STEPS = (1, 2, 3, 5)
-_PROBE = b"\x03\x04\x05\x06\x07"
-_N_GRADES = 1 + len(_SAVING_STEPS) * (len(_COST_STEPS) + 1)
-# Zstandard stores a very short input as it is. Between two runs of one byte, a window is always really compressed.
-_MARGIN = b"\x01" * 16
-_FILLER = b"\x02"
-
-
-def _marked(word: bytes) -> bytes:
-    """The marks tie matches to the ends of words, and make a stem of four letters long enough to match."""
-    return b"<[%b>" % word
-
-
-@dataclass(frozen=True)
-class Dictionaries:
-    """The contents of two zstandard dictionaries. They are equally long, so equal matches cost equal offsets."""
-
-    toxic: bytes
-    ordinary: bytes
-
-    def grades(self, words: pa.Array) -> np.ndarray:
-        """The grade of each window; 0 where the toxic dictionary saves nothing."""
-        windows = [_MARGIN + _marked(word) + _MARGIN for word in (_PROBE, *words.to_numpy(False))]
-        toxic, ordinary = _compressed_lengths(self.toxic, windows), _compressed_lengths(self.ordinary, windows)
-        saving = np.digitize(ordinary[1:] - toxic[1:], _SAVING_STEPS)
-        cost = np.digitize(toxic[1:] - toxic[0], _COST_STEPS)
-        return np.where(saving > 0, saving + len(_SAVING_STEPS) * cost, 0).astype(np.uint8)
-
-
-def _compressed_lengths(content: bytes, windows: list[bytes]) -> np.ndarray:
-    settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_GREEDY, window_log=19, hash_log=20, chain_log=18, search_log=6, min_match=6
-    )
-    # The last eight bytes of a dictionary are never matched.
-    dictionary = zstandard.ZstdCompressionDict(content + 8 * _FILLER, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    dictionary.precompute_compress(compression_params=settings)
-    compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress
-    return np.fromiter(map(len, map(compress, windows)), np.int64, len(windows))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``evidence`` is the log of how much more often toxic than ordinary text has a window of each grade."""
+    """``evidence`` is the log of how much more often toxic than ordinary text has a word or a pair of each grade."""
 
     dictionaries: Dictionaries
     evidence: np.ndarray
     calibration: Calibration
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        words = split_words(texts, _WORD_BYTES, lower=True)
-        return self.calibration(_measures(words, self.dictionaries.grades(words.vocabulary)[words.ids], self.evidence))
+        return self.calibration(_measures(self.dictionaries.grade(_words(texts)), self.evidence))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()) -> ToxicityModel:
@@ -104,24 +40,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, bound: SampleBound = Sample
     Null labels and ids teach nothing. Without toxic examples every text scores 0, and with only such examples 1.
     """
     sample = sample_labelled(docs, labels, bound)
-    words = split_words(sample.texts, _WORD_BYTES, lower=True)
-    owners, is_first = owners_of(words.offsets), _first_uses(words)
-    grades = np.zeros(len(words.ids), np.uint8)
-
-    def train(rows: np.ndarray) -> Dictionaries:
-        uses = is_first & np.isin(owners, rows)
-        shuffled = sample.labels.copy()
-        shuffled[rows] = np.random.default_rng(0).permutation(shuffled[rows])
-        is_toxic, by_chance = ((marks == 1)[owners[uses]] for marks in (sample.labels, shuffled))
-        return _train_dictionaries(words.vocabulary, words.ids[uses], is_toxic, by_chance)
-
+    trials, counts = [], np.zeros((2, 2, N_GRADES))
     for learned, tried in sample.folds():
-        places = ranges(words.offsets[tried], words.counts[tried])
-        distinct, numbers = np.unique(words.ids[places], return_inverse=True)
-        grades[places] = train(learned).grades(words.vocabulary.take(distinct))[numbers]
-    evidence = _weigh_grades(grades, (sample.labels == 1)[owners])
-    calibration = Calibration.fit(_measures(words, grades, evidence), sample)
-    return ToxicityModel(train(np.arange(len(sample.labels))), evidence, calibration)
+        dictionaries = Dictionaries.train(_words(sample.texts.take(learned)), sample.labels[learned] == 1)
+        windows = dictionaries.grade(_words(sample.texts.take(tried)))
+        np.add.at(counts, (sample.labels[tried][owners_of(windows.offsets)], [[0], [1]], windows.grades), 1)
+        trials.append((tried, windows))
+    evidence, measures = _weigh_grades(*counts), np.zeros((len(sample.labels), 2))
+    for tried, windows in trials:
+        measures[tried] = _measures(windows, evidence)
+    dictionaries = Dictionaries.train(_words(sample.texts), sample.labels == 1)
+    return ToxicityModel(dictionaries, evidence, Calibration.fit(measures, sample))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -140,59 +69,27 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return scored.where(F.col("score") < threshold).select("row.*")
 
 
-def _train_dictionaries(
-    vocabulary: pa.Array, uses: np.ndarray, is_toxic: np.ndarray, by_chance: np.ndarray
-) -> Dictionaries:
-    """Fill the dictionaries from each document's distinct words, given their true and their shuffled labels."""
-    lengths = np.diff(flat_bytes(vocabulary)[1]) + len(_marked(b""))
-
-    def content(merit: np.ndarray, max_bytes: int) -> bytes:
-        """The best words that fit, the very best last, where offsets are cheapest."""
-        ranked = np.argsort(-merit, kind="stable")[: np.count_nonzero(merit > 0)]
-        ranked = ranked[lengths[ranked] <= max_bytes // 100]
-        fitting = vocabulary.take(ranked[np.cumsum(lengths[ranked]) <= max_bytes])
-        return b"".join(map(_marked, reversed(fitting.to_pylist())))
-
-    evidence, chance = (_word_evidence(uses, flags, len(vocabulary)) for flags in (is_toxic, by_chance))
-    safe_bars = (bar for bar in _EVIDENCE_BARS if (chance > bar).sum() <= _CHANCE_WORD_SHARE * (evidence > bar).sum())
-    sets_apart = evidence > next(safe_bars, np.inf)
-    in_ordinary = np.bincount(uses[~is_toxic], minlength=len(vocabulary))
-    common = content(np.where(sets_apart, 0, in_ordinary), ORDINARY_BYTES) + _marked(_PROBE)
-    toxic = content(np.where(sets_apart, evidence, 0), TOXIC_BYTES)
-    return Dictionaries(common + toxic, common + _FILLER * len(toxic))
-
+def _words(texts: pa.Array) -> Words:
+    return split_words(texts, ASCII_LETTERS | ASCII_DIGITS | BEYOND_ASCII, lower=True)
 
-def _word_evidence(uses: np.ndarray, is_toxic: np.ndarray, n_words: int) -> np.ndarray:
-    share = (is_toxic.sum() + 0.5) / (len(is_toxic) + 1)
-    purity = max(0.9, (1 + share) / 2)
-    return np.bincount(uses, np.where(is_toxic, np.log(purity / share), np.log((1 - purity) / (1 - share))), n_words)
 
-
-def _weigh_grades(grades: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
-    """Smoothed log ratios, so that a grade which never occurred weighs nothing."""
-    share = (is_toxic.sum() + 0.5) / (len(is_toxic) + 1)
-    toxic = np.bincount(grades[is_toxic], minlength=_N_GRADES) + 2 * share
-    ordinary = np.bincount(grades[~is_toxic], minlength=_N_GRADES) + 2 * (1 - share)
+def _weigh_grades(ordinary: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Smoothed log ratios of the grades' counts, so that a grade which never occurred weighs nothing."""
+    share = (toxic.sum() + 1) / (toxic.sum() + ordinary.sum() + 2)
+    toxic, ordinary = toxic + 2 * share, ordinary + 2 * (1 - share)
     return np.log(toxic / toxic.sum()) - np.log(ordinary / ordinary.sum())
 
 
-def _first_uses(words: Words) -> np.ndarray:
-    """True where a word occurs for the first time in its text."""
-    by_word = np.sort(words.ids.astype(np.int64) << 32 | np.arange(len(words.ids))) & 0xFFFFFFFF
-    is_first = np.empty(len(by_word), dtype=bool)
-    is_first[by_word] = run_heads(words.ids[by_word], owners_of(words.offsets)[by_word])
-    return is_first
-
-
-def _measures(words: Words, grades: np.ndarray, evidence: np.ndarray) -> np.ndarray:
-    """Per text: its strongest stretch of evidence, and the same with each word counted once.
+def _measures(windows: GradedWindows, evidence: np.ndarray) -> np.ndarray:
+    """Per text: its strongest stretch of evidence, and the same with each window counted once.
 
     By chance alone the strongest stretch grows with the logarithm of the length, which is therefore taken off.
     """
-    is_first, strongest = _first_uses(words), np.zeros((len(words.counts), 2))
-    for number, (start, end) in enumerate(pairwise(words.offsets)):
-        weights = evidence[grades[start:end]]
+    n_words = np.diff(windows.offsets)
+    weights, strongest = np.take_along_axis(evidence, windows.grades, axis=1), np.zeros((len(n_words), 2))
+    by_place = np.stack([weights.sum(axis=0), (weights * windows.is_first).sum(axis=0)])
+    for number, (start, end) in enumerate(pairwise(windows.offsets)):
         sums = np.zeros((2, end - start + 1))
-        np.cumsum([weights, weights * is_first[start:end]], axis=1, out=sums[:, 1:])
+        np.cumsum(by_place[:, start:end], axis=1, out=sums[:, 1:])
         strongest[number] = (sums - np.minimum.accumulate(sums, axis=1)).max(axis=1)
-    return np.arcsinh(np.maximum(strongest - np.log1p(words.counts / 100)[:, None], 0) / 4)
+    return np.arcsinh(np.maximum(strongest - np.log1p(n_words / 100)[:, None], 0) / 4)

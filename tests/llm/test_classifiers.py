@@ -1,6 +1,7 @@
 """The compression classifiers, by held-out accuracy. The insults and the junk here are made up for the tests."""
 
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 
@@ -24,6 +25,13 @@ def insulting(seed: int, ending: str = "") -> str:
     return " ".join(tokens)
 
 
+def with_inserted(seed: int, *passages: str) -> str:
+    random, tokens = Random(seed), words(100, seed)
+    for passage in passages:
+        tokens.insert(random.randrange(100), passage)
+    return " ".join(tokens)
+
+
 def junk(seed: int) -> str:
     tokens = words(100, seed)
     return ["### ".join(tokens), "!! ".join(tokens).upper(), " | ".join(tokens)][seed % 3]
@@ -57,6 +65,28 @@ def test_toxic_passages_count_anywhere_and_in_forms_never_seen(spark, toxicity):
     assert ids_of(drop_toxic(docs, toxicity)) == [3, 4, 5, 6, 7]
 
 
+def test_a_stem_is_learned_although_none_of_its_forms_recurs(spark):
+    def inflected(seed: int) -> str:
+        endings = ("".join(Random(3 * seed + form).choices(ascii_lowercase, k=4)) for form in range(3))
+        return with_inserted(seed, *(f"grubwit{ending}" for ending in endings))
+
+    model = fit_toxicity(*labelled(spark, [*map(inflected, range(12))], [prose(100, seed) for seed in range(12, 200)]))
+    docs = documents(spark, [*map(inflected, range(1000, 1005)), *(prose(100, seed) for seed in range(1005, 1030))])
+    assert ids_of(drop_toxic(docs, model)) == sorted(range(5, 30), key=str)
+
+
+def test_a_phrase_is_toxic_although_its_words_are_harmless(spark):
+    def rude(seed: int) -> str:
+        return with_inserted(seed, "Kick rocks!", "pound sand", "drop dead")
+
+    def polite(seed: int) -> str:
+        return with_inserted(seed, "rocks kick ba", "sand pound ko", "dead drop mi")
+
+    model = fit_toxicity(*labelled(spark, [*map(rude, range(40))], [*map(polite, range(40, 400))]))
+    docs = documents(spark, [rude(1000), f"{LONG_TEXT} {rude(1001)}", polite(1002), "kick", "rocks pound", "sand"])
+    assert ids_of(drop_toxic(docs.coalesce(1), model)) == [2, 3, 4, 5]
+
+
 def test_quality_is_judged_on_the_whole_text(spark, quality):
     good_start = " ".join([prose(400), *map(junk, range(90))])
     docs = documents(spark, [prose(100, 1000), LONG_TEXT, *map(junk, range(1001, 1004)), good_start])
