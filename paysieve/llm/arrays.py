@@ -122,7 +122,7 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE, lower: bool
 
 
 def number_rows(matrix: np.ndarray) -> np.ndarray:
-    """Number the distinct rows of a matrix from 0, comparing whole rows."""
+    """Number the distinct rows of a matrix from 0 in order of first appearance, comparing whole rows."""
     offsets = np.arange(len(matrix) + 1) * (matrix.shape[1] * matrix.itemsize)
     return pc.dictionary_encode(binary_array(matrix, offsets)).indices.to_numpy()
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from paysieve.llm.arrays import binary_array, flat_bytes, merge_spans, offsets_of, run_heads
 from paysieve.llm.batches import per_text, text_bytes
 from paysieve.llm.segments import MAX_WINDOW_BYTES, Segments, cut_segments
-from paysieve.runtime import broadcast_model
+from paysieve.runtime import broadcast_if_small, broadcast_model
 from paysieve.sources.scratch import stored
 
 TASK_BYTES = 32 << 20
@@ -34,7 +34,8 @@ MAX_HOT_KEYS = 1 << 20
 
 _FOUND = -1
 _BLOCK_DDL = "key_range BIGINT, block BINARY"
-_SPAN_DDL = "doc_id BIGINT, start BIGINT, end BIGINT"
+_TEXT_KEY = ["doc_id", "variant"]
+_SPAN_DDL = "doc_id BIGINT, variant BIGINT, start BIGINT, end BIGINT"
 _RESULT_DDL = "n_bytes BIGINT, removed_spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, kept_bytes BINARY"
 
 
@@ -46,18 +47,27 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     never cross documents, and a repeat within one document stays.
 
     A null text is empty. A row without an id takes no part and comes back whole. Rows that share an id do not match
-    each other, and each loses the ranges found in any of them. Other columns are ignored, and an empty table gives
-    an empty result. ``docs`` is scanned several times and must read alike each time, as a stored table does.
+    each other, and each is cut by its own text. Other columns are ignored, and an empty table gives an empty result.
+    ``docs`` is scanned several times and must read alike each time, as a stored table does.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_bytes().alias("text"))
+    texts = _with_variants(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_bytes().alias("text")))
     spans = repeated_spans(texts.where("doc_id IS NOT NULL"), window)
-    by_document = spans.groupBy("doc_id").agg(F.collect_set(F.expr("shiftleft(start, 32) + end")).alias("spans"))
-    joined = texts.join(stored(by_document, "repeats"), "doc_id", "left")
-    return joined.withColumns(per_text(_cut_out, _RESULT_DDL, F.col("spans"))).drop("text", "spans")
+    by_text = spans.groupBy(_TEXT_KEY).agg(F.collect_set(F.expr("shiftleft(start, 32) + end")).alias("spans"))
+    joined = texts.join(stored(by_text, "repeats"), _TEXT_KEY, "left")
+    return joined.withColumns(per_text(_cut_out, _RESULT_DDL, F.col("spans"))).drop("variant", "text", "spans")
+
+
+def _with_variants(texts: DataFrame) -> DataFrame:
+    """Add ``variant``: the text's hash where the id does not name one text, and else 0, which compresses to nothing."""
+    text_hash = F.xxhash64("text")
+    by_id = texts.groupBy("doc_id").agg((F.min(text_hash) < F.max(text_hash)).alias("is_ambiguous"))
+    ambiguous = stored(by_id.where("is_ambiguous"), "ambiguous-ids")
+    marked = texts.join(broadcast_if_small(ambiguous, ambiguous.count()), "doc_id", "left")
+    return marked.selectExpr("doc_id", "if(is_ambiguous OR doc_id IS NULL, xxhash64(text), 0) AS variant", "text")
 
 
 def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
-    """Byte ranges (``doc_id``, ``start``, ``end``) that together cover the repeated windows; they may overlap."""
+    """Byte ranges (``doc_id``, ``variant``, ``start``, ``end``) that cover the repeated windows; they may overlap."""
     if not 1 <= window <= MAX_WINDOW_BYTES:
         raise ValueError(f"A window has 1 to {MAX_WINDOW_BYTES} bytes.")
     spark = texts.sparkSession
@@ -102,7 +112,7 @@ def _send(blocks: DataFrame, n_ranges: int, n_tasks: int) -> DataFrame:
 
 def _segments_of(batches: Iterable[pa.RecordBatch], window: int, hot_keys: np.ndarray) -> Iterator[Segments]:
     for batch in batches:
-        yield from cut_segments(batch["doc_id"].to_numpy(), batch["text"], window, hot_keys)
+        yield from cut_segments(batch, window, hot_keys)
 
 
 def _buffered(parts: Iterable[Segments]) -> Iterator[Segments]:
@@ -121,7 +131,7 @@ def _buffered(parts: Iterable[Segments]) -> Iterator[Segments]:
 def _deal(parts: Iterable[Segments], n_ranges: int) -> Iterator[tuple[int, bytes]]:
     """Settle each lot; yield the spans found, and the remaining segments as one block per key range."""
     for segments in _buffered(parts):
-        spans, segments = segments.settle()
+        spans, segments = segments.distinct().settle()
         yield _FOUND, spans.tobytes()
         key_ranges = ((segments.keys() >> 32) * np.uint64(n_ranges)) >> 32
         order = np.argsort(key_ranges, kind="stable")
@@ -160,10 +170,10 @@ def _deal_blocks(window: int, n_ranges: int, batches: Iterable[pa.RecordBatch])
 
 def _finish(window: int, n_ranges: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Split a task's keys once more, holding the blocks compressed, and sort each fine range as a whole."""
-    names, held = ["doc_id", "start", "end"], defaultdict(list)
+    names, held = [*_TEXT_KEY, "start", "end"], defaultdict(list)
     for key_range, block in _deal_again(batches, window, n_ranges):
         if key_range == _FOUND:
-            yield pa.record_batch(list(np.frombuffer(block, np.int64).reshape(3, -1)), names)
+            yield pa.record_batch(list(np.frombuffer(block, np.int64).reshape(len(names), -1)), names)
         else:
             held[key_range].append(block)
     while held:

@@ -19,6 +19,7 @@ from paysieve.llm.arrays import (
     flat_bytes,
     merge_spans,
     mix,
+    number_rows,
     offsets_of,
     ranges,
     run_heads,
@@ -27,7 +28,8 @@ from paysieve.llm.arrays import (
 )
 from paysieve.llm.suffixes import DIGIT_BYTES, digits, equal_prefix_groups
 
-HEADER = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("n_windows", "<i2"), ("anchor", "<i2")])
+# The variant tells different texts of one id apart.
+HEADER = np.dtype([("doc_id", "<i8"), ("variant", "<i8"), ("start", "<i4"), ("n_windows", "<i2"), ("anchor", "<i2")])
 MAX_WINDOW_BYTES = 4096
 WHOLE_WINDOW = -1
 _PLACE_BITS = 13
@@ -51,6 +53,12 @@ def _hashes(data: np.ndarray, starts: np.ndarray | slice, length: int) -> np.nda
     return hashes >> _PLACE_BITS << _PLACE_BITS
 
 
+def _first_equal_rows(matrix: np.ndarray) -> np.ndarray:
+    """For each row, the index of the first row that equals it."""
+    numbers = number_rows(matrix)
+    return np.flatnonzero(run_heads(np.maximum.accumulate(numbers)))[numbers]
+
+
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:
@@ -81,6 +89,12 @@ class Segments:
         headers, text = np.concatenate([part.headers for part in parts]), np.concatenate([part.text for part in parts])
         return Segments(parts[0].window, headers, text)
 
+    def distinct(self) -> "Segments":
+        """Without the copies that repeated rows of the corpus bring, which no smaller id would ever thin out."""
+        firsts = _first_equal_rows(self.headers.view(np.uint8).reshape(len(self), -1))
+        rows = np.flatnonzero(firsts == np.arange(len(self)))
+        return self if len(rows) == len(self) else self.take(rows)
+
     def keys(self) -> np.ndarray:
         """An evenly spread 64-bit key, the same for any two segments that have a window in common."""
         rows, anchors = np.arange(len(self)) * self.text.shape[1], self.headers["anchor"]
@@ -111,9 +125,11 @@ class Segments:
     def settle(self) -> tuple[np.ndarray, "Segments"]:
         """Find the windows that equal one of a smaller document among these segments.
 
-        Returns the byte spans they cover, as rows of ids, starts and ends, and the segments that have other
+        Returns the byte spans they cover, as rows of ids, variants, starts and ends, and the segments that have other
         windows left. The first occurrence of every window is among those, so settling any subset early is exact.
         """
+        names = np.column_stack([self.headers["doc_id"], self.headers["variant"]])
+        text_numbers = _first_equal_rows(names)
         spans, is_open = [np.zeros((3, 0), np.int64)], np.ones(len(self), dtype=bool)
         for rows in self._contested_rows():
             headers = self.headers.take(rows)
@@ -126,10 +142,12 @@ class Segments:
             is_repeat[members] = owners[members] > first_owners[np.cumsum(heads) - 1]
             is_open[rows] = sums_by_item(is_repeat, offsets_of(counts)) < counts
 
-            owners, starts = owners[is_repeat], ranges(headers["start"], counts)[is_repeat]
-            runs = run_offsets(run_heads(owners, starts - np.arange(len(starts))))
-            spans.append(np.stack([owners[runs[:-1]], starts[runs[:-1]], starts[runs[1:] - 1] + self.window]))
-        return np.stack(merge_spans(*np.hstack(spans))), self.take(np.flatnonzero(is_open))
+            texts = np.repeat(text_numbers[rows], counts)[is_repeat]
+            starts = ranges(headers["start"], counts)[is_repeat]
+            runs = run_offsets(run_heads(texts, starts - np.arange(len(starts))))
+            spans.append(np.stack([texts[runs[:-1]], starts[runs[:-1]], starts[runs[1:] - 1] + self.window]))
+        texts, starts, ends = merge_spans(*np.hstack(spans))
+        return np.stack([*names[texts].T, starts, ends]), self.take(np.flatnonzero(is_open))
 
     def _contested_rows(self) -> Iterator[np.ndarray]:
         """The rows of the keys that occur in several documents, whole keys at a time."""
@@ -143,13 +161,14 @@ class Segments:
             yield order[bounds[some.start] : bounds[some.stop]]
 
 
-def cut_segments(doc_ids: np.ndarray, texts: pa.Array, window: int, hot_keys: np.ndarray) -> Iterator[Segments]:
-    """Put every window of the texts into exactly one segment.
+def cut_segments(texts: pa.RecordBatch, window: int, hot_keys: np.ndarray) -> Iterator[Segments]:
+    """Put every window of the texts (``doc_id``, ``variant``, ``text``) into exactly one segment.
 
     Windows whose anchor has one of the sorted ``hot_keys`` travel alone and are keyed by all their bytes, which
     spreads a phrase that occurs in very many different contexts.
     """
-    data, offsets = flat_bytes(texts)
+    doc_ids, variants = texts["doc_id"].to_numpy(), texts["variant"].to_numpy()
+    data, offsets = flat_bytes(texts["text"])
     window_ends = np.maximum(offsets[:-1], offsets[1:] - window + 1)
     reach, width = window - _anchor_bytes(window) + 1, _row_bytes(window)
     place_mask = (1 << _PLACE_BITS) - 1
@@ -173,7 +192,8 @@ def cut_segments(doc_ids: np.ndarray, texts: pa.Array, window: int, hot_keys: np
         skipped = ranges(np.zeros_like(n_cuts), n_cuts) * longest[runs]
         firsts = starts[runs] + skipped
         headers = np.empty(len(runs), HEADER)
-        headers["doc_id"], headers["start"] = doc_ids[docs[runs]], firsts + base - offsets[docs[runs]]
+        headers["doc_id"], headers["variant"] = doc_ids[docs[runs]], variants[docs[runs]]
+        headers["start"] = firsts + base - offsets[docs[runs]]
         headers["n_windows"] = np.minimum(lengths[runs] - skipped, longest[runs])
         headers["anchor"] = np.where(is_hot[runs], WHOLE_WINDOW, (lowest[firsts].view(np.int64) - firsts) & place_mask)
         if len(runs):

@@ -33,6 +33,11 @@ def test_radix_groups_are_the_repeated_windows_in_order(text, depth):
     assert [window for window, head in zip(found, heads) if head] == sorted(set(found))
 
 
+def numbered(texts: list[bytes], ids: list[int] | None = None) -> pa.RecordBatch:
+    doc_ids = np.array(ids or range(len(texts)), np.int64)
+    return pa.record_batch({"doc_id": doc_ids, "variant": np.zeros_like(doc_ids), "text": pa.array(texts, pa.binary())})
+
+
 def windows_of(part: Segments):
     for header, row, key in zip(part.headers, part.text, part.keys()):
         for shift in range(header["n_windows"]):
@@ -45,7 +50,7 @@ def test_segments_carry_every_window_once_under_a_key_of_its_content(texts, wind
     def cut(hot_keys: np.ndarray) -> list[tuple]:
         with pytest.MonkeyPatch.context() as patch:
             patch.setattr(segments, "_BYTES_AT_ONCE", 64)
-            parts = list(cut_segments(np.arange(len(texts)), pa.array(texts, pa.binary()), window, hot_keys))
+            parts = list(cut_segments(numbered(texts), window, hot_keys))
         return [found for part in parts for found in windows_of(Segments.unpack(window, part.pack()))]
 
     found = cut(np.unique(np.array([key for *_, key in cut(NO_KEYS)], np.uint64))[::2] if some_hot else NO_KEYS)
@@ -57,12 +62,12 @@ def test_segments_carry_every_window_once_under_a_key_of_its_content(texts, wind
     assert len({row[2:] for row in found}) == len({row[2] for row in found})
 
 
-def test_copies_thin_out_before_the_shuffle():
-    def remaining(n_copies: int) -> int:
-        texts = pa.array([prose(100).encode()] * n_copies)
-        return len(Segments.concatenate(list(cut_segments(np.arange(n_copies), texts, 50, NO_KEYS))).settle()[1])
+def test_copies_and_repeated_rows_thin_out_before_the_shuffle():
+    def remaining(ids: list[int]) -> int:
+        texts = numbered([prose(100).encode()] * len(ids), ids)
+        return len(Segments.concatenate(list(cut_segments(texts, 50, NO_KEYS))).distinct().settle()[1])
 
-    assert remaining(200) == remaining(1)
+    assert remaining([*range(200)]) == remaining([7] * 200) == remaining([7])
 
 
 def cut_by_brute_force(texts: list[str | None], window: int) -> list[tuple]:
@@ -110,6 +115,7 @@ def test_odd_rows_come_back_whole(spark):
     assert ids_of(result) == ids_of(ODD_ROWS) and all(len(row.kept_bytes) == row.n_bytes for row in result)
 
 
-def test_rows_that_share_an_id_share_their_cuts(spark):
-    docs = small_frame(spark, [(1, "abcd"), (2, "-abcd-"), (2, "xy"), (None, "abcd")], "doc_id INT, text STRING")
-    assert sorted(row.kept_bytes for row in remove_repeats(docs, 4).collect()) == [b"--", b"abcd", b"abcd", b"x"]
+def test_rows_that_share_an_id_are_cut_each_by_its_own_text(spark):
+    rows = [(1, "abcd"), (2, "-abcd-"), (2, "-abcd-"), (2, "wxyz"), (2, "wxyz+abcd"), (3, "=wxyz"), (None, "abcd")]
+    kept = remove_repeats(small_frame(spark, rows, "doc_id INT, text STRING"), 4).collect()
+    assert sorted(row.kept_bytes for row in kept) == [b"--", b"--", b"=", b"abcd", b"abcd", b"wxyz", b"wxyz+"]
