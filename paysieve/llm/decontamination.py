@@ -108,7 +108,9 @@ def _search_shard(block: Broadcast, window: int, texts: pa.Array) -> tuple:
     n_suffixes = np.where(shortest > 0, items.counts - shortest + 1, 0)
     index = SuffixArray(tokens, items.counts.max(initial=0) + 1)
     found = index.matches(test, ranges(item_starts[:-1], n_suffixes), np.repeat(shortest, n_suffixes))
-    in_test, starts, lengths = np.hstack([np.zeros((3, 0), np.int64), *found])
+    # A match that goes on to the left is the tail of a longer one. Repetitive texts have quadratically many of those.
+    whole = (some[:, test[some[0] - 1] != tokens[some[1] - 1]] for some in found)
+    in_test, starts, lengths = np.hstack([np.zeros((3, 0), np.int64), *whole])
     item_numbers = np.searchsorted(item_starts, in_test, side="right") - 1
 
     kept = _outermost(item_numbers, starts, starts + lengths, in_test)

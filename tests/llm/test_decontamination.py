@@ -1,14 +1,18 @@
 """Suffix arrays and benchmark matches, against the comparison of all places."""
 
 import re
+import tracemalloc
 from random import Random
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from paysieve.llm import decontamination
+from paysieve.llm.arrays import split_words
 from paysieve.llm.decontamination import drop_contaminated, find_benchmark_matches, longest_matches
 from paysieve.llm.suffixes import SuffixArray
 from paysieve.runtime import small_frame
@@ -74,3 +78,12 @@ def test_odd_rows_stay_unless_they_quote_an_item(spark):
     assert ids_of(drop_contaminated(docs, benchmark(spark, []))) == ids_of(ODD_ROWS)
     hits = find_benchmark_matches(docs, items).where("n_hit > 0").collect()
     assert [(row.doc_id, row.n_hit, row.matches[0].item_id) for row in hits] == [(50, 10, "")]
+
+
+def test_repetitive_texts_need_memory_for_their_whole_matches_only():
+    items = decontamination._Items(pa.array(["1"]), split_words(pa.array([b"ha " * 300])))
+    tracemalloc.start()
+    _, matches = decontamination._search_shard(SimpleNamespace(value=items), 10, pa.array([b"ha " * 20_000]))
+    peak_bytes = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(matches[0]) == 20_000 - 300 + 1 and peak_bytes < 20 << 20
