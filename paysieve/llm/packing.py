@@ -17,6 +17,7 @@ from paysieve.llm.tokenizing import Encoder, with_token_counts
 from paysieve.sources.scratch import stored
 
 SHARD_PIECES = 8_192
+COPIES_PER_LOT = 100_000
 _PIECE_DDL = "doc_id BIGINT, token_start BIGINT, n_tokens BIGINT, source STRING, cluster BIGINT"
 
 
@@ -60,8 +61,7 @@ def pack(items: DataFrame, capacity: int = 2048, per_source: int = 1) -> DataFra
     sized = stored(counted.withColumn("n_pieces", F.expr(f"greatest(length - 1, 0) DIV {capacity} + 1")), "lengths")
     n_shards = math.ceil((sized.selectExpr("sum(n_pieces * n_copies)").first()[0] or 1) / SHARD_PIECES)
 
-    copies = sized.selectExpr("*", "explode(sequence(1, n_copies)) AS copy")
-    pieces = copies.selectExpr("*", "explode(sequence(0, n_pieces - 1)) AS piece").selectExpr(
+    pieces = _numbered_copies(sized).selectExpr("*", "explode(sequence(0, n_pieces - 1)) AS piece").selectExpr(
         "doc_id",
         f"piece * {capacity} AS token_start",
         f"least(length - piece * {capacity}, {capacity}) AS n_tokens",
@@ -74,6 +74,15 @@ def pack(items: DataFrame, capacity: int = 2048, per_source: int = 1) -> DataFra
     return pieces.groupBy("shard").applyInArrow(lambda shard: pack_shard(shard), layout)
 
 
+def _numbered_copies(counted: DataFrame) -> DataFrame:
+    """Each row ``n_copies`` times, with ``copy`` from 1. A row that abounds is unfolded in lots, by many tasks."""
+    later_lots = f"explode(sequence(1, (n_copies - 1) DIV {COPIES_PER_LOT})) AS lot"
+    spread = counted.where(f"n_copies > {COPIES_PER_LOT}").selectExpr("*", later_lots)
+    spread = spread.repartition(counted.sparkSession.sparkContext.defaultParallelism, "doc_id", "lot")
+    numbers = f"sequence(lot * {COPIES_PER_LOT} + 1, least((lot + 1) * {COPIES_PER_LOT}, n_copies))"
+    return counted.selectExpr("*", "0L AS lot").union(spread).selectExpr("*", f"explode({numbers}) AS copy")
+
+
 @dataclass
 class _Bin:
     """``sources[k]`` has the bit of each source that the bin holds more than ``k`` pieces of."""

@@ -80,3 +80,11 @@ def test_every_odd_row_is_placed_and_equal_texts_are_kept_apart(spark):
     assert [row.n_tokens for row in packed if row.doc_id in (0, 1)] == [1, 1]
     assert len({row.bin_id for row in packed if row.doc_id == 2**62}) == 3
     assert len({row.bin_id for row in packed if row.doc_id in (3, 9)}) == 2
+
+
+def test_a_row_that_abounds_is_packed_alike_however_many_lots_unfold_it(spark, monkeypatch):
+    items = small_frame(spark, [(None, 3, None, None)] * 25 + [(1, 9, "one", None)] * 8 + [(2, 1, "one", 0)], ITEM_DDL)
+    at_once = pack(items, 8).toArrow()
+    monkeypatch.setattr(packing, "COPIES_PER_LOT", 4)
+    assert at_once.num_rows == 25 + 2 * 8 + 1
+    assert_same_rows(pack(items, 8), at_once)
