@@ -91,9 +91,11 @@ class Segments:
 
     def distinct(self) -> "Segments":
         """Without the copies that repeated rows of the corpus bring, which no smaller id would ever thin out."""
+        places = mix(self.headers["doc_id"].astype(np.uint64)) + self.headers["start"].astype(np.uint64)
+        if run_heads(np.sort(places)).all():
+            return self
         firsts = _first_equal_rows(self.headers.view(np.uint8).reshape(len(self), -1))
-        rows = np.flatnonzero(firsts == np.arange(len(self)))
-        return self if len(rows) == len(self) else self.take(rows)
+        return self.take(np.flatnonzero(firsts == np.arange(len(self))))
 
     def keys(self) -> np.ndarray:
         """An evenly spread 64-bit key, the same for any two segments that have a window in common."""
