@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from paysieve.evaluation.metrics import FRAUD_WINS, PRECISION, ROC_AUC, class_counts, score_levels, usable
 from paysieve.operators.sampling import SEED
-from paysieve.runtime import broadcast_if_small, checkpoint
+from paysieve.operators.skew import salt, spread_over_salts
+from paysieve.runtime import MAX_BROADCAST_ROWS, checkpoint
 
 MIN_BOOTSTRAP_CLASS_ROWS = 10
 
@@ -19,25 +20,29 @@ _DRAWN_BINS = 800_000
 _CUTS_PER_BROADCAST_ROW = 32
 
 
-def approximate_ranking_metrics(scored: DataFrame, by: Sequence[str], n_cuts: int = 1023) -> DataFrame:
+def approximate_ranking_metrics(
+    scored: DataFrame, by: Sequence[str], n_cuts: int = 1023, spread_by: str = "score"
+) -> DataFrame:
     """Estimate ROC AUC and average precision without sorting or shuffling the scores.
 
     A sketch gives ``n_cuts`` quantiles of each group's *fraud* scores, where resolution matters however rare
     fraud is. Rows are then counted at and between the cuts. No bin between two cuts holds much over
     1 / ``n_cuts`` of the frauds, and only the order inside such bins is unknown.
+
+    If there are too many groups to broadcast their cuts, the scores are shuffled after all, and the column
+    ``spread_by`` spreads a large group over all tasks.
     """
-    rows = usable(scored).selectExpr(*by, "tx_class", "score + 0D AS score")
+    rows = usable(scored).select(*by, "tx_class", F.expr("score + 0D AS score"), salt(scored, spread_by))
     shares = f"from_json('{np.linspace(0, 1, n_cuts).tolist()}', 'array<double>')"
     sketch = F.expr(f"array_distinct(percentile_approx(score, {shares}, {10 * n_cuts})) AS cuts")
     cuts = checkpoint(rows.where("tx_class = 1").groupBy(*by).agg(sketch))
-    cuts = broadcast_if_small(cuts, cuts.count() * n_cuts // _CUTS_PER_BROADCAST_ROW)
 
     steps, found = [], "0"
     for bit in reversed(range(n_cuts.bit_length())):
         steps.append(f"{found} + if(get(cuts, {found} + {(1 << bit) - 1}) <= score, {1 << bit}, 0) AS step{bit}")
         found = f"step{bit}"
     bins = (
-        rows.join(cuts, list(by), "left")
+        _with_cuts(rows, cuts, list(by), n_cuts)
         .selectExpr("*", *steps)
         .groupBy(*by, F.expr(f"2 * {found} - if(get(cuts, {found} - 1) = score, 1, 0)").alias("bin"))
         .agg(*class_counts())
@@ -56,6 +61,13 @@ def approximate_ranking_metrics(scored: DataFrame, by: Sequence[str], n_cuts: in
     )
 
 
+def _with_cuts(rows: DataFrame, cuts: DataFrame, by: list[str], n_cuts: int) -> DataFrame:
+    if cuts.count() * n_cuts // _CUTS_PER_BROADCAST_ROW <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(cuts), by, "left")
+    salts = rows.groupBy(*by).agg(F.collect_set("salt").alias("salts"))
+    return rows.join(spread_over_salts(cuts.join(salts, by)).hint("merge"), [*by, "salt"], "left")
+
+
 def bootstrap_auc_interval(scored: DataFrame, by: Sequence[str], n_steps: int = 200, seed: int = SEED) -> DataFrame:
     """The exact ROC AUC of each group with both classes, and its 95% stratified bootstrap interval.
 

@@ -88,7 +88,7 @@ def score_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run's ROC AUC and average precision, estimated from a summary of bounded size."""
-    return estimates.approximate_ranking_metrics(_scores(spark, data_dir), ["run_id"])
+    return estimates.approximate_ranking_metrics(_scores(spark, data_dir), ["run_id"], spread_by="tx_id")
 
 
 def auc_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from paysieve.evaluation import runs
+from paysieve.evaluation import estimates, runs
 from paysieve.evaluation.estimates import approximate_ranking_metrics, bootstrap_auc_interval
 from paysieve.evaluation.metrics import METRICS, classification_metrics, ranking_metrics
 from paysieve.models.networks import logistic_loss, sigmoid
 from paysieve.runtime import small_frame
 from paysieve.training.calibration import calibrate
-from tests.support import INF, NAN, by_key, roc_auc
+from tests.support import INF, NAN, assert_same_rows, by_key, roc_auc
 
 WORKED = [(1, 0.9), (0, 0.8), (1, 0.7), (0, 0.7), (1, 0.5), (0, 0.3), (0, 0.2), (0, 0.1)]
 UNUSABLE = [(None, 0.9), (2, 0.9), (1, None), (1, NAN), (0, INF)]
@@ -77,6 +77,15 @@ def test_estimates_hold_for_common_rare_tied_and_crowded_scores(spark):
         assert tuple(estimated[run]) == approx(tuple(row), abs=0.002)
 
 
+def test_estimates_are_the_same_when_the_cuts_are_too_many_to_broadcast(spark, monkeypatch):
+    columns = ("least(id % 9, 3) AS run_id", "bigint(id % 5 = 0 AND run_id > 0) AS tx_class", "id % 37 / 37D AS score")
+    logged = spark.range(3000).selectExpr("id", *columns)
+    broadcast = approximate_ranking_metrics(logged, ["run_id"]).toArrow()
+    monkeypatch.setattr(estimates, "MAX_BROADCAST_ROWS", 0)
+    assert broadcast.num_rows == 4
+    assert_same_rows(approximate_ranking_metrics(logged, ["run_id"], spread_by="id"), broadcast)
+
+
 def test_bootstrap_intervals_agree_with_redrawing_the_rows(spark):
     logged = {0: separated(300, 15), 1: separated(200, 120, gap=1), 2: separated(250, 30, decimals=0)}
     table = scores(spark, logged | {3: separated(50, 9), 4: separated(50, 0)})
