@@ -135,9 +135,9 @@ def hidden_file_notices(spark: SparkSession, location: str) -> DataFrame:
 
 def only_bad_text(typed: DataFrame) -> DataFrame:
     """Drop the text of all but the bad lines, which about halves the size of typed lines that are to be kept."""
-    return typed.withColumn("line_text", F.expr("if(status = 'bad', line_text, NULL)"))
+    return typed.withColumn("line_text", F.expr("if(status LIKE 'bad%', line_text, NULL)"))
 
 
 def bad_lines(typed: DataFrame) -> DataFrame:
     """What the quarantine keeps of each bad line: where it was, and its whole text."""
-    return typed.where("status = 'bad'").select("file_name", "line_no", "line_text")
+    return typed.where("status LIKE 'bad%'").select("file_name", "line_no", "line_text")

@@ -23,6 +23,7 @@ from paysieve.sources.csv_exports import (
     number_lines,
     only_bad_text,
     type_lines,
+    type_lines_by_header,
     with_origin,
 )
 from paysieve.sources.json_bodies import accepted_messages
@@ -115,13 +116,17 @@ def _stored_near(rows: DataFrame, location: str) -> DataFrame:
     return stored.where(" OR ".join(within) or "false")
 
 
-def start_csv_loader(spark: SparkSession, inbox: str, folder: str, run: StreamRun) -> StreamingQuery:
-    """Load each CSV export that lands under ``inbox`` once, taking its columns by position.
+def start_csv_loader(
+    spark: SparkSession, inbox: str, folder: str, run: StreamRun, by_header: bool = False
+) -> StreamingQuery:
+    """Load each CSV export that lands under ``inbox`` once, taking its columns by position or ``by_header``.
 
     ``folder`` receives four tables: the typed ``transactions``, the bad lines in ``quarantine``, the ``files`` that
     were read, also those with nothing but a header, and ``notices`` about files whose header is not the declared one.
-    Files that their name hides from Spark get a notice too, at the next start or batch.
+    Files that their name hides from Spark get a notice too, at the next start or batch. By header, all lines of a file
+    that lacks a column are quarantined.
     """
+    with_types = type_lines_by_header if by_header else type_lines
 
     def report_hidden_files() -> None:
         hidden = hidden_file_notices(spark, inbox)
@@ -130,7 +135,7 @@ def start_csv_loader(spark: SparkSession, inbox: str, folder: str, run: StreamRu
 
     def load(batch: DataFrame, batch_id: int) -> None:
         lines = number_lines(batch)
-        with cached(only_bad_text(type_lines(lines))) as typed:
+        with cached(only_bad_text(with_types(lines))) as typed:
             loaded = typed.where("status = 'ok'").selectExpr("file_name", "line_no", *EXPORT_SCHEMA)
             write_batch(loaded, f"{folder}/transactions", batch_id)
             write_batch(bad_lines(typed), f"{folder}/quarantine", batch_id)

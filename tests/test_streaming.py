@@ -279,6 +279,20 @@ def test_the_csv_loader_reports_hidden_files_and_other_headers(spark, stage):
     assert sorted(notices) == [(".b.csv", "hidden_name"), ("_a.csv", "hidden_name"), ("swapped.csv", "other_layout")]
 
 
+def test_the_csv_loader_can_take_columns_by_header(spark, stage):
+    names, cells = HEADER.strip().split(","), ["7", *["0"] * 28, "2.5", "1"]
+    layouts = {"declared.csv": slice(None), "reversed.csv": slice(None, None, -1), "short.csv": slice(1, None)}
+    Path(stage.inbox).mkdir(exist_ok=True)
+    for name, columns in layouts.items():
+        Path(stage.inbox, name).write_text("\n".join(",".join(line[columns]) for line in (names, cells)))
+    for _ in range(2):
+        loaders.start_csv_loader(spark, stage.inbox, stage.output, stage.run, by_header=True).awaitTermination()
+    summary = {Path(row.file_name).name: row[1:] for row in loaders.load_summary(spark, stage.output).collect()}
+    loaded = (1, 0, 1, 2.5, 7.0, 7.0)
+    assert summary == {"declared.csv": loaded, "reversed.csv": loaded, "short.csv": (0, 1, 0, 0.0, None, None)}
+    assert spark.read.parquet(f"{stage.output}/quarantine").first().line_text == ",".join(cells[1:])
+
+
 def test_each_csv_file_is_loaded_once(spark, stage):
     def land(name: str, *lines: str) -> None:
         (stage.folder / "inbox").mkdir(exist_ok=True)
