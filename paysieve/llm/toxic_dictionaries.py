@@ -26,9 +26,12 @@ PHRASE_BYTES = 8 << 10
 _STEM_BYTES = (10, 8, 7, 6, 5, 4)
 _FORMS_PER_TEXT = 3
 # A string's evidence is how much likelier, in nats, it is that nine in ten of its documents are toxic than that it has
-# nothing to do with the label. The bar is raised until shuffled labels let only a small share as many strings over it.
+# nothing to do with the label. The bar is raised until shuffled labels let, on average, only a small share as many
+# strings over it, or less than one. A single shuffle would make the bar itself a matter of chance.
 _EVIDENCE_BARS = np.arange(4, 100, 0.5)
 _CHANCE_SHARE = 0.03
+_CHANCE_STRINGS = 0.5
+_N_SHUFFLES = 12
 # Thresholds in bytes: on what the toxic dictionary saves over the ordinary one, and on what a window costs under it
 # beyond a word that it holds whole, for which it always has the probe.
 _SAVING_STEPS = (1, 2, 3, 4, 5)
@@ -67,7 +70,7 @@ class Dictionaries:
     @staticmethod
     def train(words: Words, is_toxic: np.ndarray) -> "Dictionaries":
         """Fill the dictionaries from the words of some texts, given which of the texts are toxic."""
-        contrast = _Contrast(is_toxic, np.random.default_rng(0).permutation(is_toxic))
+        contrast = _Contrast(is_toxic, np.random.default_rng(0).permuted(np.tile(is_toxic, (_N_SHUFFLES, 1)), axis=1))
         texts, uses = _uses(owners_of(words.offsets), words.ids)
         merit = contrast.word_merits(words.vocabulary, texts, uses)
         in_ordinary = np.bincount(uses[~is_toxic[texts]], minlength=len(merit))
@@ -130,15 +133,23 @@ class _Contrast:
         return merit
 
     def _merits(self, texts: np.ndarray, uses: np.ndarray, n_strings: int) -> np.ndarray:
-        evidence, chance = (_evidence(uses, labels[texts], n_strings) for labels in (self.is_toxic, self.by_chance))
-        safe_bars = (bar for bar in _EVIDENCE_BARS if (chance > bar).sum() <= _CHANCE_SHARE * (evidence > bar).sum())
-        return np.where(evidence > next(safe_bars, np.inf), evidence, 0)
+        n_uses = np.bincount(uses, minlength=n_strings)
+        evidence = _evidence(n_uses, uses[self.is_toxic[texts]])
+        chance = np.mean([_over_bars(_evidence(n_uses, uses[labels[texts]])) for labels in self.by_chance], axis=0)
+        is_safe = chance <= np.maximum(_CHANCE_SHARE * _over_bars(evidence), _CHANCE_STRINGS)
+        return np.where(evidence > _EVIDENCE_BARS[is_safe].min(initial=np.inf), evidence, 0)
 
 
-def _evidence(uses: np.ndarray, is_toxic: np.ndarray, n_strings: int) -> np.ndarray:
-    share = (is_toxic.sum() + 0.5) / (len(is_toxic) + 1)
+def _over_bars(evidence: np.ndarray) -> np.ndarray:
+    """How many strings pass each of the bars."""
+    passing = np.sort(evidence[evidence > _EVIDENCE_BARS[0]])
+    return len(passing) - np.searchsorted(passing, _EVIDENCE_BARS, side="right")
+
+
+def _evidence(n_uses: np.ndarray, toxic_uses: np.ndarray) -> np.ndarray:
+    share, n_toxic = (len(toxic_uses) + 0.5) / (n_uses.sum() + 1), np.bincount(toxic_uses, minlength=len(n_uses))
     purity = max(0.9, (1 + share) / 2)
-    return np.bincount(uses, np.where(is_toxic, np.log(purity / share), np.log((1 - purity) / (1 - share))), n_strings)
+    return n_toxic * np.log(purity / share) + (n_uses - n_toxic) * np.log((1 - purity) / (1 - share))
 
 
 def _content(strings: pa.Array, merit: np.ndarray, max_bytes: int) -> bytes:
