@@ -1,7 +1,7 @@
 """Jobs that fit several boosted models in order to choose between them or to assess the method.
 
-The fits of one job share a single prepared training set and run side by side, since one fit alone spends much
-of its time waiting between short Spark jobs.
+One fit alone spends much of its time waiting between short Spark jobs. So fits on the same rows share their passes,
+and others run side by side.
 """
 
 from collections.abc import Sequence
@@ -24,7 +24,7 @@ from paysieve.operators.sampling import stratified_folds, stratified_split
 from paysieve.runtime import checkpoint, collect_small, run_together, scratch_folder, small_frame
 from paysieve.schema import INPUTS
 from paysieve.sources.tables import overwrite
-from paysieve.training.boosting import QUICK, SUBSAMPLED, BoostingSettings, fit_boosted, training_set
+from paysieve.training.boosting import QUICK, SUBSAMPLED, BoostingSettings, fit_boosted, fit_boosted_mixes, training_set
 
 MAX_BACKTEST_DAYS = 10_000
 _MODELS_PER_BROADCAST = 32
@@ -64,7 +64,7 @@ def search_parameters(
     vectors, holdout = training_set(training_rows(split)), holdout_rows(split)
     grid = sorted(product(learning_rates, row_shares))
     mixes = [replace(settings, learning_rate=rate, row_share=share) for rate, share in grid]
-    models = run_together(spark, [partial(fit_boosted, vectors, mix) for mix in mixes])
+    models = fit_boosted_mixes(vectors, settings, grid)
 
     margins = holdout.select("tx_class", F.array(*(margin(spark, model) for model in models)).alias("margins"))
     scored = margins.select("tx_class", F.posexplode("margins").alias("candidate", "score"))
