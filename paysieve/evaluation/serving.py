@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.evaluation.metrics import CELLS, RATES, classification_metrics
-from paysieve.functions.scores import DecisionRule, sigmoid
+from paysieve.functions.scores import SERVING, DecisionRule, sigmoid
 from paysieve.functions.values import as_array, is_labelled, is_present, sum_or_zero
 from paysieve.models.scoring import Model, RiskScorer, margin
 from paysieve.operators.features import with_serving_features
@@ -35,11 +35,20 @@ def compare_classifiers(features: DataFrame, candidates: Sequence[tuple[Model, D
 
 
 def score_both_ways(features: DataFrame, scorer: RiskScorer) -> DataFrame:
-    """Add ``history_score`` and ``history_label`` from the given features, then serving's own score and label."""
-    with_history = scorer.score_features(features).withColumnsRenamed(
-        {"fraud_risk_score": "history_score", "fraud_label": "history_label"}
+    """Add ``history_score`` and ``history_label`` from the given features, then serving's own score and label.
+
+    Both scores come from one projection, so a task needs one Python worker and one copy of the model.
+    """
+    own = features.drop(*DERIVED).columns
+    both = with_serving_features(features.select(*own, scorer.inputs.alias("_history")), clean_components=False)
+    history, alone = scorer.probability(F.col("_history")), scorer.probability(scorer.inputs)
+    return both.select(*own, history.alias("history_score"), alone.alias("fraud_risk_score")).select(
+        *own,
+        "history_score",
+        SERVING.flags_probability(F.col("history_score")).cast("int").alias("history_label"),
+        "fraud_risk_score",
+        SERVING.flags_probability(F.col("fraud_risk_score")).cast("int").alias("fraud_label"),
     )
-    return scorer.score_alone(with_history.drop(*DERIVED))
 
 
 def feature_skew(features: DataFrame) -> DataFrame:

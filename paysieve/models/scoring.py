@@ -29,6 +29,21 @@ def nan_as_null(values: np.ndarray) -> pa.Array:
     return pa.array(values, mask=np.isnan(values))
 
 
+def _model_function(
+    spark: SparkSession, model: Model, result_type: str, compute: Callable[[Model, np.ndarray], pa.Array]
+) -> Callable[[Column], Column]:
+    """``compute(model, inputs)`` as a function of an array of the model's inputs; null for a null array."""
+    shipped = broadcast_model(spark, model)
+
+    def apply_model(arrays: pa.Array) -> pa.Array:
+        results = compute(shipped.value, to_matrix(arrays, len(shipped.value.inputs)))
+        wanted = arrays.is_valid().to_numpy(zero_copy_only=False)
+        return results.take(pa.array(np.cumsum(wanted) - 1, mask=~wanted)) if arrays.null_count else results
+
+    # The flag keeps the optimizer from evaluating the model again in every filter on its result.
+    return F.arrow_udf(apply_model, result_type).asNondeterministic()
+
+
 def model_column(
     spark: SparkSession,
     model: Model,
@@ -37,20 +52,16 @@ def model_column(
     only: str = "true",
 ) -> Column:
     """``compute(model, inputs)`` over batches of the model's input columns; null, at no cost, unless ``only`` holds."""
-    shipped = broadcast_model(spark, model)
+    return _model_function(spark, model, result_type, compute)(F.when(F.expr(only), as_array(model.inputs)))
 
-    def apply_model(arrays: pa.Array) -> pa.Array:
-        results = compute(shipped.value, to_matrix(arrays, len(shipped.value.inputs)))
-        wanted = arrays.is_valid().to_numpy(zero_copy_only=False)
-        return results.take(pa.array(np.cumsum(wanted) - 1, mask=~wanted)) if arrays.null_count else results
 
-    # The flag keeps the optimizer from evaluating the model again in every filter on its result.
-    return F.arrow_udf(apply_model, result_type).asNondeterministic()(F.when(F.expr(only), as_array(model.inputs)))
+def _margins(model: Model, rows: np.ndarray) -> pa.Array:
+    return nan_as_null(model.margins(rows))
 
 
 def margin(spark: SparkSession, model: Model, only: str = "true") -> Column:
     """A classifier's log-odds. Trees route missing inputs; a network gives null for them."""
-    return model_column(spark, model, "double", lambda model, rows: nan_as_null(model.margins(rows)), only)
+    return model_column(spark, model, "double", _margins, only)
 
 
 def margin_by_key(spark: SparkSession, models: Mapping[int, TreeEnsemble], key: str) -> Column:
@@ -96,11 +107,16 @@ class RiskScorer:
 
     def __init__(self, spark: SparkSession, model: Model, only: str = "true"):
         self.model_name = model.name
-        self._probability = sigmoid(margin(spark, model, only))
+        self.inputs = F.when(F.expr(only), as_array(model.inputs))
+        self._margin = _model_function(spark, model, "double", _margins)
+
+    def probability(self, inputs: Column) -> Column:
+        """The score of an array like ``self.inputs``. All such columns of one projection share one Python worker."""
+        return sigmoid(self._margin(inputs))
 
     def score_features(self, features: DataFrame) -> DataFrame:
         """Score rows that already hold the model's inputs."""
-        scored = features.withColumn("fraud_risk_score", self._probability)
+        scored = features.withColumn("fraud_risk_score", self.probability(self.inputs))
         return scored.withColumn("fraud_label", SERVING.flags_probability(F.col("fraud_risk_score")).cast("int"))
 
     def score_alone(self, transactions: DataFrame) -> DataFrame:
