@@ -1,6 +1,6 @@
 """Jobs that fit several boosted models in order to choose between them or to assess the method.
 
-One fit alone spends much of its time waiting between short Spark jobs. So fits on the same rows share their passes,
+One fit alone spends much of its time waiting between short Spark jobs. So fits on the same inputs share their passes,
 and others run side by side.
 """
 
@@ -24,7 +24,15 @@ from paysieve.operators.sampling import stratified_folds, stratified_split
 from paysieve.runtime import checkpoint, collect_small, run_together, scratch_folder, small_frame
 from paysieve.schema import INPUTS
 from paysieve.sources.tables import overwrite
-from paysieve.training.boosting import QUICK, SUBSAMPLED, BoostingSettings, fit_boosted, fit_boosted_mixes, training_set
+from paysieve.training.boosting import (
+    QUICK,
+    SUBSAMPLED,
+    BoostingSettings,
+    fit_boosted,
+    fit_boosted_mixes,
+    fit_boosted_subsets,
+    training_set,
+)
 
 MAX_BACKTEST_DAYS = 10_000
 _MODELS_PER_BROADCAST = 32
@@ -36,8 +44,8 @@ def cross_validate(
     """Give every labelled row the ``probability`` of a model that never saw its fold, and report on each fold."""
     folded = stratified_folds(spark.read.parquet(feature_table), n_folds, settings.seed)
     vectors = training_set(folded, keep=["fold_no"])
-    fits = [partial(fit_boosted, vectors.where(F.col("fold_no") != fold), settings) for fold in range(n_folds)]
-    out_of_fold = margin_by_key(spark, dict(enumerate(run_together(spark, fits))), "fold_no")
+    models = fit_boosted_subsets(vectors, settings, [F.col("fold_no") != fold for fold in range(n_folds)])
+    out_of_fold = margin_by_key(spark, dict(enumerate(models)), "fold_no")
     scored = checkpoint(folded.select("tx_id", "tx_class", "fold_no", sigmoid(out_of_fold).alias("probability")))
 
     report = RunLogs(spark, report_dir).new_run("cross_validation")
