@@ -28,7 +28,6 @@ from paysieve.training.boosting import (
     QUICK,
     SUBSAMPLED,
     BoostingSettings,
-    fit_boosted,
     fit_boosted_mixes,
     fit_boosted_subsets,
     training_set,
@@ -133,8 +132,8 @@ def backtest_daily_retraining(
     vectors = training_set(dated, keep=["day_no"])
 
     def score_days(lot: tuple[int, ...]) -> DataFrame:
-        fits = [partial(fit_boosted, vectors.where(F.col("day_no") < day_no), settings) for day_no in lot]
-        next_day = margin_by_key(spark, dict(zip(lot, run_together(spark, fits))), "day_no")
+        models = fit_boosted_subsets(vectors, settings, [F.col("day_no") < day_no for day_no in lot])
+        next_day = margin_by_key(spark, dict(zip(lot, models)), "day_no")
         sizes = small_frame(spark, [(day_no, history_rows[day_no]) for day_no in lot], "day_no BIGINT, n_train BIGINT")
         rows = dated.where(F.col("day_no").isin(*lot)).join(F.broadcast(sizes), "day_no")
         return rows.select("tx_id", "tx_class", "day_no", "n_train", sigmoid(next_day).alias("probability"))
