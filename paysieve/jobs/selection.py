@@ -1,7 +1,6 @@
 """Jobs that fit several boosted models in order to choose between them or to assess the method.
 
-One fit alone spends much of its time waiting between short Spark jobs. So fits on the same inputs share their passes,
-and others run side by side.
+One fit alone spends much of its time waiting between short Spark jobs. So the fits of a job share their passes.
 """
 
 from collections.abc import Sequence
@@ -16,7 +15,7 @@ from paysieve.evaluation.metrics import ranking_metrics
 from paysieve.functions.scores import ABOVE_HALF, sigmoid
 from paysieve.functions.values import day_number, is_labelled, is_present
 from paysieve.jobs.reports import RunLogs
-from paysieve.jobs.training import fit_and_report_boosted, holdout_rows, training_rows
+from paysieve.jobs.training import holdout_rows, report_boosted, training_rows
 from paysieve.models.scoring import margin, margin_by_key, with_scores
 from paysieve.models.store import save_ensemble
 from paysieve.operators.features import with_time_features
@@ -29,6 +28,7 @@ from paysieve.training.boosting import (
     SUBSAMPLED,
     BoostingSettings,
     fit_boosted_mixes,
+    fit_boosted_nested,
     fit_boosted_subsets,
     training_set,
 )
@@ -99,17 +99,17 @@ def train_with_anomaly_score(
 ) -> DataFrame:
     """Fit one model with ``anomaly_score`` as an extra input and one without, report on both and save the first."""
     split = stratified_split(spark.read.parquet(anomaly_table), settings.seed)
+    inputs, logs = (*INPUTS, "anomaly_score"), RunLogs(spark, report_dir)
+    folders = {"base": scratch_folder(spark, "base-model"), "stacked": model_dir}
+    reports = {name: logs.new_run(name) for name in folders}
+    vectors = training_set(training_rows(split), inputs)
+    fitted = dict(zip(folders, fit_boosted_nested(vectors, settings, [len(INPUTS), len(inputs)], inputs)))
 
-    def fit(name: str, folder: str, inputs: Sequence[str]):
-        return fit_and_report_boosted(split, folder, report_dir, replace(settings, name=name), inputs=inputs)[0]
+    def finish(name: str):
+        model, named = replace(fitted[name], name=name), replace(settings, name=name)
+        return report_boosted(reports[name], model, split, folders[name], named)
 
-    base, stacked = run_together(
-        spark,
-        [
-            partial(fit, "base", scratch_folder(spark, "base-model"), INPUTS),
-            partial(fit, "stacked", model_dir, (*INPUTS, "anomaly_score")),
-        ],
-    )
+    base, stacked = run_together(spark, [partial(finish, name) for name in folders])
     probabilities = (sigmoid(margin(spark, model)).alias(f"{model.name}_probability") for model in (base, stacked))
     return split.select("tx_id", "tx_class", "anomaly_score", "subset", *probabilities)
 
