@@ -4,7 +4,7 @@ import math
 import pickle
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -67,6 +67,16 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+@contextmanager
+def cached_wide(frame: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
+    """:func:`cached` for many columns, of which only the ``keys`` are ever read without the others.
+
+    The others are kept as one struct, which Spark copies in one piece instead of encoding it value by value.
+    """
+    with cached(frame.select(*keys, F.struct(*frame.drop(*keys).columns).alias("_rest"))) as packed:
+        yield packed.selectExpr(*(f"`{name}`" if name in keys else f"_rest.`{name}`" for name in frame.columns))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session for the length of a ``with`` block."""

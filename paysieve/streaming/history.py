@@ -20,8 +20,8 @@ from paysieve.models.networks import DenseNetwork
 from paysieve.models.scoring import Model, RiskScorer, anomaly_score, with_scores
 from paysieve.models.store import save_network
 from paysieve.operators.features import LOOKBACK, with_history_features
-from paysieve.runtime import cached, run_together
-from paysieve.schema import DERIVED, DERIVED_DDL, FIELDS, POSITION, POSITION_DDL
+from paysieve.runtime import cached_wide, run_together
+from paysieve.schema import DERIVED, DERIVED_DDL, FIELDS, INPUTS, POSITION, POSITION_DDL
 from paysieve.sources.json_bodies import accepted_messages
 from paysieve.sources.tables import batch_folder, write_batch
 from paysieve.streaming.deliveries import first_deliveries
@@ -54,7 +54,8 @@ class CarriedHistory:
     def features(self, rows: DataFrame, batch_id: int) -> Iterator[DataFrame]:
         """The history features of a batch's ``rows``; also stores what the next batch needs."""
         earlier = self.before(rows, batch_id).withColumn("_is_new", F.lit(False))
-        with cached(earlier.union(rows.withColumn("_is_new", F.lit(True)))) as combined:
+        keys = [*self.partition_by, *self.order_by]
+        with cached_wide(earlier.union(rows.withColumn("_is_new", F.lit(True))), keys) as combined:
             yield with_history_features(combined, self.order_by, self.partition_by).where("_is_new")
             age = F.row_number().over(Window.partitionBy(*self.partition_by).orderBy(*map(F.desc, self.order_by)))
             last_rows = combined.withColumn("_age", age).where(F.col("_age") <= LOOKBACK)
@@ -106,7 +107,7 @@ def start_online_learning(
     The network after batch N is saved under ``model_dir`` as ``batch_id=N``.
     """
     history = CarriedHistory(f"{run.checkpoint}/history", [], ["time_key", "tx_id"])
-    state_dir = f"{run.checkpoint}/training"
+    state_dir, inputs = f"{run.checkpoint}/training", dict.fromkeys([*INPUTS, *network.inputs])
 
     def learn(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -114,7 +115,7 @@ def start_online_learning(
         if batch_id == 0:
             state = TrainingState.starting_from(network, ONLINE_LEARNING)
         with history.features(batch.withColumn("time_key", missing_last("tx_time")), batch_id) as features:
-            with cached(features):
+            with cached_wide(features.selectExpr("tx_id", "tx_class", *inputs), ["tx_class"]) as features:
                 learned = learned or fit_network(trainable(features), state, state_dir, 1)
                 scored = with_scores(features, state.network).withColumn("predicted", FROM_HALF.label())
                 scores = scored.select("tx_id", "tx_class", "probability", "predicted")
